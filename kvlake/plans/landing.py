@@ -169,6 +169,8 @@ def replay(
         prior = state["max_version"]
     if max_batches is not None:
         batches = _cutoff(batches, max_batches)
+    if batches.isEmpty():
+        return table
     decisions = decide(batches, rows, target, prior)
     write_id = uuid.uuid4().hex
     logged = table.log_batches(decisions, write_id)

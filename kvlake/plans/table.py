@@ -46,6 +46,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("max_version", T.LongType()),
         T.StructField("schema", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -154,9 +155,13 @@ class KeyedTable:
         if keyed and list(stored_keys) != self.keys:
             raise BatchRejected("key_mismatch", f"table key is {list(stored_keys)}")
 
-    def _commit(self, write_id: str, state, kind: str, max_version, user: T.StructType) -> None:
+    def has_tag(self, tag: str) -> bool:
+        """True when a committed write carries ``tag`` (idempotent writers check this first)."""
+        return not self.commits().where(F.col("tag") == tag).isEmpty()
+
+    def _commit(self, write_id: str, state, kind: str, max_version, user: T.StructType, tag=None) -> None:
         seq = (state["seq"] or 0) + 1
-        row = (write_id, seq, kind, self.keys, max_version, user.json(), dt.datetime.now(dt.timezone.utc))
+        row = (write_id, seq, kind, self.keys, max_version, user.json(), dt.datetime.now(dt.timezone.utc), tag)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/{COMMITS}"
         )
@@ -168,6 +173,7 @@ class KeyedTable:
         max_version: int | None,
         state=None,
         write_id: str | None = None,
+        tag: str | None = None,
     ) -> str:
         """Append stored rows (user columns plus version, deletion flag and date), then commit.
 
@@ -183,7 +189,7 @@ class KeyedTable:
         out = out.select(*[col(f.name) for f in user.fields], *cols(f.name for f in _META_FIELDS))
         write_by_date(out, self.path)
         versions = [v for v in (state["max_version"], max_version) if v is not None]
-        self._commit(write_id, state, kind, max(versions) if versions else None, user)
+        self._commit(write_id, state, kind, max(versions) if versions else None, user, tag)
         return write_id
 
     def log_batches(self, decisions: DataFrame, write_id: str) -> DataFrame:
@@ -256,10 +262,12 @@ class KeyedTable:
         self.write_rows(rows, "delete", version, state=state)
         return version
 
-    def append(self, batch: DataFrame, ingest_date=None) -> bool:
+    def append(self, batch: DataFrame, ingest_date=None, tag: str | None = None, max_version: int | None = None) -> bool:
         """Append rows as they are to a keyless table, under the ingest date.
 
         A keyed table refuses a plain append: its rows would carry no version.
+        ``tag`` marks the commit so that a retried writer can skip work already
+        committed; ``max_version`` records the highest version the rows relate to.
         """
         if self.keys:
             raise BatchRejected("keyed_table", "a plain append to a keyed table is refused")
@@ -275,7 +283,7 @@ class KeyedTable:
             day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
             rows = rows.withColumn(INGEST_DATE, F.lit(str(day)).cast("date"))
         rows = rows.withColumn(ROW_VERSION, F.lit(None).cast("long")).withColumn(IS_DELETED, F.lit(False))
-        self.write_rows(rows, "append", None, state=state)
+        self.write_rows(rows, "append", max_version, state=state, tag=tag)
         return True
 
     # --------------------------------------------------------------- reads
