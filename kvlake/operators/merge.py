@@ -31,12 +31,12 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str], vers
 
 def remove_keys(current: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the listed keys; absent, repeated and NULL keys in the list are harmless."""
-    return current.join(doomed.select(*cols(keys)), on=list(keys), how="left_anti")
+    return current.join(doomed.select(*cols(keys)), on=list(keys), how="left_anti").select(*cols(current.columns))
 
 
 def matching_keys(index: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Index entries named by a list of keys (what a delete would remove)."""
-    return index.join(doomed.select(*cols(keys)), on=list(keys), how="left_semi")
+    return index.join(doomed.select(*cols(keys)), on=list(keys), how="left_semi").select(*cols(index.columns))
 
 
 def current_versions(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +46,7 @@ def current_versions(history: DataFrame, index: DataFrame, keys: Sequence[str])
     many partitions.
     """
     on = [*keys, ROW_VERSION]
-    return history.join(index.select(*cols(on)), on=on, how="left_semi")
+    return history.join(index.select(*cols(on)), on=on, how="left_semi").select(*cols(history.columns))
 
 
 def live_for_date(history: DataFrame, index: DataFrame, keys: Sequence[str], day) -> DataFrame:

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import WHITESPACE, folded_key
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, WHITESPACE, folded_key, version_from_time
+from kvlake.operators.merge import current_versions, except_entries, live_for_date, matching_keys, union_entries
+from kvlake.operators.versions import current_rows, drop_meta, index_entries
 from kvlake.plans import keyed_jobs as kj
-from kvlake.plans.landing import STAFF, Landing
+from kvlake.plans.landing import STAFF, Landing, landed_history
 from kvlake.plans.landing_sql import STAFF_HISTORY_CTES, WS, keyed_validation_ctes, snapshot_cte
 from kvlake.sources.parquet import read_csv_batch, write_csv_batch
 from kvlake.session import new_work_dir
@@ -290,3 +292,92 @@ def staff_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STAFF_CSV_ROUNDTRIP_SQL = f"SELECT batch_id, line_no, emp_id, {PAYLOAD} FROM staff_rows"
+
+
+def staff_history_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored staff row version with the bookkeeping columns dropped."""
+    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    return drop_meta(table.history())
+
+
+STAFF_HISTORY_PAYLOAD_SQL = STAFF_HISTORY_CTES + f"\nSELECT emp_id, {PAYLOAD}, batch_id FROM hist"
+
+
+def staff_current_by_index(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows whose key and version are in the index: the current rows with bookkeeping.
+
+    Equal to the snapshot by construction; the join runs on key and version.
+    """
+    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    return current_versions(table.history(), table.index(), ["emp_id"]).drop(IS_DELETED)
+
+
+STAFF_CURRENT_BY_INDEX_SQL = (
+    STAFF_HISTORY_CTES
+    + snapshot_cte("snap", "hist", ["emp_id"])
+    + f"\nSELECT emp_id, {PAYLOAD}, batch_id, row_version, ingest_date FROM snap"
+)
+
+
+def staff_live_for_latest_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows written on the latest ingest date; both sides are pruned to that date."""
+    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    hist = table.history()
+    day = hist.agg(F.max(INGEST_DATE)).first()[0]
+    return live_for_date(hist, table.index(), ["emp_id"], day).drop(IS_DELETED)
+
+
+STAFF_LIVE_FOR_LATEST_DATE_SQL = (
+    STAFF_HISTORY_CTES
+    + snapshot_cte("snap", "hist", ["emp_id"])
+    + f"\nSELECT emp_id, {PAYLOAD}, batch_id, row_version, ingest_date FROM snap"
+    + " WHERE ingest_date = (SELECT max(ingest_date) FROM hist)"
+)
+
+
+def _index_split(spark: SparkSession, folder: str):
+    """Index entries as of the cut-off instant, and entries written after it."""
+    hist = landed_history(Landing(spark, folder), STAFF).select("emp_id", ROW_VERSION, IS_DELETED, INGEST_DATE)
+    cut = version_from_time(F.lit(AS_OF).cast("timestamp_ntz"))
+    before = index_entries(current_rows(hist.where(F.col(ROW_VERSION) < cut), ["emp_id"]), ["emp_id"])
+    after = hist.where(F.col(ROW_VERSION) >= cut)
+    return before, after
+
+
+def staff_entries_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Index entries as of 2024-03-01 followed by the upsert entries written since, duplicates kept.
+
+    Folding this union with ``merge_latest`` and then dropping the keys
+    deleted since gives the final index.
+    """
+    before, after = _index_split(spark, folder)
+    return union_entries(before, index_entries(after.where(~F.col(IS_DELETED)), ["emp_id"]))
+
+
+STAFF_ENTRIES_UNION_SQL = (
+    STAFF_HISTORY_CTES
+    + snapshot_cte("snap", "hist", ["emp_id"], "arrived_at < TIMESTAMP '2024-03-01 00:00:00'")
+    + """
+SELECT emp_id, row_version, ingest_date FROM snap
+UNION ALL
+SELECT emp_id, row_version, ingest_date FROM hist
+WHERE NOT is_deleted AND arrived_at >= TIMESTAMP '2024-03-01 00:00:00'"""
+)
+
+
+def staff_entries_except_deleted(spark: SparkSession, folder: str) -> DataFrame:
+    """Index entries as of 2024-03-01 minus those whose key a later delete named (set difference)."""
+    before, after = _index_split(spark, folder)
+    doomed = after.where(F.col(IS_DELETED)).select("emp_id")
+    return except_entries(before, matching_keys(before, doomed, ["emp_id"]))
+
+
+STAFF_ENTRIES_EXCEPT_DELETED_SQL = (
+    STAFF_HISTORY_CTES
+    + snapshot_cte("snap", "hist", ["emp_id"], "arrived_at < TIMESTAMP '2024-03-01 00:00:00'")
+    + """
+SELECT emp_id, row_version, ingest_date FROM snap
+EXCEPT
+SELECT s.emp_id, s.row_version, s.ingest_date FROM snap s
+WHERE s.emp_id IN (SELECT emp_id FROM hist WHERE is_deleted AND arrived_at >= TIMESTAMP '2024-03-01 00:00:00')"""
+)

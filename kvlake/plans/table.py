@@ -227,6 +227,8 @@ class KeyedTable:
         state = self._state()
         self._check_kind(state, keyed=True)
         version = self._next_version(state, version)
+        if state["schema"]:
+            merge_user_schema(T.StructType.fromJson(json.loads(state["schema"])), batch.schema)
         validate_batch(batch, self.keys)
         if batch.isEmpty():
             return None

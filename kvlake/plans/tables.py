@@ -1,13 +1,16 @@
-"""Keyed-table jobs over ordinary tables: keyed loads, duplicate keys, newest rows."""
+"""Jobs over ordinary tables: keyed loads, duplicate keys, newest rows, sources and sinks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvlake.functions.columns import INGEST_DATE
 from kvlake.operators.checks import BatchRejected, duplicate_keys
+from kvlake.operators.versions import stamp
 from kvlake.plans.table import KeyedTable
 from kvlake.session import new_work_dir
+from kvlake.sources.parquet import overwrite, read_or_empty, read_parquet, read_source, write_csv_batch
 
 CONVERSATION_KEY = ["conv_id", "turn"]
 LINEITEM_KEY = ["l_orderkey", "l_linenumber"]
@@ -71,3 +74,106 @@ EVENTS_LATEST_PER_USER_SQL = """
 SELECT e.* FROM events e
 JOIN (SELECT user_id, max(ts) AS ts FROM events GROUP BY user_id) m
   ON e.user_id IS NOT DISTINCT FROM m.user_id AND e.ts = m.ts"""
+
+
+CUSTOMER_COLUMNS = ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+CUSTOMER_SQL = "SELECT c_custkey, c_name, c_nationkey, c_acctbal, c_mktsegment FROM customer"
+CUSTOMER_VIEW = "customer"
+
+
+def scan_view(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch read by name from a temp view registered over the customer table."""
+    _table(spark, folder, "customer").createOrReplaceTempView(CUSTOMER_VIEW)
+    return read_source(spark, CUSTOMER_VIEW).select(*CUSTOMER_COLUMNS)
+
+
+SCAN_VIEW_SQL = CUSTOMER_SQL
+
+
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """One Parquet dataset read with its footer schema."""
+    return read_parquet(spark, f"{folder.rstrip('/')}/customer.parquet").select(*CUSTOMER_COLUMNS)
+
+
+SCAN_PARQUET_SQL = CUSTOMER_SQL
+
+
+def scan_or_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows, read with an explicit schema; a missing path would give no rows.
+
+    Also reads a path that does not exist yet, which contributes nothing.
+    """
+    schema = _table(spark, folder, "customer").schema
+    present = read_or_empty(spark, f"{folder.rstrip('/')}/customer.parquet", schema)
+    missing = read_or_empty(spark, new_work_dir(spark, "not_written_yet"), schema)
+    return present.unionByName(missing).select(*CUSTOMER_COLUMNS)
+
+
+SCAN_OR_EMPTY_SQL = CUSTOMER_SQL
+
+
+def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows written with overwrite to a new path and read back.
+
+    The destination is checked against the plan's input files first.
+    """
+    dest = new_work_dir(spark, "customer_copy")
+    overwrite(_table(spark, folder, "customer"), dest)
+    return read_parquet(spark, dest).select(*CUSTOMER_COLUMNS)
+
+
+SINK_OVERWRITE_SQL = CUSTOMER_SQL
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows landed as header CSV and loaded back with a typed schema, no inference."""
+    path = new_work_dir(spark, "customer_csv")
+    customer = _table(spark, folder, "customer")
+    write_csv_batch(customer, path)
+    back = (
+        spark.read.schema(customer.schema)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return back.select(*CUSTOMER_COLUMNS)
+
+
+SCAN_CSV_SQL = CUSTOMER_SQL
+
+
+STAMP_VERSION = 1
+STAMP_DATE = "2024-01-01"
+
+
+def stamp_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows stamped with one constant version and ingest date, as an upsert does."""
+    return stamp(_table(spark, folder, "customer").select(*CUSTOMER_COLUMNS), STAMP_VERSION, STAMP_DATE)
+
+
+STAMP_VERSION_SQL = (
+    f"SELECT c_custkey, c_name, c_nationkey, c_acctbal, c_mktsegment, CAST({STAMP_VERSION} AS BIGINT) AS row_version,"
+    f" DATE '{STAMP_DATE}' AS ingest_date FROM customer"
+)
+
+EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
+
+
+def append_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The events table appended as one batch to a keyless table, read back with its date.
+
+    A keyless table takes rows as they are: repeated rows stay, no key is
+    checked and no version is assigned.
+    """
+    table = KeyedTable(spark, new_work_dir(spark, "events_appended"), None)
+    table.append(_table(spark, folder, "events"), ingest_date=STAMP_DATE)
+    return table.rows().select(*EVENT_COLUMNS, INGEST_DATE)
+
+
+APPEND_ROWS_SQL = (
+    "SELECT event_id, ts, user_id, event_type, value, props, DATE '" + STAMP_DATE + "' AS ingest_date FROM events"
+)
