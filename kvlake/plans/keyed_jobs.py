@@ -17,7 +17,7 @@ from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, any_n
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import removals
 from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
-from kvlake.plans.landing import Landing, Target, landed_history, replay, validate
+from kvlake.plans.landing import Landing, Target, decided, landed_history, replay, validate
 from kvlake.plans.table import KeyedTable
 from kvlake.session import new_work_dir
 
@@ -178,7 +178,7 @@ def delete_matches(spark: SparkSession, folder: str, target: Target) -> DataFram
 def delete_effect(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Per accepted delete batch: keys named, keys that were live, keys unknown."""
     landing = Landing(spark, folder)
-    decisions = validate(landing, target)
+    decisions = decided(landing, target)
     hist = landed_history(landing, target, decisions)
     rem = removals(hist, target.keys).select(*cols(target.keys), F.col("deleted_version").alias(ROW_VERSION))
     tomb = hist.where(IS_DELETED).select(*cols(target.keys), ROW_VERSION, "batch_id")

@@ -57,6 +57,7 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._decided: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -115,13 +116,30 @@ def validate(landing: Landing, target: Target) -> DataFrame:
     return decide(landing.batches(target), landing.rows(target), target)
 
 
+def decided(landing: Landing, target: Target) -> DataFrame:
+    """The target's batch decisions, computed once and kept in the shared folder.
+
+    Deciding aggregates every landed row by batch and key; writing the small
+    result once lets every later use read it back instead of recomputing it,
+    and gives the planner its real size when choosing a join strategy.
+    """
+    from kvlake.session import new_work_dir
+
+    path = landing._decided.get(target.name)
+    if path is None:
+        path = new_work_dir(landing.spark, f"{target.name}_decisions")
+        validate(landing, target).write.parquet(path)
+        landing._decided[target.name] = path
+    return landing.spark.read.parquet(path)
+
+
 def landed_history(landing: Landing, target: Target, decisions: DataFrame | None = None) -> DataFrame:
-    """The history a full replay would write, as a lazy plan (nothing written).
+    """The history a full replay would write, without writing the history itself.
 
     For keyless targets: the rows of accepted batches with their ingest date.
     """
     rows = landing.rows(target)
-    decisions = decisions if decisions is not None else validate(landing, target)
+    decisions = decisions if decisions is not None else decided(landing, target)
     if target.keyed:
         return history_rows(rows, decisions, target.keys, target.payload(rows))
     acc = decisions.where("accepted").select("batch_id", INGEST_DATE)

@@ -43,28 +43,44 @@ class LandedStreamApplier:
 
     def _versions(self) -> DataFrame:
         b = self.landing.batches(self.target)
-        return b.select("batch_id", version_from_time(F.col("arrived_at")).alias(ROW_VERSION))
+        return b.select(
+            "batch_id",
+            version_from_time(F.col("arrived_at")).alias(ROW_VERSION),
+            ingest_date_of(F.col("arrived_at")).alias(INGEST_DATE),
+        )
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         tag = f"epoch:{epoch_id}"
         if not self.staging.has_tag(tag):
-            top = df.select("batch_id").distinct().join(self._versions(), "batch_id").agg(F.max(ROW_VERSION))
-            top = top.first()[0]
-            self.staging.append(df, tag=tag, max_version=top)
+            # rows of batches the manifest does not list for this target can never apply
+            known = df.join(self._versions(), "batch_id")
+            top = known.agg(F.max(ROW_VERSION)).first()[0]
+            self.staging.append(known.drop(ROW_VERSION), tag=tag, max_version=top)
         self.apply_complete()
 
-    def staged_rows(self) -> DataFrame:
-        return self.staging.rows().drop(INGEST_DATE)
-
     def apply_complete(self, final: bool = False) -> KeyedTable:
-        """Apply every landed batch that is complete (all of them when ``final``)."""
+        """Apply every landed batch that is complete (all of them when ``final``).
+
+        Staged rows are partitioned by their batch's arrival date, so only the
+        dates of batches still pending are read.
+        """
+        spark = self.landing.spark
+        table = KeyedTable(spark, self.table_path, self.target.keys)
         batches = self.landing.batches(self.target)
         if not final:
             high = self.staging.max_version()
             if high is None:
-                return KeyedTable(self.landing.spark, self.table_path, self.target.keys)
+                return table
             batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(high))
-        rows = self.staged_rows() if self.staging.exists() else self.landing.rows(self.target).limit(0)
+        if table.exists():
+            batches = batches.join(table.batch_log().select("batch_id"), "batch_id", "left_anti")
+        low = batches.agg(F.min(ingest_date_of(F.col("arrived_at")))).first()[0]
+        if low is None:
+            return table
+        if self.staging.exists():
+            rows = self.staging.rows().where(F.col(INGEST_DATE) >= F.lit(low)).drop(INGEST_DATE)
+        else:
+            rows = self.landing.rows(self.target).limit(0)
         return replay(self.landing, self.target, self.table_path, batches=batches, rows=rows)
 
     def finish(self) -> KeyedTable:
