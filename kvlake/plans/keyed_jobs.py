@@ -100,26 +100,30 @@ def snapshot_as_of(spark: SparkSession, folder: str, target: Target, at: dt.date
 def changes_between(spark: SparkSession, folder: str, target: Target, at: dt.datetime) -> DataFrame:
     """Keys inserted, updated or deleted between ``at`` and now.
 
-    A full outer join of the two snapshots on the key; payload columns are
-    compared NULL-safely (lists element-wise, structs field-wise).
+    One aggregation per key picks both the newest stored row and the newest
+    one written before ``at`` (``max_by`` skips rows whose ordering is NULL).
+    It combines map-side, so a key with many versions is reduced before the
+    single shuffle.  Payloads are compared as structs: NULL equals NULL,
+    lists element-wise, structs field-wise, decimals by value.
     """
     rows = Landing(spark, folder).rows(target)
     payload = target.payload(rows)
     keys = list(target.keys)
-    old = current(spark, folder, target, at).select(*cols(keys), *[col(p).alias(f"_o_{p}") for p in payload])
-    new = current(spark, folder, target).select(*cols(keys), *[col(p).alias(f"_n_{p}") for p in payload])
-    old = old.withColumn("_in_old", F.lit(True))
-    new = new.withColumn("_in_new", F.lit(True))
-    j = old.join(new, on=keys, how="full_outer")
-    same = F.lit(True)
-    for p in payload:
-        same = same & F.col(f"_o_{p}").eqNullSafe(F.col(f"_n_{p}"))
+    hist = landed_history(Landing(spark, folder), target)
+    cut = version_from_time(F.lit(at).cast("timestamp_ntz"))
+    row = F.struct(col(IS_DELETED).alias("_deleted"), F.struct(*cols(payload)).alias("_payload"))
+    per_key = hist.groupBy(*cols(keys)).agg(
+        F.max_by(row, col(ROW_VERSION)).alias("_new"),
+        F.max_by(row, F.when(col(ROW_VERSION) < cut, col(ROW_VERSION))).alias("_old"),
+    )
+    live_old = F.col("_old").isNotNull() & ~F.col("_old._deleted")
+    live_new = ~F.col("_new._deleted")
     change = (
-        F.when(F.col("_in_old").isNull(), F.lit("insert"))
-        .when(F.col("_in_new").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
+        F.when(live_new & ~live_old, F.lit("insert"))
+        .when(live_old & ~live_new, F.lit("delete"))
+        .when(live_old & live_new & ~F.col("_old._payload").eqNullSafe(F.col("_new._payload")), F.lit("update"))
     )
-    return j.select(*cols(keys), change.alias("change")).where(F.col("change").isNotNull())
+    return per_key.select(*cols(keys), change.alias("change")).where(F.col("change").isNotNull())
 
 
 def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:

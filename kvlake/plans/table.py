@@ -335,13 +335,18 @@ class KeyedTable:
         return log.join(self.commits().select(WRITE_ID), WRITE_ID, "left_semi")
 
     # ---------------------------------------------------------- compaction
-    def compact(self, dest: str) -> "KeyedTable":
+    def compact(self, dest: str, cluster: bool = True) -> "KeyedTable":
         """Write only the current rows to a new table at ``dest``.
 
         Rows keep their version, ingest date and other columns; dates are not
         merged.  ``dest`` may not equal, contain or lie inside this table,
         and the source is left untouched.  Reading ``dest`` gives the same
         snapshot, and later writes apply to it as to the original.
+
+        With ``cluster`` the rows are range-partitioned by ingest date and key
+        before writing: each task writes one or two dates instead of every
+        date it happens to hold, and keys come out sorted, so Parquet min/max
+        statistics let a key lookup skip most row groups.
         """
         check_destination(dest, [self.path])
         target = KeyedTable(self.spark, dest, self.keys)
@@ -349,6 +354,10 @@ class KeyedTable:
             raise BatchRejected("destination_exists", dest)
         state = self._state()
         live = current_rows(self.stored(), self.keys)
+        if cluster:
+            live = live.repartitionByRange(col(INGEST_DATE), *cols(self.keys)).sortWithinPartitions(
+                col(INGEST_DATE), *cols(self.keys)
+            )
         write_id = uuid.uuid4().hex
         target.log_batches(self.batch_log().drop(WRITE_ID), write_id)
         target.write_rows(live, "compact", state["max_version"], state=target._state(), write_id=write_id)
