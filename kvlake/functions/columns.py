@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed by "surrounding white space removed".
+# Characters trimmed as surrounding white space.
 WHITESPACE = " \t\n\r\f\u000b"
 
 # Bookkeeping columns that a keyed table adds to every stored row.

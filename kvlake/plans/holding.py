@@ -17,7 +17,7 @@ from kvlake.functions.columns import IS_DELETED, INGEST_DATE, ROW_VERSION, folde
 from kvlake.operators.checks import unique_key_summary
 from kvlake.operators.versions import latest_per_key
 from kvlake.plans import keyed_jobs as kj
-from kvlake.plans.landing import HOLDING, Landing, landed_history
+from kvlake.plans.landing import HOLDING, Landing
 from kvlake.plans.landing_sql import HOLDING_HISTORY_CTES, MILLIS, WS, keyed_validation_ctes, snapshot_cte
 
 AS_OF = dt.datetime(2024, 3, 1)
@@ -249,7 +249,7 @@ SELECT tag, count(*) AS n_rows FROM t WHERE tag IS NOT NULL GROUP BY tag"""
 
 def holding_approx_distinct_keys_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct keys written per ingest date (HyperLogLog++ sketch)."""
-    hist = landed_history(Landing(spark, folder), HOLDING)
+    hist = kj.stored_history(spark, folder, HOLDING)
     key_hash = F.xxhash64("acct_id", "instr_id")
     return hist.groupBy(INGEST_DATE).agg(
         F.approx_count_distinct(key_hash, SKETCH_RSD).cast("double").alias("approx_keys")
@@ -306,7 +306,7 @@ QUALIFY row_number() OVER (PARTITION BY acct_id, instr_id ORDER BY as_of DESC, r
 
 def holding_versions_top_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 keys with the most stored upsert versions (ties by acct_id, instr_id)."""
-    hist = landed_history(Landing(spark, folder), HOLDING).where(~F.col(IS_DELETED))
+    hist = kj.stored_history(spark, folder, HOLDING).where(~F.col(IS_DELETED))
     counts = hist.groupBy("acct_id", "instr_id").agg(F.count(F.lit(1)).alias("n_versions"))
     return counts.orderBy(F.col("n_versions").desc(), "acct_id", "instr_id").limit(TOP_KEYS)
 

@@ -17,7 +17,7 @@ from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, any_n
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import removals
 from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
-from kvlake.plans.landing import Landing, Target, decided, landed_history, replay, validate
+from kvlake.plans.landing import Landing, Target, maintained, replay, validate
 from kvlake.plans.table import KeyedTable
 from kvlake.session import new_work_dir
 
@@ -36,29 +36,34 @@ def validation(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     return validate(Landing(spark, folder), target).select(*DECISION_COLUMNS)
 
 
-def replayed(spark: SparkSession, folder: str, target: Target, name: str) -> tuple[Landing, KeyedTable]:
-    """Replay every landed batch of the target into a fresh table."""
+def replayed(spark: SparkSession, folder: str, target: Target) -> tuple[Landing, KeyedTable]:
+    """The target's maintained table, with every landed batch applied."""
     landing = Landing(spark, folder)
-    return landing, replay(landing, target, new_work_dir(spark, name))
+    return landing, maintained(landing, target)
+
+
+def stored_history(spark: SparkSession, folder: str, target: Target) -> DataFrame:
+    """Every stored row version of the maintained table, tombstones included."""
+    return replayed(spark, folder, target)[1].history()
 
 
 def history_write(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    landing, table = replayed(spark, folder, target, f"{target.name}_history")
+    landing, table = replayed(spark, folder, target)
     return table.history().select(*cols(history_columns(target, landing.rows(target))))
 
 
 def snapshot(spark: SparkSession, folder: str, target: Target, view: str | None = None) -> DataFrame:
-    landing, table = replayed(spark, folder, target, f"{target.name}_table")
+    landing, table = replayed(spark, folder, target)
     return table.snapshot(view=view).select(*cols(snapshot_columns(target, landing.rows(target))))
 
 
 def index(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    _, table = replayed(spark, folder, target, f"{target.name}_table")
+    _, table = replayed(spark, folder, target)
     return table.index()
 
 
 def compaction(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    landing, table = replayed(spark, folder, target, f"{target.name}_table")
+    landing, table = replayed(spark, folder, target)
     compacted = table.compact(new_work_dir(spark, f"{target.name}_compacted"))
     out = [c for c in history_columns(target, landing.rows(target)) if c != IS_DELETED]
     return compacted.stored().select(*cols(out))
@@ -86,7 +91,7 @@ def current(spark: SparkSession, folder: str, target: Target, before: dt.datetim
     Versions are arrival milliseconds, so this is a version prefix of the
     history, filtered before ranking.
     """
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     if before is not None:
         hist = hist.where(col(ROW_VERSION) < version_from_time(F.lit(before).cast("timestamp_ntz")))
     return current_rows(hist, target.keys)
@@ -109,7 +114,7 @@ def changes_between(spark: SparkSession, folder: str, target: Target, at: dt.dat
     rows = Landing(spark, folder).rows(target)
     payload = target.payload(rows)
     keys = list(target.keys)
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     cut = version_from_time(F.lit(at).cast("timestamp_ntz"))
     row = F.struct(col(IS_DELETED).alias("_deleted"), F.struct(*cols(payload)).alias("_payload"))
     per_key = hist.groupBy(*cols(keys)).agg(
@@ -132,7 +137,7 @@ def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataF
     Current rows are found by joining the narrow history to the index on key
     and version, which spreads the versions of a hot key across partitions.
     """
-    _, table = replayed(spark, folder, target, f"{target.name}_table")
+    _, table = replayed(spark, folder, target)
     keys = list(target.keys)
     narrow = table.stored().select(*cols(keys), ROW_VERSION, INGEST_DATE)
     live = table.index().select(*cols(keys), ROW_VERSION).withColumn("_live", F.lit(1))
@@ -146,14 +151,14 @@ def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataF
 
 def index_for_latest_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Index entries whose current row was written on the latest stored ingest date."""
-    _, table = replayed(spark, folder, target, f"{target.name}_table")
+    _, table = replayed(spark, folder, target)
     day = table.stored().agg(F.max(INGEST_DATE)).first()[0]
     return index_for_date(table.index(), day)
 
 
 def key_history(spark: SparkSession, folder: str, target: Target, key_values: dict) -> DataFrame:
     """Every stored version of one key, tombstones included; the filter reaches the scan."""
-    landing, table = replayed(spark, folder, target, f"{target.name}_table")
+    landing, table = replayed(spark, folder, target)
     cond = F.lit(True)
     for k, v in key_values.items():
         cond = cond & (col(k) == F.lit(v))
@@ -162,7 +167,7 @@ def key_history(spark: SparkSession, folder: str, target: Target, key_values: di
 
 def key_lookup(spark: SparkSession, folder: str, target: Target, key_values: dict) -> DataFrame:
     """The current row of one key; the key filter is pushed below the ranking to the scan."""
-    landing, table = replayed(spark, folder, target, f"{target.name}_table")
+    landing, table = replayed(spark, folder, target)
     cond = F.lit(True)
     for k, v in key_values.items():
         cond = cond & (col(k) == F.lit(v))
@@ -171,7 +176,7 @@ def key_lookup(spark: SparkSession, folder: str, target: Target, key_values: dic
 
 def delete_matches(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """For each accepted delete, the live keys it removed and the version removed."""
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     rem = removals(hist, target.keys)
     tomb = hist.where(IS_DELETED).select(*cols(target.keys), ROW_VERSION, "batch_id")
     return tomb.join(
@@ -181,9 +186,9 @@ def delete_matches(spark: SparkSession, folder: str, target: Target) -> DataFram
 
 def delete_effect(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Per accepted delete batch: keys named, keys that were live, keys unknown."""
-    landing = Landing(spark, folder)
-    decisions = decided(landing, target)
-    hist = landed_history(landing, target, decisions)
+    _, table = replayed(spark, folder, target)
+    decisions = table.batch_log()
+    hist = table.history()
     rem = removals(hist, target.keys).select(*cols(target.keys), F.col("deleted_version").alias(ROW_VERSION))
     tomb = hist.where(IS_DELETED).select(*cols(target.keys), ROW_VERSION, "batch_id")
     marked = tomb.join(rem.withColumn("_hit", F.lit(1)), on=[*target.keys, ROW_VERSION], how="left")
@@ -201,7 +206,7 @@ def delete_effect(spark: SparkSession, folder: str, target: Target) -> DataFrame
 
 def restored_keys(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Removals followed by a later upsert of the same key, with both versions."""
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     rem = removals(hist, target.keys)
     return rem.where(F.col("next_upsert_version").isNotNull()).select(
         *cols(target.keys),
@@ -218,7 +223,7 @@ def batch_key_conflicts(spark: SparkSession, folder: str, target: Target) -> Dat
 
 def key_variants(spark: SparkSession, folder: str, target: Target, key: str) -> DataFrame:
     """Stored key texts that differ only in case or surrounding white space."""
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     raw = hist.where(~col(IS_DELETED) & col(key).isNotNull()).select(col(key).alias("raw")).distinct()
     return (
         raw.groupBy(folded_key(F.col("raw")).alias("norm_id"))
@@ -229,7 +234,7 @@ def key_variants(spark: SparkSession, folder: str, target: Target, key: str) ->
 
 def latest_by(spark: SparkSession, folder: str, target: Target, order_col: str, columns: list[str]) -> DataFrame:
     """Per key, the stored upsert row with the greatest ``order_col`` (then version)."""
-    hist = landed_history(Landing(spark, folder), target)
+    hist = stored_history(spark, folder, target)
     rows = hist.where(~col(IS_DELETED) & col(order_col).isNotNull())
     best = newest_per_key(rows, target.keys, [col(order_col).desc(), col(ROW_VERSION).desc()])
     return best.select(*cols(target.keys), *cols(columns))

@@ -203,6 +203,28 @@ def replay(
     return table
 
 
+_MAINTAINED: dict[tuple[str, str, str], str] = {}
+
+
+def maintained(landing: Landing, target: Target) -> KeyedTable:
+    """The target's table for this Spark application, brought up to date.
+
+    The first call replays every landed batch into a table under the shared
+    folder.  Later calls in the same application rerun the replay, which
+    applies only batches landed since (usually none, at the cost of reading
+    the small batch log).  Jobs over current rows read this table instead
+    of deciding and replaying the landing again.
+    """
+    from kvlake.session import new_work_dir
+
+    key = (landing.spark.sparkContext.applicationId, landing.folder, target.name)
+    path = _MAINTAINED.get(key)
+    if path is None:
+        path = new_work_dir(landing.spark, f"{target.name}_table")
+        _MAINTAINED[key] = path
+    return replay(landing, target, path)
+
+
 def replay_in_steps(landing: Landing, target: Target, path: str, steps: Sequence[int | None]) -> KeyedTable:
     """Replay as a series of runs, each limited to a number of batches (``None``: all)."""
     table = None

@@ -17,7 +17,7 @@ from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, WHITE
 from kvlake.operators.merge import current_versions, except_entries, live_for_date, matching_keys, union_entries
 from kvlake.operators.versions import current_rows, drop_meta, index_entries
 from kvlake.plans import keyed_jobs as kj
-from kvlake.plans.landing import STAFF, Landing, landed_history
+from kvlake.plans.landing import STAFF, Landing
 from kvlake.plans.landing_sql import STAFF_HISTORY_CTES, WS, keyed_validation_ctes, snapshot_cte
 from kvlake.sources.parquet import read_csv_batch, write_csv_batch
 from kvlake.session import new_work_dir
@@ -296,7 +296,7 @@ STAFF_CSV_ROUNDTRIP_SQL = f"SELECT batch_id, line_no, emp_id, {PAYLOAD} FROM sta
 
 def staff_history_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored staff row version with the bookkeeping columns dropped."""
-    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    _, table = kj.replayed(spark, folder, STAFF)
     return drop_meta(table.history())
 
 
@@ -308,7 +308,7 @@ def staff_current_by_index(spark: SparkSession, folder: str) -> DataFrame:
 
     Equal to the snapshot by construction; the join runs on key and version.
     """
-    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    _, table = kj.replayed(spark, folder, STAFF)
     return current_versions(table.history(), table.index(), ["emp_id"]).drop(IS_DELETED)
 
 
@@ -321,7 +321,7 @@ STAFF_CURRENT_BY_INDEX_SQL = (
 
 def staff_live_for_latest_date(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows written on the latest ingest date; both sides are pruned to that date."""
-    _, table = kj.replayed(spark, folder, STAFF, "staff_table")
+    _, table = kj.replayed(spark, folder, STAFF)
     hist = table.history()
     day = hist.agg(F.max(INGEST_DATE)).first()[0]
     return live_for_date(hist, table.index(), ["emp_id"], day).drop(IS_DELETED)
@@ -337,7 +337,7 @@ STAFF_LIVE_FOR_LATEST_DATE_SQL = (
 
 def _index_split(spark: SparkSession, folder: str):
     """Index entries as of the cut-off instant, and entries written after it."""
-    hist = landed_history(Landing(spark, folder), STAFF).select("emp_id", ROW_VERSION, IS_DELETED, INGEST_DATE)
+    hist = kj.stored_history(spark, folder, STAFF).select("emp_id", ROW_VERSION, IS_DELETED, INGEST_DATE)
     cut = version_from_time(F.lit(AS_OF).cast("timestamp_ntz"))
     before = index_entries(current_rows(hist.where(F.col(ROW_VERSION) < cut), ["emp_id"]), ["emp_id"])
     after = hist.where(F.col(ROW_VERSION) >= cut)

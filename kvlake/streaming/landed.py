@@ -66,18 +66,18 @@ class LandedStreamApplier:
         """
         spark = self.landing.spark
         table = KeyedTable(spark, self.table_path, self.target.keys)
+        staged = self.staging._state()
         batches = self.landing.batches(self.target)
         if not final:
-            high = self.staging.max_version()
-            if high is None:
+            if staged["max_version"] is None:
                 return table
-            batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(high))
+            batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(staged["max_version"]))
         if table.exists():
             batches = batches.join(table.batch_log().select("batch_id"), "batch_id", "left_anti")
         low = batches.agg(F.min(ingest_date_of(F.col("arrived_at")))).first()[0]
         if low is None:
             return table
-        if self.staging.exists():
+        if staged["seq"] is not None:
             rows = self.staging.rows().where(F.col(INGEST_DATE) >= F.lit(low)).drop(INGEST_DATE)
         else:
             rows = self.landing.rows(self.target).limit(0)
