@@ -70,17 +70,21 @@ def compaction(spark: SparkSession, folder: str, target: Target) -> DataFrame:
 
 
 def restart_replay(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    """Replay in three runs (a third of the batches, another third, the rest).
+    """Replay in three runs: up to a third of the arrival span, up to two thirds, the rest.
 
-    Each run resumes after the last committed one; the result equals one
+    Each run resumes after the last committed one and decides acceptance
+    from the highest version already applied; the result equals one
     uninterrupted replay.
     """
     landing = Landing(spark, folder)
-    n = landing.batches(target).count()
+    span = landing.batches(target).agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
     path = new_work_dir(spark, f"{target.name}_restart")
-    step = max(1, n // 3)
-    for limit in (step, step, None):
-        table = replay(landing, target, path, max_batches=limit)
+    cuts = [None]
+    if span["lo"] is not None:
+        step = (span["hi"] - span["lo"]) / 3
+        cuts = [span["lo"] + step, span["lo"] + 2 * step, None]
+    for until in cuts:
+        table = replay(landing, target, path, until=until)
     return table.history().select(*cols(history_columns(target, landing.rows(target))))
 
 

@@ -163,12 +163,14 @@ def replay(
     max_batches: int | None = None,
     batches: DataFrame | None = None,
     rows: DataFrame | None = None,
+    until=None,
 ) -> KeyedTable:
     """Apply the target's pending landed batches to the table at ``path``.
 
     Pending means not yet recorded in the table's batch log.  With
-    ``max_batches`` only that many pending batches, in arrival order, are
-    handled, so a long backlog can be applied in steps.  Each run writes its
+    ``until`` (an instant) only batches that arrived before it are handled;
+    with ``max_batches`` only that many pending batches, in arrival order.
+    Either way a long backlog can be applied in steps.  Each run writes its
     batch decisions, then the history rows, then one commit row; a run that
     dies before its commit leaves nothing visible and is redone in full.
     Acceptance continues from the highest version already applied.
@@ -185,6 +187,8 @@ def replay(
         done = table.batch_log().select("batch_id")
         batches = batches.join(done, "batch_id", "left_anti")
         prior = state["max_version"]
+    if until is not None:
+        batches = batches.where(F.col("arrived_at") < F.lit(until).cast("timestamp_ntz"))
     if max_batches is not None:
         batches = _cutoff(batches, max_batches)
     if batches.isEmpty():

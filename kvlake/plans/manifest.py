@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import ROW_VERSION, date_label, ingest_date_of, version_from_time
+from kvlake.functions.columns import ROW_VERSION, date_label, ingest_date_of, normalize_op, version_from_time
 from kvlake.plans.landing import HOLDING, STAFF, TARGETS, Landing, routes, validate
 from kvlake.plans.landing_sql import ALL_VALIDATION_CTES, MILLIS, WS
 
@@ -205,3 +205,41 @@ SELECT 'staff' AS target, max(row_version) FILTER (WHERE reason IS NULL) AS max_
 UNION ALL
 SELECT 'holding', max(row_version) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NULL) FROM ho_v"""
 )
+
+
+def quarantined_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed batch that was refused, with the reason, its loader and its file.
+
+    Batches of the registered targets carry their validation reason;
+    batches naming any other target are refused as ``unknown_target``.
+    """
+    landing = Landing(spark, folder)
+    refused = None
+    for t in TARGETS:
+        part = validate(landing, t).where(~F.col("accepted")).select("batch_id", "op", "reason", "n_rows")
+        refused = part if refused is None else refused.unionByName(part)
+    m = landing.manifest
+    known = F.col("target").isin(*[t.name for t in TARGETS])
+    unknown = m.where(~known).select(
+        "batch_id",
+        normalize_op(F.col("op")).alias("op"),
+        F.lit("unknown_target").alias("reason"),
+        F.lit(0).cast("long").alias("n_rows"),
+    )
+    out = refused.unionByName(unknown).join(m.select("batch_id", "target", "source_file", "submitted_by", "arrived_at"), "batch_id")
+    return out.select("batch_id", "target", "op", "reason", "n_rows", "source_file", "submitted_by", "arrived_at")
+
+
+QUARANTINED_BATCHES_SQL = (
+    ALL_VALIDATION_CTES
+    + f""",
+refused AS (
+  SELECT batch_id, op, reason, n_rows FROM st_v WHERE reason IS NOT NULL
+  UNION ALL SELECT batch_id, op, reason, n_rows FROM ho_v WHERE reason IS NOT NULL
+  UNION ALL SELECT batch_id, op, reason, n_rows FROM au_v WHERE reason IS NOT NULL
+  UNION ALL SELECT batch_id, lower(trim(op, {WS})), 'unknown_target', 0 FROM load_batches
+            WHERE target IS NULL OR target NOT IN ('staff', 'holding', 'audit')
+)
+SELECT r.batch_id, b.target, r.op, r.reason, r.n_rows, b.source_file, b.submitted_by, b.arrived_at
+FROM refused r JOIN load_batches b USING (batch_id)"""
+)

@@ -36,6 +36,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/kvlake-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# SQL settings the jobs are designed around.  ``tune`` applies each one only
+# when the session has not set it, so cluster configuration always wins.
+RECOMMENDED = {
+    # re-plan at runtime: coalesce small shuffle partitions, split skewed ones,
+    # and turn sort-merge joins into broadcasts when a side turns out small
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # input splits and output files sized for large tables
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.files.maxRecordsPerFile": "20000000",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``RECOMMENDED`` settings that the session leaves unset."""
+    for key, value in RECOMMENDED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the library expects.
 
@@ -57,4 +81,4 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return tune(spark)

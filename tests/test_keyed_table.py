@@ -187,3 +187,33 @@ def test_nested_and_exotic_payloads_round_trip(spark):
     t.upsert(spark.createDataFrame(data, schema), 1, D1)
     got = sorted(t.snapshot().collect(), key=lambda r: r.k)
     assert [tuple(r) for r in got] == [tuple(Row(*d)) for d in data]
+
+
+def test_snapshot_with_meta_adds_version_and_date_once(employees):
+    snap = employees.snapshot(with_meta=True)
+    assert snap.columns == ["emp_id", "name", "dept", "row_version", "ingest_date"]
+    assert sorted((r.emp_id, r.row_version, r.ingest_date) for r in snap.collect()) == [
+        (1, 3, D2), (2, 2, D1), (3, 5, D3)
+    ]
+
+
+def test_only_a_missing_path_reads_as_empty(spark):
+    from kvlake.sources.parquet import read_or_empty
+
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    missing = os.path.join(tempfile.mkdtemp(prefix="kvlake-test-"), "nothing-here")
+    assert read_or_empty(spark, missing, schema).count() == 0
+    broken = tempfile.mkdtemp(prefix="kvlake-test-")
+    with open(os.path.join(broken, "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")  # a corrupt file made up for this test
+    with pytest.raises(Exception):
+        read_or_empty(spark, broken, schema).collect()
+
+
+def test_default_version_is_above_the_stored_maximum(spark):
+    t = fresh(spark, ["emp_id"])
+    far = 10**15  # a version far above the current clock in milliseconds
+    t.upsert(spark.createDataFrame([(1, "a", "x")], EMP), far, D1)
+    v = t.upsert(spark.createDataFrame([(1, "b", "x")], EMP))
+    assert v == far + 1
+    assert rows(t.snapshot()) == [(1, "b", "x")]
