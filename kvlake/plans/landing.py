@@ -51,6 +51,19 @@ AUDIT = Target("audit", None, "audit_rows")
 TARGETS = (STAFF, HOLDING, AUDIT)
 
 
+def registered_targets(registry: DataFrame) -> list[Target]:
+    """Targets as a registry table declares them (``target, key_cols, keyed``).
+
+    The registry holds one row per target and does not grow with the data,
+    so it is read to the driver once.
+    """
+    out = []
+    for r in registry.select("target", "key_cols", "keyed").orderBy("target").collect():
+        keys = tuple(k.strip() for k in r.key_cols.split(",")) if r.keyed and r.key_cols else None
+        out.append(Target(r.target, keys, f"{r.target}_rows"))
+    return out
+
+
 class Landing:
     """The landing tables under one folder (``<folder>/<table>.parquet``)."""
 
