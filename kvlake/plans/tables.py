@@ -10,7 +10,7 @@ from kvlake.operators.checks import BatchRejected, duplicate_keys
 from kvlake.operators.versions import stamp
 from kvlake.plans.table import KeyedTable
 from kvlake.session import new_work_dir
-from kvlake.sources.parquet import overwrite, read_or_empty, read_parquet, read_source, write_csv_batch
+from kvlake.sources.parquet import publish, read_or_empty, read_parquet, read_source, write_csv_batch
 
 CONVERSATION_KEY = ["conv_id", "turn"]
 LINEITEM_KEY = ["l_orderkey", "l_linenumber"]
@@ -112,17 +112,18 @@ def scan_or_empty(spark: SparkSession, folder: str) -> DataFrame:
 SCAN_OR_EMPTY_SQL = CUSTOMER_SQL
 
 
-def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer rows written with overwrite to a new path and read back.
+def publish_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows published as a new dataset and read back.
 
-    The destination is checked against the plan's input files first.
+    The destination is checked against the plan's input files first, and
+    an existing destination is refused rather than replaced.
     """
     dest = new_work_dir(spark, "customer_copy")
-    overwrite(_table(spark, folder, "customer"), dest)
+    publish(_table(spark, folder, "customer"), dest)
     return read_parquet(spark, dest).select(*CUSTOMER_COLUMNS)
 
 
-SINK_OVERWRITE_SQL = CUSTOMER_SQL
+PUBLISH_COPY_SQL = CUSTOMER_SQL
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sources and sinks: Parquet, CSV, catalog tables, and the landing area."""
 
 from kvlake.sources.parquet import (
-    overwrite,
+    publish,
     read_by_date,
     read_csv_batch,
     read_or_empty,
@@ -15,9 +15,9 @@ from kvlake.sources.parquet import (
 from kvlake.sources.paths import check_destination, overlaps
 
 __all__ = [
+    "publish",
     "check_destination",
     "overlaps",
-    "overwrite",
     "read_by_date",
     "read_csv_batch",
     "read_or_empty",

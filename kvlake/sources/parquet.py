@@ -70,15 +70,16 @@ def write_by_date(df: DataFrame, path: str, date_col: str = INGEST_DATE) -> None
     df.write.mode("append").partitionBy(date_col).parquet(path)
 
 
-def overwrite(df: DataFrame, dest: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``dest`` with ``df``, refusing a destination the plan reads from.
+def publish(df: DataFrame, dest: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a complete dataset to ``dest``, which must not exist yet.
 
-    Overwriting an input of the same plan deletes the data before it is read,
-    so the files behind ``df`` are compared with ``dest`` first.
+    Replacing data in place would delete it before a plan that reads it has
+    finished, so a new dataset always goes to a new path (readers switch
+    to it), and the files behind ``df`` are compared with ``dest`` first.
     """
     sources = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
     check_destination(dest, sources)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dest)

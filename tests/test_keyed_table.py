@@ -217,3 +217,17 @@ def test_default_version_is_above_the_stored_maximum(spark):
     v = t.upsert(spark.createDataFrame([(1, "b", "x")], EMP))
     assert v == far + 1
     assert rows(t.snapshot()) == [(1, "b", "x")]
+
+
+def test_publish_refuses_existing_and_overlapping_destinations(spark):
+    from kvlake.sources.parquet import publish
+
+    base = tempfile.mkdtemp(prefix="kvlake-test-")
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    publish(df, os.path.join(base, "first"))
+    with pytest.raises(Exception):
+        publish(df, os.path.join(base, "first"))
+    again = spark.read.parquet(os.path.join(base, "first"))
+    with pytest.raises(ValueError):
+        publish(again, os.path.join(base, "first", "inside"))
+    assert again.count() == 1
