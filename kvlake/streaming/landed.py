@@ -14,6 +14,10 @@ handled in ``foreachBatch``:
    batch spread over several micro-batches are applied together.
 3. Finish: when the stream has ended, ``finish`` applies what is left.
 
+Rows that reach the stream after their batch has been applied cannot
+change it any more; they go to a separate ``late`` table instead of the
+staging table, so the loaders can be asked to resend the batch.
+
 Keyless targets need no completeness: rows are appended as they come,
 filtered by the manifest's operation, with the same per-micro-batch tag.
 """
@@ -40,6 +44,7 @@ class LandedStreamApplier:
         self.target = target
         self.table_path = table_path
         self.staging = KeyedTable(landing.spark, staging_path, None)
+        self.late = KeyedTable(landing.spark, staging_path.rstrip("/") + "_late", None)
 
     def _versions(self) -> DataFrame:
         b = self.landing.batches(self.target)
@@ -54,10 +59,20 @@ class LandedStreamApplier:
         if not self.staging.has_tag(tag):
             # rows of batches the manifest does not list for this target can never apply
             known = df.join(self._versions(), "batch_id")
+            table = KeyedTable(self.landing.spark, self.table_path, self.target.keys)
+            if table.exists():
+                applied = table.batch_log().select("batch_id")
+                if not self.late.has_tag(tag):
+                    self.late.append(known.join(applied, "batch_id", "left_semi").drop(ROW_VERSION), tag=tag)
+                known = known.join(applied, "batch_id", "left_anti")
             top = known.agg(F.max(ROW_VERSION)).first()[0]
             self.staging.append(known.drop(ROW_VERSION), tag=tag, max_version=top)
         self.apply_complete()
 
+    def late_rows(self) -> DataFrame:
+        """Rows that arrived after their batch had been applied, with their batch's date."""
+        return self.late.rows() if self.late.exists() else self.landing.rows(self.target).limit(0)
+
     def apply_complete(self, final: bool = False) -> KeyedTable:
         """Apply every landed batch that is complete (all of them when ``final``).
 

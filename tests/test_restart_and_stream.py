@@ -90,3 +90,22 @@ def test_restart_job_matches_one_run(spark):
     got = spark_rows(holding.holding_restart_replay(spark, folder))
     want = duck_rows(duck(folder), holding.HOLDING_HISTORY_SQL)
     assert_same_rows(got, want, "restart replay")
+
+
+def test_rows_arriving_after_their_batch_was_applied_are_set_aside(spark):
+    folder = data_dir("sf0.001")
+    landing = Landing(spark, folder)
+    base = tempfile.mkdtemp(prefix="kvlake-test-")
+    rows = landing.rows(STAFF)
+    applier = LandedStreamApplier(landing, STAFF, f"{base}/table", f"{base}/staging")
+    rows.coalesce(1).write.parquet(f"{base}/landing/all")
+    start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), applier, f"{base}/ckpt").awaitTermination()
+    table = applier.finish()
+    before = table.history().count()
+    # the first batch's rows are delivered a second time, after the batch was applied
+    first = rows.agg(F.min("batch_id")).first()[0]
+    rows.where(F.col("batch_id") == first).coalesce(1).write.parquet(f"{base}/landing/again")
+    start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), applier, f"{base}/ckpt").awaitTermination()
+    table = applier.finish()
+    assert table.history().count() == before
+    assert applier.late_rows().count() == rows.where(F.col("batch_id") == first).count()
