@@ -60,12 +60,12 @@ def max_value(df: DataFrame, column: str):
     return df.agg(F.max(col(column)).alias("m")).first()["m"]
 
 
-def validate_batch(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``BatchRejected`` unless the batch can be upserted on ``keys``.
+def validate_batch(df: DataFrame, keys: Sequence[str]) -> int:
+    """Raise ``BatchRejected`` unless the batch can be upserted on ``keys``; return its row count.
 
     Refuses reserved column names, missing key columns, NULL key parts and
     repeated keys (identical rows included).  One aggregation pass answers
-    both the NULL and the repeat question.
+    the NULL, the repeat and the row-count question.
     """
     reserved = [c for c in df.columns if c in RESERVED]
     if reserved:
@@ -77,8 +77,10 @@ def validate_batch(df: DataFrame, keys: Sequence[str]) -> None:
     verdict = per_key.agg(
         F.max(any_null(keys).cast("int")).alias("null_key"),
         F.max((F.col("n") > 1).cast("int")).alias("repeated"),
+        F.sum("n").alias("rows"),
     ).first()
     if verdict["null_key"]:
         raise BatchRejected("null_key", "a key column holds NULL")
     if verdict["repeated"]:
         raise BatchRejected("repeated_key", "a key occurs on more than one row")
+    return int(verdict["rows"] or 0)

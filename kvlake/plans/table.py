@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, RESERVED, ROW_VERSION, WRITE_ID, col, cols
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, RESERVED, ROW_VERSION, WRITE_ID, any_null, col, cols
 from kvlake.operators.checks import BatchRejected, validate_batch
 from kvlake.operators.versions import current_rows, index_entries
 from kvlake.sources.parquet import read_or_empty, write_by_date
@@ -229,8 +229,7 @@ class KeyedTable:
         version = self._next_version(state, version)
         if state["schema"]:
             merge_user_schema(T.StructType.fromJson(json.loads(state["schema"])), batch.schema)
-        validate_batch(batch, self.keys)
-        if batch.isEmpty():
+        if validate_batch(batch, self.keys) == 0:
             return None
         day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
         rows = batch.withColumn(ROW_VERSION, F.lit(version).cast("long"))
@@ -255,7 +254,7 @@ class KeyedTable:
         user = T.StructType.fromJson(json.loads(state["schema"]))
         types = {f.name: f.dataType for f in user.fields}
         keys = doomed.select(*[col(k).cast(types[k]).alias(k) for k in self.keys])
-        keys = keys.where(~F.greatest(*[col(k).isNull() for k in self.keys], F.lit(False))).dropDuplicates()
+        keys = keys.where(~any_null(self.keys)).dropDuplicates()
         if keys.isEmpty():
             return None
         day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
