@@ -1,0 +1 @@
+"""DataFrame operators: newest row per key, duplicate checks, merging, batch decisions."""

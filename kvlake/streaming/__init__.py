@@ -1,0 +1 @@
+"""Structured Streaming appliers that keep keyed and keyless tables current."""

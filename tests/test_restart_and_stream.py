@@ -1,6 +1,5 @@
 """Replays and streams that stop part way must end as one uninterrupted run would."""
 
-import datetime as dt
 import os
 import tempfile
 
