@@ -355,3 +355,24 @@ SELECT i.asset_class, count(*) AS n_positions, CAST(sum(s.qty) AS DECIMAL(30,4))
 FROM snap s LEFT JOIN instruments i ON s.instr_id = i.instr_id
 WHERE s.acct_id = {HOUSE_ACCOUNT} GROUP BY 1"""
 )
+
+
+def holding_snapshot_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Current holdings with the batch, loader and landing file that wrote each row.
+
+    The manifest is joined by batch id after the newest-row selection, so
+    only live rows are enriched.
+    """
+    snap = kj.current(spark, folder, HOLDING).select("acct_id", "instr_id", "batch_id", ROW_VERSION, INGEST_DATE)
+    m = Landing(spark, folder).manifest.select("batch_id", "source_file", "submitted_by", "arrived_at")
+    return snap.join(m, "batch_id", "left").select(
+        "acct_id", "instr_id", "batch_id", ROW_VERSION, INGEST_DATE, "source_file", "submitted_by", "arrived_at"
+    )
+
+
+HOLDING_SNAPSHOT_LINEAGE_SQL = (
+    _HSNAP
+    + """
+SELECT s.acct_id, s.instr_id, s.batch_id, s.row_version, s.ingest_date, b.source_file, b.submitted_by, b.arrived_at
+FROM snap s LEFT JOIN load_batches b USING (batch_id)"""
+)
