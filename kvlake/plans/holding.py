@@ -35,6 +35,7 @@ _HSNAP = HOLDING_HISTORY_CTES + snapshot_cte("snap", "hist", ["acct_id", "instr_
 
 
 def instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """The instrument reference list."""
     return Landing(spark, folder).table("instruments")
 
 
