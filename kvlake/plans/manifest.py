@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvlake.functions.columns import ROW_VERSION, date_label, ingest_date_of, normalize_op, version_from_time
+from kvlake.operators.prefix import prefix_before
 from kvlake.plans.landing import HOLDING, STAFF, TARGETS, Landing, routes, validate
 from kvlake.plans.landing_sql import ALL_VALIDATION_CTES, MILLIS, WS
 
@@ -55,33 +56,13 @@ SELECT source_file, target, count(*) AS n_batches, list_sort(list(batch_id)) AS
 FROM load_batches GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 
-def running_max_before(df: DataFrame, group: str, order: list[str], value: str, block) -> DataFrame:
-    """Adds ``prior_max``: the greatest ``value`` over earlier rows of the group.
-
-    A window over a whole group would put one target's batches in one task.
-    Rows are cut into blocks (here arrival days): a window per ``(group,
-    block)`` gives the maximum within the block, a small window over block
-    maxima gives the maximum of all earlier blocks, and the greater of the
-    two is the answer.
-    """
-    d = df.withColumn("_block", block)
-    within = Window.partitionBy(group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in_block", F.max(value).over(within))
-    blocks = d.groupBy(group, "_block").agg(F.max(value).alias("_blk_max"))
-    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(group, "_block", F.max("_blk_max").over(before).alias("_prev_blocks"))
-    d = d.join(blocks, [group, "_block"])
-    return d.withColumn("prior_max", F.greatest("_in_block", "_prev_blocks")).drop(
-        "_block", "_in_block", "_prev_blocks"
-    )
-
-
 def out_of_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches that arrived after a batch of the same target extracted later at the source."""
     m = Landing(spark, folder).manifest.select("batch_id", "target", "cut_at", "arrived_at")
-    r = running_max_before(m, "target", ["arrived_at", "batch_id"], "cut_at", ingest_date_of(F.col("arrived_at")))
-    return r.where(F.col("cut_at") < F.col("prior_max")).select(
-        "batch_id", "target", "cut_at", F.col("prior_max").alias("prior_max_cut_at")
+    # running maximum per target, split into arrival days so one target is not one task
+    r = prefix_before(m, ["target"], ["arrived_at", "batch_id"], "cut_at", ingest_date_of(F.col("arrived_at")))
+    return r.where(F.col("cut_at") < F.col("prior")).select(
+        "batch_id", "target", "cut_at", F.col("prior").alias("prior_max_cut_at")
     )
 
 

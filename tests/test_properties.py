@@ -91,3 +91,23 @@ def test_block_split_neighbours_equal_per_key_scan(spark, generated):
             nxt = next((w for w, e in seq[i + 1 :] if not e), None)
             want[(key, v)] = (prev[0], prev[1], nxt)
     assert got == want
+
+
+prefix_row = st.tuples(st.sampled_from(["g1", "g2"]), st.integers(min_value=0, max_value=30), st.integers(-5, 5))
+
+
+@SETTINGS
+@given(st.lists(prefix_row, min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1])))
+def test_block_split_prefix_equals_running_scan(spark, generated):
+    from pyspark.sql import functions as F
+
+    from kvlake.operators.prefix import prefix_before
+
+    df = spark.createDataFrame(generated, "g string, pos long, v long")
+    block = F.floor(F.col("pos") / 7)
+    got_max = {(r.g, r.pos): r.prior for r in prefix_before(df, ["g"], ["pos"], "v", block).collect()}
+    got_sum = {(r.g, r.pos): r.prior for r in prefix_before(df, ["g"], ["pos"], "v", block, how="sum").collect()}
+    for g, pos, _ in generated:
+        earlier = [v for h, p, v in generated if h == g and p < pos]
+        assert got_max[(g, pos)] == (max(earlier) if earlier else None)
+        assert got_sum[(g, pos)] == sum(earlier)
