@@ -177,6 +177,7 @@ def replay(
     batches: DataFrame | None = None,
     rows: DataFrame | None = None,
     until=None,
+    state=None,
 ) -> KeyedTable:
     """Apply the target's pending landed batches to the table at ``path``.
 
@@ -192,7 +193,7 @@ def replay(
 
     spark = landing.spark
     table = KeyedTable(spark, path, target.keys)
-    state = table._state()
+    state = state if state is not None else table._state()
     batches = batches if batches is not None else landing.batches(target)
     rows = rows if rows is not None else landing.rows(target)
     prior = None

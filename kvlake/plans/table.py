@@ -263,12 +263,20 @@ class KeyedTable:
         self.write_rows(rows, "delete", version, state=state)
         return version
 
-    def append(self, batch: DataFrame, ingest_date=None, tag: str | None = None, max_version: int | None = None) -> bool:
+    def append(
+        self,
+        batch: DataFrame,
+        ingest_date=None,
+        tag: str | None = None,
+        max_version: int | None = None,
+        n_rows: int | None = None,
+    ) -> bool:
         """Append rows as they are to a keyless table, under the ingest date.
 
         A keyed table refuses a plain append: its rows would carry no version.
         ``tag`` marks the commit so that a retried writer can skip work already
-        committed; ``max_version`` records the highest version the rows relate to.
+        committed; ``max_version`` records the highest version the rows relate
+        to; ``n_rows``, when the caller already knows it, saves the empty check.
         """
         if self.keys:
             raise BatchRejected("keyed_table", "a plain append to a keyed table is refused")
@@ -277,7 +285,7 @@ class KeyedTable:
         reserved = [c for c in batch.columns if c in RESERVED and c != INGEST_DATE]
         if reserved:
             raise BatchRejected("reserved_column", ", ".join(reserved))
-        if batch.isEmpty():
+        if (n_rows == 0) if n_rows is not None else batch.isEmpty():
             return False
         rows = batch
         if INGEST_DATE not in batch.columns:
@@ -307,13 +315,19 @@ class KeyedTable:
         """A keyless table's rows with their ingest date."""
         return self.stored().drop(ROW_VERSION, IS_DELETED)
 
-    def snapshot(self, with_meta: bool = False, view: str | None = None) -> DataFrame:
+    def snapshot(self, with_meta: bool = False, view: str | None = None, before_version: int | None = None) -> DataFrame:
         """The current row of every live key.
 
         With ``with_meta`` the version and ingest date of each row are kept.
         With ``view`` the result is also published as a temp view for SQL.
+        With ``before_version`` the rows current just before that version
+        was written (time travel: a version prefix of the history, taken
+        before ranking).
         """
-        out = current_rows(self.stored(), self.keys).drop(IS_DELETED)
+        stored = self.stored()
+        if before_version is not None:
+            stored = stored.where(col(ROW_VERSION) < F.lit(int(before_version)))
+        out = current_rows(stored, self.keys).drop(IS_DELETED)
         if not with_meta:
             out = out.drop(ROW_VERSION, INGEST_DATE)
         if view:

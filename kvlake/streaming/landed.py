@@ -56,47 +56,63 @@ class LandedStreamApplier:
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         tag = f"epoch:{epoch_id}"
-        if not self.staging.has_tag(tag):
-            # rows of batches the manifest does not list for this target can never apply
-            known = df.join(self._versions(), "batch_id")
-            table = KeyedTable(self.landing.spark, self.table_path, self.target.keys)
-            if table.exists():
-                applied = table.batch_log().select("batch_id")
-                if not self.late.has_tag(tag):
-                    self.late.append(known.join(applied, "batch_id", "left_semi").drop(ROW_VERSION), tag=tag)
-                known = known.join(applied, "batch_id", "left_anti")
-            top = known.agg(F.max(ROW_VERSION)).first()[0]
-            self.staging.append(known.drop(ROW_VERSION), tag=tag, max_version=top)
-        self.apply_complete()
+        table = KeyedTable(self.landing.spark, self.table_path, self.target.keys)
+        state = table._state()
+        staged = self.staging._state()
+        high = staged["max_version"]
+        if not self.staging.commits().where(F.col("tag") == tag).isEmpty():
+            return self.apply_complete(high=high, state=state)
+        # rows of batches the manifest does not list for this target can never apply
+        known = df.join(self._versions(), "batch_id")
+        if state["seq"] is not None:
+            applied = table.batch_log().select("batch_id").withColumn("_applied", F.lit(True))
+            known = known.join(applied, "batch_id", "left")
+        else:
+            known = known.withColumn("_applied", F.lit(None).cast("boolean"))
+        on_time = F.col("_applied").isNull()
+        counts = known.agg(
+            F.max(F.when(on_time, F.col(ROW_VERSION))).alias("top"),
+            F.count(F.when(on_time, True)).alias("n"),
+            F.count(F.when(~on_time, True)).alias("late"),
+        ).first()
+        if counts["late"] and not self.late.has_tag(tag):
+            late = known.where(~on_time).drop(ROW_VERSION, "_applied")
+            self.late.append(late, tag=tag, n_rows=counts["late"])
+        fresh = known.where(on_time).drop(ROW_VERSION, "_applied")
+        self.staging.append(fresh, tag=tag, max_version=counts["top"], n_rows=counts["n"])
+        tops = [v for v in (high, counts["top"]) if v is not None]
+        self.apply_complete(high=max(tops) if tops else None, state=state)
 
     def late_rows(self) -> DataFrame:
         """Rows that arrived after their batch had been applied, with their batch's date."""
         return self.late.rows() if self.late.exists() else self.landing.rows(self.target).limit(0)
 
-    def apply_complete(self, final: bool = False) -> KeyedTable:
+    def apply_complete(self, final: bool = False, high=None, state=None) -> KeyedTable:
         """Apply every landed batch that is complete (all of them when ``final``).
 
-        Staged rows are partitioned by their batch's arrival date, so only the
-        dates of batches still pending are read.
+        ``high`` is the newest version staged so far; a batch is complete when
+        it arrived before that.  Staged rows are partitioned by their batch's
+        arrival date, so only the dates of batches still pending are read.
         """
         spark = self.landing.spark
         table = KeyedTable(spark, self.table_path, self.target.keys)
-        staged = self.staging._state()
+        state = state if state is not None else table._state()
         batches = self.landing.batches(self.target)
         if not final:
-            if staged["max_version"] is None:
+            high = high if high is not None else self.staging.max_version()
+            if high is None:
                 return table
-            batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(staged["max_version"]))
-        if table.exists():
+            batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(high))
+        if state["seq"] is not None:
             batches = batches.join(table.batch_log().select("batch_id"), "batch_id", "left_anti")
         low = batches.agg(F.min(ingest_date_of(F.col("arrived_at")))).first()[0]
         if low is None:
             return table
-        if staged["seq"] is not None:
+        if self.staging.exists():
             rows = self.staging.rows().where(F.col(INGEST_DATE) >= F.lit(low)).drop(INGEST_DATE)
         else:
             rows = self.landing.rows(self.target).limit(0)
-        return replay(self.landing, self.target, self.table_path, batches=batches, rows=rows)
+        return replay(self.landing, self.target, self.table_path, batches=batches, rows=rows, state=state)
 
     def finish(self) -> KeyedTable:
         """After the stream has ended: apply the batches still waiting."""

@@ -231,3 +231,8 @@ def test_publish_refuses_existing_and_overlapping_destinations(spark):
     with pytest.raises(ValueError):
         publish(again, os.path.join(base, "first", "inside"))
     assert again.count() == 1
+
+
+def test_snapshot_before_a_version_travels_back(employees):
+    assert rows(employees.snapshot(before_version=4)) == [(1, "a", None), (2, "b", "eng"), (3, "c", "eng"), (4, "d", "ops")]
+    assert rows(employees.snapshot(before_version=1)) == []

@@ -62,3 +62,11 @@ def test_date_filter_prunes_partitions(staff_table):
 def test_no_python_in_the_plan(spark, job):
     p = plan(job(spark, data_dir("sf0.001")))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_date_filter_on_the_snapshot_does_not_prune(staff_table):
+    """Pruning dates before ranking would bring back versions a later date replaced."""
+    snap = staff_table.snapshot(with_meta=True)
+    p = plan(snap.where(F.col("ingest_date") == F.lit("2024-01-10").cast("date")))
+    scans = [line for line in p.splitlines() if line.startswith("PartitionFilters")]
+    assert all("ingest_date" not in line for line in scans)
