@@ -13,6 +13,7 @@ the last committed run and redoes an interrupted one without duplicates.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -222,6 +223,8 @@ def replay(
 
 
 _MAINTAINED: dict[tuple[str, str, str], str] = {}
+_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
+_GUARD = threading.Lock()
 
 
 def maintained(landing: Landing, target: Target) -> KeyedTable:
@@ -236,11 +239,12 @@ def maintained(landing: Landing, target: Target) -> KeyedTable:
     from kvlake.session import new_work_dir
 
     key = (landing.spark.sparkContext.applicationId, landing.folder, target.name)
-    path = _MAINTAINED.get(key)
-    if path is None:
-        path = new_work_dir(landing.spark, f"{target.name}_table")
-        _MAINTAINED[key] = path
-    return replay(landing, target, path)
+    with _GUARD:
+        lock = _LOCKS.setdefault(key, threading.Lock())
+        path = _MAINTAINED.setdefault(key, new_work_dir(landing.spark, f"{target.name}_table"))
+    # one writer per table: jobs running in several threads of one application wait here
+    with lock:
+        return replay(landing, target, path)
 
 
 def replay_in_steps(landing: Landing, target: Target, path: str, steps: Sequence[int | None]) -> KeyedTable:

@@ -108,3 +108,14 @@ def test_rows_arriving_after_their_batch_was_applied_are_set_aside(spark):
     table = applier.finish()
     assert table.history().count() == before
     assert applier.late_rows().count() == rows.where(F.col("batch_id") == first).count()
+
+
+def test_jobs_in_parallel_threads_share_one_maintained_table(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    folder = data_dir("sf0.001")
+    want = duck_rows(duck(folder), staff.STAFF_SNAPSHOT_SQL)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(lambda _: spark_rows(staff.staff_snapshot(spark, folder)), range(3)))
+    for got in results:
+        assert_same_rows(got, want, "snapshot from a parallel thread")
