@@ -70,3 +70,15 @@ def test_date_filter_on_the_snapshot_does_not_prune(staff_table):
     p = plan(snap.where(F.col("ingest_date") == F.lit("2024-01-10").cast("date")))
     scans = [line for line in p.splitlines() if line.startswith("PartitionFilters")]
     assert all("ingest_date" not in line for line in scans)
+
+
+def test_reports_read_only_the_columns_they_use(spark):
+    p = plan(holding.holding_market_value(spark, data_dir("sf0.001")))
+    history_scan = [line for line in p.splitlines() if line.startswith("ReadSchema") and "row_version" in line][0]
+    assert "comment" not in history_scan and "tags" not in history_scan and "qty" in history_scan
+
+
+def test_house_account_filter_reaches_the_scan(spark):
+    p = plan(holding.holding_hot_account_summary(spark, data_dir("sf0.001")))
+    pushed = [line for line in p.splitlines() if line.startswith("PushedFilters")]
+    assert any("EqualTo(acct_id,9007199254740993)" in line for line in pushed)
