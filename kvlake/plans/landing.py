@@ -194,7 +194,7 @@ def replay(
 
     spark = landing.spark
     table = KeyedTable(spark, path, target.keys)
-    state = state if state is not None else table._state()
+    state = state if state is not None else table.log_state()
     batches = batches if batches is not None else landing.batches(target)
     rows = rows if rows is not None else landing.rows(target)
     prior = None

@@ -124,8 +124,12 @@ class KeyedTable:
     def commits(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/{COMMITS}", COMMIT_SCHEMA)
 
-    def _state(self):
-        """Latest sequence number, highest version, keys and schema, in one small job."""
+    def log_state(self):
+        """Latest commit number, highest version, keys and schema, in one small job.
+
+        Writers read it once and pass it along, so an operation reads the
+        commit log once.
+        """
         return self.commits().agg(
             F.max("seq").alias("seq"),
             F.max("max_version").alias("max_version"),
@@ -134,14 +138,14 @@ class KeyedTable:
         ).first()
 
     def exists(self) -> bool:
-        return self._state()["seq"] is not None
+        return self.log_state()["seq"] is not None
 
     def max_version(self) -> int | None:
         """Highest version ever written; the next write must exceed it."""
-        return self._state()["max_version"]
+        return self.log_state()["max_version"]
 
     def user_schema(self) -> T.StructType | None:
-        raw = self._state()["schema"]
+        raw = self.log_state()["schema"]
         return T.StructType.fromJson(json.loads(raw)) if raw else None
 
     def _check_kind(self, state, keyed: bool) -> None:
@@ -180,7 +184,7 @@ class KeyedTable:
         Anything else written under the same ``write_id`` before this call
         (such as a batch log) becomes visible with the same commit.
         """
-        state = state if state is not None else self._state()
+        state = state if state is not None else self.log_state()
         self._check_kind(state, keyed=self.keys is not None)
         stored = T.StructType.fromJson(json.loads(state["schema"])) if state["schema"] else None
         user = merge_user_schema(stored, rows.schema)
@@ -224,7 +228,7 @@ class KeyedTable:
         """
         if not self.keys:
             raise BatchRejected("keyless_table", "upsert needs a primary key")
-        state = self._state()
+        state = self.log_state()
         self._check_kind(state, keyed=True)
         version = self._next_version(state, version)
         if state["schema"]:
@@ -246,7 +250,7 @@ class KeyedTable:
         """
         if not self.keys:
             raise BatchRejected("keyless_table", "delete needs a primary key")
-        state = self._state()
+        state = self.log_state()
         self._check_kind(state, keyed=True)
         if state["seq"] is None:
             return None
@@ -280,7 +284,7 @@ class KeyedTable:
         """
         if self.keys:
             raise BatchRejected("keyed_table", "a plain append to a keyed table is refused")
-        state = self._state()
+        state = self.log_state()
         self._check_kind(state, keyed=False)
         reserved = [c for c in batch.columns if c in RESERVED and c != INGEST_DATE]
         if reserved:
@@ -298,7 +302,7 @@ class KeyedTable:
     # --------------------------------------------------------------- reads
     def stored(self) -> DataFrame:
         """Every committed stored row, bookkeeping columns included (not ``write_id``)."""
-        state = self._state()
+        state = self.log_state()
         if state["schema"] is None:
             raise FileNotFoundError(f"no table at {self.path}")
         user = T.StructType.fromJson(json.loads(state["schema"]))
@@ -365,7 +369,7 @@ class KeyedTable:
         target = KeyedTable(self.spark, dest, self.keys)
         if target.exists():
             raise BatchRejected("destination_exists", dest)
-        state = self._state()
+        state = self.log_state()
         live = current_rows(self.stored(), self.keys)
         if cluster:
             live = live.repartitionByRange(col(INGEST_DATE), *cols(self.keys)).sortWithinPartitions(
@@ -373,7 +377,7 @@ class KeyedTable:
             )
         write_id = uuid.uuid4().hex
         target.log_batches(self.batch_log().drop(WRITE_ID), write_id)
-        target.write_rows(live, "compact", state["max_version"], state=target._state(), write_id=write_id)
+        target.write_rows(live, "compact", state["max_version"], state=target.log_state(), write_id=write_id)
         target.keep_schema_if_empty()
         return target
 

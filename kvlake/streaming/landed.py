@@ -57,8 +57,8 @@ class LandedStreamApplier:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         tag = f"epoch:{epoch_id}"
         table = KeyedTable(self.landing.spark, self.table_path, self.target.keys)
-        state = table._state()
-        staged = self.staging._state()
+        state = table.log_state()
+        staged = self.staging.log_state()
         high = staged["max_version"]
         if not self.staging.commits().where(F.col("tag") == tag).isEmpty():
             return self.apply_complete(high=high, state=state)
@@ -96,7 +96,7 @@ class LandedStreamApplier:
         """
         spark = self.landing.spark
         table = KeyedTable(spark, self.table_path, self.target.keys)
-        state = state if state is not None else table._state()
+        state = state if state is not None else table.log_state()
         batches = self.landing.batches(self.target)
         if not final:
             high = high if high is not None else self.staging.max_version()
