@@ -1,9 +1,9 @@
 """Jobs over a landed keyed target, shared by the staff and holding tables.
 
-Each function takes the landing folder and returns a lazy DataFrame.  Jobs
-whose point is the stored table (history, snapshot, index, compaction,
-restart) run the replay and read the written table back; reports over the
-current rows use the same plan without materialising it.
+Each function takes the landing folder and returns a lazy DataFrame.  All
+of them read the target's maintained table (replayed once per application,
+then brought up to date incrementally), except the validation, which only
+decides, and the restart job, which replays into a table of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, any_null, col, cols, folded_key, version_from_time
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, version_from_time
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import removals
 from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
@@ -242,7 +242,3 @@ def latest_by(spark: SparkSession, folder: str, target: Target, order_col: str,
     rows = hist.where(~col(IS_DELETED) & col(order_col).isNotNull())
     best = newest_per_key(rows, target.keys, [col(order_col).desc(), col(ROW_VERSION).desc()])
     return best.select(*cols(target.keys), *cols(columns))
-
-
-def any_key_null(target: Target):
-    return any_null(target.keys)

@@ -47,3 +47,13 @@ def test_match_then_subtract_equals_remove(spark):
 def test_registry_declares_the_known_targets(spark):
     targets = registered_targets(Landing(spark, data_dir("sf0.001")).registry)
     assert sorted(targets, key=lambda t: t.name) == sorted([STAFF, HOLDING, AUDIT], key=lambda t: t.name)
+
+
+def test_history_plan_equals_what_a_replay_writes(spark):
+    from kvlake.plans.landing import landed_history, maintained
+
+    landing = Landing(spark, data_dir("odd"))
+    for target in (STAFF, HOLDING):
+        planned = landed_history(landing, target)
+        written = maintained(landing, target).history().select(*planned.columns)
+        assert sorted(map(tuple, planned.collect()), key=repr) == sorted(map(tuple, written.collect()), key=repr)
