@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvlake.functions.columns import IS_DELETED, ROW_VERSION, cols
@@ -21,14 +21,16 @@ from kvlake.functions.columns import IS_DELETED, ROW_VERSION, cols
 DAY_MS = 86_400_000
 
 
-def neighbours(history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS) -> DataFrame:
+def neighbours(
+    history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Key, version and deletion flag of each stored row, plus its neighbours.
 
     Adds ``prev_version`` and ``prev_deleted`` (the key's previous stored row,
     NULL for the first) and ``next_upsert_version`` (the key's first later
-    non-tombstone row, NULL if none).
+    non-tombstone row, NULL if none).  ``carry`` columns ride along.
     """
-    h = history.select(*cols(keys), ROW_VERSION, IS_DELETED).withColumn(
+    h = history.select(*cols(keys), ROW_VERSION, IS_DELETED, *cols(carry)).withColumn(
         "_block", F.floor(F.col(ROW_VERSION) / F.lit(block_ms)).cast("long")
     )
     part = [*keys, "_block"]
@@ -58,21 +60,28 @@ def neighbours(history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS)
         *cols(keys),
         ROW_VERSION,
         IS_DELETED,
+        *cols(carry),
         F.when(first_in_block, F.col("_blk_prev_v")).otherwise(F.col("_prev_v")).alias("prev_version"),
         F.when(first_in_block, F.col("_blk_prev_d")).otherwise(F.col("_prev_d")).alias("prev_deleted"),
         F.coalesce(F.col("_next_u"), F.col("_blk_next_u")).alias("next_upsert_version"),
     )
 
 
-def removals(history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS) -> DataFrame:
+def removed_live_key() -> Column:
+    """True on a tombstone whose key's previous stored row was live."""
+    return F.col(IS_DELETED) & F.col("prev_version").isNotNull() & ~F.col("prev_deleted")
+
+
+def removals(history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS, carry: Sequence[str] = ()) -> DataFrame:
     """Tombstones that removed a live key, with the version they removed.
 
     A tombstone removes something only when the key's previous stored row is
     a live (non-tombstone) row.
     """
-    n = neighbours(history, keys, block_ms)
-    return n.where(F.col(IS_DELETED) & F.col("prev_version").isNotNull() & ~F.col("prev_deleted")).select(
+    n = neighbours(history, keys, block_ms, carry)
+    return n.where(removed_live_key()).select(
         *cols(keys),
+        *cols(carry),
         F.col(ROW_VERSION).alias("deleted_version"),
         F.col("prev_version").alias("removed_version"),
         "next_upsert_version",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, version_from_time
 from kvlake.operators.checks import duplicate_keys
-from kvlake.operators.sequence import removals
+from kvlake.operators.sequence import neighbours, removals, removed_live_key
 from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
 from kvlake.plans.landing import Landing, Target, maintained, replay, validate
 from kvlake.plans.table import KeyedTable
@@ -180,26 +180,22 @@ def key_lookup(spark: SparkSession, folder: str, target: Target, key_values: dic
 
 def delete_matches(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """For each accepted delete, the live keys it removed and the version removed."""
-    hist = stored_history(spark, folder, target)
-    rem = removals(hist, target.keys)
-    tomb = hist.where(IS_DELETED).select(*cols(target.keys), ROW_VERSION, "batch_id")
-    return tomb.join(
-        rem.withColumnRenamed("deleted_version", ROW_VERSION), on=[*target.keys, ROW_VERSION]
-    ).select("batch_id", *cols(target.keys), "removed_version")
+    rem = removals(stored_history(spark, folder, target), target.keys, carry=["batch_id"])
+    return rem.select("batch_id", *cols(target.keys), "removed_version")
 
 
 def delete_effect(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    """Per accepted delete batch: keys named, keys that were live, keys unknown."""
+    """Per accepted delete batch: keys named, keys that were live, keys unknown.
+
+    Every tombstone is one named key; those whose previous stored row was
+    live are the matched ones.  One aggregation over the neighbour rows.
+    """
     _, table = replayed(spark, folder, target)
-    decisions = table.batch_log()
-    hist = table.history()
-    rem = removals(hist, target.keys).select(*cols(target.keys), F.col("deleted_version").alias(ROW_VERSION))
-    tomb = hist.where(IS_DELETED).select(*cols(target.keys), ROW_VERSION, "batch_id")
-    marked = tomb.join(rem.withColumn("_hit", F.lit(1)), on=[*target.keys, ROW_VERSION], how="left")
-    per = marked.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("named_keys"), F.count("_hit").alias("matched_keys")
+    n = neighbours(table.history(), target.keys, carry=["batch_id"]).where(F.col(IS_DELETED))
+    per = n.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("named_keys"), F.count(F.when(removed_live_key(), True)).alias("matched_keys")
     )
-    deletes = decisions.where(F.col("accepted") & (F.col("op") == "delete")).select("batch_id")
+    deletes = table.batch_log().where(F.col("accepted") & (F.col("op") == "delete")).select("batch_id")
     out = deletes.join(per, "batch_id", "left").select(
         "batch_id",
         F.coalesce("named_keys", F.lit(0)).cast("long").alias("named_keys"),
