@@ -377,3 +377,16 @@ HOLDING_SNAPSHOT_LINEAGE_SQL = (
 SELECT s.acct_id, s.instr_id, s.batch_id, s.row_version, s.ingest_date, b.source_file, b.submitted_by, b.arrived_at
 FROM snap s LEFT JOIN load_batches b USING (batch_id)"""
 )
+
+
+def holding_storage_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest date: data files, bytes, stored rows and live rows of the holdings table.
+
+    Dates with many files or a low share of live rows are the ones worth
+    compacting.
+    """
+    _, table = kj.replayed(spark, folder, HOLDING)
+    live = kj.dead_rows_by_date(spark, folder, HOLDING).select(INGEST_DATE, "live_rows")
+    return table.storage_by_date().join(live, INGEST_DATE, "left").select(
+        INGEST_DATE, "n_files", "n_bytes", "stored_rows", F.coalesce("live_rows", F.lit(0)).cast("long").alias("live_rows")
+    )

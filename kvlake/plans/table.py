@@ -346,6 +346,26 @@ class KeyedTable:
         narrow = self.stored().select(*cols(self.keys), ROW_VERSION, IS_DELETED, INGEST_DATE)
         return index_entries(current_rows(narrow, self.keys), self.keys)
 
+    def storage_by_date(self) -> DataFrame:
+        """Per ingest date: committed data files, their bytes and their rows.
+
+        File paths and sizes come from the scan's hidden ``_metadata``
+        column, so this is one pass over the narrow columns, no listing code.
+        """
+        user = self.user_schema()
+        if user is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        data = self.spark.read.schema(T.StructType([*user.fields, *_META_FIELDS])).parquet(self.path)
+        files = data.select(
+            INGEST_DATE, WRITE_ID, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")
+        ).join(self.commits().select(WRITE_ID), WRITE_ID, "left_semi")
+        per_file = files.groupBy(INGEST_DATE, "_file", "_bytes").agg(F.count(F.lit(1)).alias("_rows"))
+        return per_file.groupBy(INGEST_DATE).agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("_bytes").cast("long").alias("n_bytes"),
+            F.sum("_rows").cast("long").alias("stored_rows"),
+        )
+
     def batch_log(self) -> DataFrame:
         """Decisions for every landed batch handled by committed writes."""
         log = read_or_empty(self.spark, f"{self.path}/{BATCH_LOG}", BATCH_LOG_SCHEMA)

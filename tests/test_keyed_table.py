@@ -236,3 +236,14 @@ def test_publish_refuses_existing_and_overlapping_destinations(spark):
 def test_snapshot_before_a_version_travels_back(employees):
     assert rows(employees.snapshot(before_version=4)) == [(1, "a", None), (2, "b", "eng"), (3, "c", "eng"), (4, "d", "ops")]
     assert rows(employees.snapshot(before_version=1)) == []
+
+
+def test_storage_by_date_counts_committed_files_and_rows(employees):
+    got = {r.ingest_date: r for r in employees.storage_by_date().collect()}
+    assert set(got) == {D1, D2, D3}
+    assert sum(r.stored_rows for r in got.values()) == 10
+    for day, r in got.items():
+        folder = os.path.join(employees.path, f"ingest_date={day.isoformat()}")
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert r.n_files == len(files)
+        assert r.n_bytes == sum(os.path.getsize(os.path.join(folder, f)) for f in files)
