@@ -13,6 +13,7 @@ from kvlake.functions.columns import (
     folded_key,
     ingest_date_of,
     normalize_op,
+    ntz_literal,
     split_names,
     strip,
     version_from_time,
@@ -31,6 +32,7 @@ __all__ = [
     "folded_key",
     "ingest_date_of",
     "normalize_op",
+    "ntz_literal",
     "split_names",
     "strip",
     "version_from_time",

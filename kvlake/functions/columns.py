@@ -44,6 +44,16 @@ def version_from_time(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock instant (a naive datetime or its text).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def ingest_date_of(ts: Column) -> Column:
     """UTC calendar date of a ``timestamp_ntz``."""
     return ts.cast("timestamp_ntz").cast("date")

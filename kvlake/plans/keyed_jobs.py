@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, version_from_time
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, ntz_literal, version_from_time
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import neighbours, removals, removed_live_key
 from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
@@ -97,7 +97,7 @@ def current(spark: SparkSession, folder: str, target: Target, before: dt.datetim
     """
     hist = stored_history(spark, folder, target)
     if before is not None:
-        hist = hist.where(col(ROW_VERSION) < version_from_time(F.lit(before).cast("timestamp_ntz")))
+        hist = hist.where(col(ROW_VERSION) < version_from_time(ntz_literal(before)))
     return current_rows(hist, target.keys)
 
 
@@ -119,7 +119,7 @@ def changes_between(spark: SparkSession, folder: str, target: Target, at: dt.dat
     payload = target.payload(rows)
     keys = list(target.keys)
     hist = stored_history(spark, folder, target)
-    cut = version_from_time(F.lit(at).cast("timestamp_ntz"))
+    cut = version_from_time(ntz_literal(at))
     row = F.struct(col(IS_DELETED).alias("_deleted"), F.struct(*cols(payload)).alias("_payload"))
     per_key = hist.groupBy(*cols(keys)).agg(
         F.max_by(row, col(ROW_VERSION)).alias("_new"),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, split_names
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, ntz_literal, split_names
 from kvlake.operators.history import history_rows
 from kvlake.operators.validation import batch_key_stats, batch_row_counts, decide_keyed, decide_keyless
 from kvlake.plans.table import KeyedTable
@@ -166,7 +166,7 @@ def _cutoff(batches: DataFrame, max_batches: int) -> DataFrame:
     edge = last.orderBy(F.col("arrived_at").desc(), F.col("batch_id").desc()).first()
     if edge is None:
         return batches
-    a, b = F.lit(edge["arrived_at"]).cast("timestamp_ntz"), F.lit(edge["batch_id"])
+    a, b = ntz_literal(edge["arrived_at"]), F.lit(edge["batch_id"])
     return batches.where((F.col("arrived_at") < a) | ((F.col("arrived_at") == a) & (F.col("batch_id") <= b)))
 
 
@@ -203,7 +203,7 @@ def replay(
         batches = batches.join(done, "batch_id", "left_anti")
         prior = state["max_version"]
     if until is not None:
-        batches = batches.where(F.col("arrived_at") < F.lit(until).cast("timestamp_ntz"))
+        batches = batches.where(F.col("arrived_at") < ntz_literal(until))
     if max_batches is not None:
         batches = _cutoff(batches, max_batches)
     if batches.isEmpty():

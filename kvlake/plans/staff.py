@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, WHITESPACE, folded_key, version_from_time
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, WHITESPACE, folded_key, ntz_literal, version_from_time
 from kvlake.operators.merge import current_versions, except_entries, live_for_date, matching_keys, union_entries
 from kvlake.operators.versions import current_rows, drop_meta, index_entries
 from kvlake.plans import keyed_jobs as kj
@@ -338,7 +338,7 @@ STAFF_LIVE_FOR_LATEST_DATE_SQL = (
 def _index_split(spark: SparkSession, folder: str):
     """Index entries as of the cut-off instant, and entries written after it."""
     hist = kj.stored_history(spark, folder, STAFF).select("emp_id", ROW_VERSION, IS_DELETED, INGEST_DATE)
-    cut = version_from_time(F.lit(AS_OF).cast("timestamp_ntz"))
+    cut = version_from_time(ntz_literal(AS_OF))
     before = index_entries(current_rows(hist.where(F.col(ROW_VERSION) < cut), ["emp_id"]), ["emp_id"])
     after = hist.where(F.col(ROW_VERSION) >= cut)
     return before, after

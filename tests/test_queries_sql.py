@@ -44,3 +44,24 @@ def test_every_job_has_columns_it_promises(spark):
     ]
     assert dict(df.dtypes)["qty"] == "decimal(20,4)"
     assert dict(df.dtypes)["as_of"] == "timestamp_ntz"
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (staff.staff_snapshot_as_of, staff.STAFF_SNAPSHOT_AS_OF_SQL),
+        (holding.holding_changes_between, holding.HOLDING_CHANGES_BETWEEN_SQL),
+        (manifest.batch_version_labels, manifest.BATCH_VERSION_LABELS_SQL),
+        (staff.staff_restart_replay, staff.STAFF_RESTART_REPLAY_SQL),
+    ],
+    ids=["as_of", "changes", "labels", "restart"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, job, sql):
+    folder = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, duck_rows(duck(folder), sql), job.__name__)
