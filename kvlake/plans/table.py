@@ -191,6 +191,10 @@ class KeyedTable:
         write_id = write_id or uuid.uuid4().hex
         out = align(rows, user).withColumn(WRITE_ID, F.lit(write_id))
         out = out.select(*[col(f.name) for f in user.fields], *cols(f.name for f in _META_FIELDS))
+        # The writer sorts each task's rows by date anyway; sorting by key within
+        # the date as well costs no shuffle and lets Parquet min/max statistics
+        # skip row groups on key lookups.
+        out = out.sortWithinPartitions(col(INGEST_DATE), *cols(self.keys or ()))
         write_by_date(out, self.path)
         versions = [v for v in (state["max_version"], max_version) if v is not None]
         self._commit(write_id, state, kind, max(versions) if versions else None, user, tag)
