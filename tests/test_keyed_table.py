@@ -247,3 +247,14 @@ def test_storage_by_date_counts_committed_files_and_rows(employees):
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert r.n_files == len(files)
         assert r.n_bytes == sum(os.path.getsize(os.path.join(folder, f)) for f in files)
+
+
+def test_merged_schema_read_and_date_pruning(spark):
+    from kvlake.sources.parquet import read_by_date, rows_for_date, write_by_date
+
+    path = os.path.join(tempfile.mkdtemp(prefix="kvlake-test-"), "d")
+    write_by_date(spark.createDataFrame([(1, D1)], "k bigint, ingest_date date"), path)
+    write_by_date(spark.createDataFrame([(2, "x", D2)], "k bigint, extra string, ingest_date date"), path)
+    df = read_by_date(spark, path)
+    assert sorted((r.k, r.extra) for r in df.collect()) == [(1, None), (2, "x")]
+    assert [r.k for r in rows_for_date(df, D2).collect()] == [2]

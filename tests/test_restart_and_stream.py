@@ -119,3 +119,22 @@ def test_jobs_in_parallel_threads_share_one_maintained_table(spark):
         results = list(pool.map(lambda _: spark_rows(staff.staff_snapshot(spark, folder)), range(3)))
     for got in results:
         assert_same_rows(got, want, "snapshot from a parallel thread")
+
+
+def test_keyless_stream_appends_each_row_once_across_a_restart(spark):
+    from kvlake.plans import audit
+    from kvlake.plans.landing import AUDIT
+    from kvlake.streaming.landed import KeylessStreamAppender
+
+    folder = data_dir("sf0.001")
+    landing = Landing(spark, folder)
+    base = tempfile.mkdtemp(prefix="kvlake-test-")
+    rows = landing.rows(AUDIT)
+    appender = KeylessStreamAppender(landing, AUDIT, f"{base}/table")
+    halves = rows.randomSplit([0.5, 0.5], seed=7)
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(f"{base}/landing/h{i}")
+        q = start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), appender, f"{base}/ckpt")
+        q.awaitTermination()
+    got = spark_rows(appender.table.rows().select(*audit.AUDIT_COLUMNS))
+    assert_same_rows(got, duck_rows(duck(folder), audit.AUDIT_APPEND_BY_DATE_SQL), "streamed audit rows")
