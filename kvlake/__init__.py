@@ -10,7 +10,7 @@ The main entry points:
 """
 
 from kvlake.operators.checks import BatchRejected
-from kvlake.plans.landing import AUDIT, HOLDING, STAFF, Landing, Target, maintained, registered_targets, replay, validate
+from kvlake.plans.landing import AUDIT, HOLDING, STAFF, Landing, Target, registered_targets, replay, replayed_table, validate
 from kvlake.plans.table import KeyedTable
 from kvlake.session import tune
 
@@ -22,9 +22,9 @@ __all__ = [
     "Landing",
     "STAFF",
     "Target",
-    "maintained",
     "registered_targets",
     "replay",
+    "replayed_table",
     "tune",
     "validate",
 ]

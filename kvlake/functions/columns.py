@@ -21,8 +21,6 @@ INGEST_DATE = "ingest_date"
 WRITE_ID = "write_id"
 RESERVED = (ROW_VERSION, IS_DELETED, INGEST_DATE, WRITE_ID)
 
-EPOCH_TEXT = "1970-01-01 00:00:00"
-
 
 def col(name: str) -> Column:
     """A column by its exact name, even if the name holds dots or spaces."""
@@ -39,9 +37,10 @@ def version_from_time(ts: Column) -> Column:
     Works on exact microseconds, so 2024-01-01 00:00:00.001999 gives
     1704067200001, independent of the session time zone.
     """
-    epoch = F.lit(EPOCH_TEXT).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
-    return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
+    ts = ts.cast("timestamp_ntz")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    millis = F.floor(F.extract(F.lit("SECOND"), ts) * 1000)
+    return (F.unix_date(ts.cast("date")).cast("long") * 86_400_000 + seconds * 1000 + millis).cast("long")
 
 
 def ntz_literal(value) -> Column:

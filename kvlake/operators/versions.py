@@ -61,5 +61,5 @@ def current_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def index_for_date(index: DataFrame, day) -> DataFrame:
-    """Index entries that point at one ingest date."""
-    return index.where(col(INGEST_DATE) == F.lit(str(day)).cast("date"))
+    """Index entries that point at one ingest date; none if there is no date."""
+    return index.where(col(INGEST_DATE) == F.lit(None if day is None else str(day)).cast("date"))

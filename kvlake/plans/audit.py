@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvlake.functions.columns import INGEST_DATE
-from kvlake.plans.landing import AUDIT, Landing, maintained, validate
+from kvlake.plans.landing import AUDIT, Landing, landed_history, replayed_table, validate
 from kvlake.plans.landing_sql import AUDIT_VALIDATION_CTES
 
 AUDIT_COLUMNS = ["batch_id", "event_ts", "actor", "action", "object_ref", "status_code", "detail", INGEST_DATE]
@@ -33,15 +33,15 @@ AUDIT_BATCH_VALIDATION_SQL = (
 
 def audit_append_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Append every accepted audit batch to the keyless table and read it back."""
-    return maintained(Landing(spark, folder), AUDIT).rows().select(*AUDIT_COLUMNS)
+    return replayed_table(Landing(spark, folder), AUDIT).rows().select(*AUDIT_COLUMNS)
 
 
 AUDIT_APPEND_BY_DATE_SQL = AUDIT_VALIDATION_CTES + "\nSELECT " + ", ".join(AUDIT_COLUMNS) + " FROM appended"
 
 
 def appended(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the maintained audit table."""
-    return maintained(Landing(spark, folder), AUDIT).rows().select(*AUDIT_COLUMNS)
+    """The rows of all accepted batches with their ingest date."""
+    return landed_history(Landing(spark, folder), AUDIT).select(*AUDIT_COLUMNS)
 
 
 def audit_rows_for_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def audit_rows_for_date(spark: SparkSession, folder: str) -> DataFrame:
 
     Reads the written table; the date filter prunes to one partition.
     """
-    table = maintained(Landing(spark, folder), AUDIT)
+    table = replayed_table(Landing(spark, folder), AUDIT)
     day = table.batch_log().where("accepted").agg(F.max(INGEST_DATE)).first()[0]
     return table.rows().where(F.col(INGEST_DATE) == F.lit(day)).select(*AUDIT_COLUMNS)
 

@@ -1,9 +1,8 @@
 """Jobs over a landed keyed target, shared by the staff and holding tables.
 
-Each function takes the landing folder and returns a lazy DataFrame.  All
-of them read the target's maintained table (replayed once per application,
-then brought up to date incrementally), except the validation, which only
-decides, and the restart job, which replays into a table of its own.
+Each function takes the landing folder and returns a lazy DataFrame.  Reports
+compute the history from what has landed, without writing it; jobs about
+storage write a table of their own first.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, ntz_literal, version_from_time
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import neighbours, removals, removed_live_key
-from kvlake.operators.versions import current_rows, index_for_date, newest_per_key
-from kvlake.plans.landing import Landing, Target, maintained, replay, validate
+from kvlake.operators.versions import current_rows, index_entries, index_for_date, newest_per_key
+from kvlake.plans.landing import Landing, Target, landed_history, replay, replayed_table, validate
 from kvlake.plans.table import KeyedTable
 from kvlake.session import new_work_dir
 
@@ -37,14 +36,14 @@ def validation(spark: SparkSession, folder: str, target: Target) -> DataFrame:
 
 
 def replayed(spark: SparkSession, folder: str, target: Target) -> tuple[Landing, KeyedTable]:
-    """The target's maintained table, with every landed batch applied."""
+    """A table of this job's own, with every landed batch applied."""
     landing = Landing(spark, folder)
-    return landing, maintained(landing, target)
+    return landing, replayed_table(landing, target)
 
 
 def stored_history(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    """Every stored row version of the maintained table, tombstones included."""
-    return replayed(spark, folder, target)[1].history()
+    """Every row version that a replay would store, tombstones included."""
+    return landed_history(Landing(spark, folder), target)
 
 
 def history_write(spark: SparkSession, folder: str, target: Target) -> DataFrame:
@@ -53,13 +52,15 @@ def history_write(spark: SparkSession, folder: str, target: Target) -> DataFrame
 
 
 def snapshot(spark: SparkSession, folder: str, target: Target, view: str | None = None) -> DataFrame:
-    landing, table = replayed(spark, folder, target)
-    return table.snapshot(view=view).select(*cols(snapshot_columns(target, landing.rows(target))))
+    out = snapshot_as_of(spark, folder, target)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
 
 
 def index(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    _, table = replayed(spark, folder, target)
-    return table.index()
+    narrow = stored_history(spark, folder, target).select(*cols(target.keys), ROW_VERSION, IS_DELETED, INGEST_DATE)
+    return index_entries(current_rows(narrow, target.keys), target.keys)
 
 
 def compaction(spark: SparkSession, folder: str, target: Target) -> DataFrame:
@@ -101,7 +102,7 @@ def current(spark: SparkSession, folder: str, target: Target, before: dt.datetim
     return current_rows(hist, target.keys)
 
 
-def snapshot_as_of(spark: SparkSession, folder: str, target: Target, at: dt.datetime) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, folder: str, target: Target, at: dt.datetime | None = None) -> DataFrame:
     rows = Landing(spark, folder).rows(target)
     return current(spark, folder, target, at).select(*cols(snapshot_columns(target, rows)))
 

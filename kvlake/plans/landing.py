@@ -13,8 +13,7 @@ the last committed run and redoes an interrupted one without duplicates.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, ntz_l
 from kvlake.operators.history import history_rows
 from kvlake.operators.validation import batch_key_stats, batch_row_counts, decide_keyed, decide_keyless
 from kvlake.plans.table import KeyedTable
+from kvlake.session import new_work_dir
 
 ROW_TABLE_META = ("batch_id", "line_no")
 
@@ -137,8 +137,6 @@ def decided(landing: Landing, target: Target) -> DataFrame:
     result once lets every later use read it back instead of recomputing it,
     and gives the planner its real size when choosing a join strategy.
     """
-    from kvlake.session import new_work_dir
-
     path = landing._decided.get(target.name)
     if path is None:
         path = new_work_dir(landing.spark, f"{target.name}_decisions")
@@ -190,8 +188,6 @@ def replay(
     dies before its commit leaves nothing visible and is redone in full.
     Acceptance continues from the highest version already applied.
     """
-    import uuid
-
     spark = landing.spark
     table = KeyedTable(spark, path, target.keys)
     state = state if state is not None else table.log_state()
@@ -206,7 +202,7 @@ def replay(
         batches = batches.where(F.col("arrived_at") < ntz_literal(until))
     if max_batches is not None:
         batches = _cutoff(batches, max_batches)
-    if batches.isEmpty():
+    if state["seq"] is not None and batches.isEmpty():
         return table
     decisions = decide(batches, rows, target, prior)
     write_id = uuid.uuid4().hex
@@ -222,34 +218,6 @@ def replay(
     return table
 
 
-_MAINTAINED: dict[tuple[str, str, str], str] = {}
-_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
-_GUARD = threading.Lock()
-
-
-def maintained(landing: Landing, target: Target) -> KeyedTable:
-    """The target's table for this Spark application, brought up to date.
-
-    The first call replays every landed batch into a table under the shared
-    folder.  Later calls in the same application rerun the replay, which
-    applies only batches landed since (usually none, at the cost of reading
-    the small batch log).  Jobs over current rows read this table instead
-    of deciding and replaying the landing again.
-    """
-    from kvlake.session import new_work_dir
-
-    key = (landing.spark.sparkContext.applicationId, landing.folder, target.name)
-    with _GUARD:
-        lock = _LOCKS.setdefault(key, threading.Lock())
-        path = _MAINTAINED.setdefault(key, new_work_dir(landing.spark, f"{target.name}_table"))
-    # one writer per table: jobs running in several threads of one application wait here
-    with lock:
-        return replay(landing, target, path)
-
-
-def replay_in_steps(landing: Landing, target: Target, path: str, steps: Sequence[int | None]) -> KeyedTable:
-    """Replay as a series of runs, each limited to a number of batches (``None``: all)."""
-    table = None
-    for n in steps:
-        table = replay(landing, target, path, max_batches=n)
-    return table
+def replayed_table(landing: Landing, target: Target) -> KeyedTable:
+    """A new table of this job's own, with everything applied that has landed by now."""
+    return replay(landing, target, new_work_dir(landing.spark, f"{target.name}_table"))

@@ -28,8 +28,10 @@ def keyed_load(spark: SparkSession, batch: DataFrame, keys: list[str], name: str
     """
     table = KeyedTable(spark, new_work_dir(spark, name), keys)
     try:
-        table.upsert(batch, version=1)
+        written = table.upsert(batch, version=1)
     except BatchRejected:
+        written = None
+    if written is None:
         return spark.createDataFrame([], batch.schema)
     return table.snapshot().select(*batch.columns)
 
@@ -46,8 +48,14 @@ WHERE NOT EXISTS (SELECT 1 FROM conversations WHERE conv_id IS NULL OR turn IS N
 
 
 def lineitem_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated values of the candidate key ``(l_orderkey, l_linenumber)`` of lineitem."""
-    return duplicate_keys(_table(spark, folder, "lineitem"), LINEITEM_KEY)
+    """Upsert lineitem on ``(l_orderkey, l_linenumber)``; the repeated keys if that is refused."""
+    lineitem = _table(spark, folder, "lineitem")
+    repeated = duplicate_keys(lineitem, LINEITEM_KEY)
+    try:
+        KeyedTable(spark, new_work_dir(spark, "lineitem"), LINEITEM_KEY).upsert(lineitem, version=1)
+    except BatchRejected:
+        return repeated
+    return repeated.limit(0)
 
 
 LINEITEM_DUPLICATE_KEYS_SQL = """
@@ -171,7 +179,9 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     checked and no version is assigned.
     """
     table = KeyedTable(spark, new_work_dir(spark, "events_appended"), None)
-    table.append(_table(spark, folder, "events"), ingest_date=STAMP_DATE)
+    events = _table(spark, folder, "events")
+    if not table.append(events, ingest_date=STAMP_DATE):
+        return events.select(*EVENT_COLUMNS, F.lit(STAMP_DATE).cast("date").alias(INGEST_DATE))
     return table.rows().select(*EVENT_COLUMNS, INGEST_DATE)
 
 

@@ -7,6 +7,7 @@ their inputs, and text-only CSV loads.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -77,7 +78,7 @@ def publish(df: DataFrame, dest: str, partition_by: Sequence[str] = ()) -> None:
     finished, so a new dataset always goes to a new path (readers switch
     to it), and the files behind ``df`` are compared with ``dest`` first.
     """
-    sources = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    sources = {re.sub(r"(/[^/=]+=[^/]*)*/[^/]+$", "", f) for f in df.inputFiles()}  # without partition folders
     check_destination(dest, sources)
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -4,19 +4,13 @@ Rows of the landing row tables are read with Structured Streaming and
 handled in ``foreachBatch``:
 
 1. Stage: each micro-batch's rows are appended to a keyless staging table,
-   tagged with the micro-batch id.  A micro-batch replayed after a restart
-   finds its tag committed and is skipped, so no row is staged twice.
-2. Apply: a landed batch is complete once the stream has delivered rows of
-   a batch that arrived later (landing order is arrival order).  Complete
-   batches are handed to the ordinary replay, which validates them, writes
-   history and records each decision.  The replay skips batches already in
-   the table's batch log, so no batch is applied twice, and rows of one
-   batch spread over several micro-batches are applied together.
-3. Finish: when the stream has ended, ``finish`` applies what is left.
-
-Rows that reach the stream after their batch has been applied cannot
-change it any more; they go to a separate ``late`` table instead of the
-staging table, so the loaders can be asked to resend the batch.
+   tagged with the stream's checkpoint and the micro-batch id.  A micro-batch
+   replayed after a restart finds its tag committed and is skipped, so no row
+   is staged twice, and another checkpoint never hides its rows.
+2. Read: ``current`` decides every landed batch from all rows staged so far,
+   whatever order they came in, and gives the rows that are current then.
+3. Finish: when the stream has ended, ``finish`` applies all batches, each one
+   whole, and records every decision.
 
 Keyless targets need no completeness: rows are appended as they come,
 filtered by the manifest's operation, with the same per-micro-batch tag.
@@ -24,99 +18,65 @@ filtered by the manifest's operation, with the same per-micro-batch tag.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kvlake.functions.columns import INGEST_DATE, ROW_VERSION, ingest_date_of, normalize_op, version_from_time
+from kvlake.functions.columns import INGEST_DATE, ingest_date_of, normalize_op
+from kvlake.operators.history import history_rows
 from kvlake.operators.validation import KEYLESS_OPS
-from kvlake.plans.landing import Landing, Target, replay
+from kvlake.operators.versions import current_rows, drop_meta
+from kvlake.plans.landing import Landing, Target, decide, replay
 from kvlake.plans.table import KeyedTable
 
 
 class LandedStreamApplier:
-    """``foreachBatch`` handler that keeps a keyed target current from a row stream."""
+    """``foreachBatch`` handler that keeps a keyed target current from a row stream.
+
+    Nothing tells when the last row of a batch has landed, so no batch is
+    closed while the stream runs: a row that comes late changes the decision
+    and the current rows as if it had come in time.
+    """
 
     def __init__(self, landing: Landing, target: Target, table_path: str, staging_path: str):
         if not target.keyed:
             raise ValueError("use KeylessStreamAppender for keyless targets")
         self.landing = landing
         self.target = target
-        self.table_path = table_path
+        self.table_path = table_path.rstrip("/")
         self.staging = KeyedTable(landing.spark, staging_path, None)
-        self.late = KeyedTable(landing.spark, staging_path.rstrip("/") + "_late", None)
-
-    def _versions(self) -> DataFrame:
-        b = self.landing.batches(self.target)
-        return b.select(
-            "batch_id",
-            version_from_time(F.col("arrived_at")).alias(ROW_VERSION),
-            ingest_date_of(F.col("arrived_at")).alias(INGEST_DATE),
-        )
-
-    def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        tag = f"epoch:{epoch_id}"
-        table = KeyedTable(self.landing.spark, self.table_path, self.target.keys)
-        state = table.log_state()
-        staged = self.staging.log_state()
-        high = staged["max_version"]
-        if not self.staging.commits().where(F.col("tag") == tag).isEmpty():
-            return self.apply_complete(high=high, state=state)
+
+    def __call__(self, df: DataFrame, epoch_id: int, stream: str = "") -> None:
+        tag = f"{stream}:{epoch_id}"
+        if self.staging.has_tag(tag):
+            return
         # rows of batches the manifest does not list for this target can never apply
-        known = df.join(self._versions(), "batch_id")
-        if state["seq"] is not None:
-            applied = table.batch_log().select("batch_id").withColumn("_applied", F.lit(True))
-            known = known.join(applied, "batch_id", "left")
-        else:
-            known = known.withColumn("_applied", F.lit(None).cast("boolean"))
-        on_time = F.col("_applied").isNull()
-        counts = known.agg(
-            F.max(F.when(on_time, F.col(ROW_VERSION))).alias("top"),
-            F.count(F.when(on_time, True)).alias("n"),
-            F.count(F.when(~on_time, True)).alias("late"),
-        ).first()
-        if counts["late"] and not self.late.has_tag(tag):
-            late = known.where(~on_time).drop(ROW_VERSION, "_applied")
-            self.late.append(late, tag=tag, n_rows=counts["late"])
-        fresh = known.where(on_time).drop(ROW_VERSION, "_applied")
-        self.staging.append(fresh, tag=tag, max_version=counts["top"], n_rows=counts["n"])
-        tops = [v for v in (high, counts["top"]) if v is not None]
-        self.apply_complete(high=max(tops) if tops else None, state=state)
-
-    def late_rows(self) -> DataFrame:
-        """Rows that arrived after their batch had been applied, with their batch's date."""
-        return self.late.rows() if self.late.exists() else self.landing.rows(self.target).limit(0)
-
-    def apply_complete(self, final: bool = False, high=None, state=None) -> KeyedTable:
-        """Apply every landed batch that is complete (all of them when ``final``).
-
-        ``high`` is the newest version staged so far; a batch is complete when
-        it arrived before that.  Staged rows are partitioned by their batch's
-        arrival date, so only the dates of batches still pending are read.
-        """
-        spark = self.landing.spark
-        table = KeyedTable(spark, self.table_path, self.target.keys)
-        state = state if state is not None else table.log_state()
-        batches = self.landing.batches(self.target)
-        if not final:
-            high = high if high is not None else self.staging.max_version()
-            if high is None:
-                return table
-            batches = batches.where(version_from_time(F.col("arrived_at")) < F.lit(high))
-        if state["seq"] is not None:
-            batches = batches.join(table.batch_log().select("batch_id"), "batch_id", "left_anti")
-        low = batches.agg(F.min(ingest_date_of(F.col("arrived_at")))).first()[0]
-        if low is None:
-            return table
-        if self.staging.exists():
-            rows = self.staging.rows().where(F.col(INGEST_DATE) >= F.lit(low)).drop(INGEST_DATE)
-        else:
-            rows = self.landing.rows(self.target).limit(0)
-        return replay(self.landing, self.target, self.table_path, batches=batches, rows=rows, state=state)
+        known = self.landing.batches(self.target).select("batch_id", ingest_date_of(F.col("arrived_at")).alias(INGEST_DATE))
+        self.staging.append(df.join(known, "batch_id"), tag=tag)
+
+    def staged_rows(self) -> DataFrame:
+        """All rows that have reached the stream."""
+        if not self.staging.exists():
+            return self.landing.rows(self.target).limit(0)
+        return self.staging.rows().drop(INGEST_DATE)
+
+    def current(self) -> DataFrame:
+        """The current rows according to what has landed so far."""
+        rows = self.staged_rows()
+        decisions = decide(self.landing.batches(self.target), rows, self.target)
+        history = history_rows(rows, decisions, self.target.keys, self.target.payload(rows))
+        return drop_meta(current_rows(history, self.target.keys))
 
     def finish(self) -> KeyedTable:
-        """After the stream has ended: apply the batches still waiting."""
-        return self.apply_complete(final=True)
+        """Apply every landed batch to a new table below ``table_path`` and return it.
+
+        May be called again after more rows have landed; the new table then
+        takes them into account, also for batches applied before.
+        """
+        path = f"{self.table_path}/{uuid.uuid4().hex[:12]}"
+        return replay(self.landing, self.target, path, rows=self.staged_rows())
 
 
 class KeylessStreamAppender:
@@ -129,8 +89,8 @@ class KeylessStreamAppender:
         self.target = target
         self.table = KeyedTable(landing.spark, table_path, None)
 
-    def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        tag = f"epoch:{epoch_id}"
+    def __call__(self, df: DataFrame, epoch_id: int, stream: str = "") -> None:
+        tag = f"{stream}:{epoch_id}"
         if self.table.has_tag(tag):
             return
         ok = self.landing.batches(self.target).where(normalize_op(F.col("op")).isin(*KEYLESS_OPS))
@@ -150,14 +110,14 @@ def start(
     ``available_now`` processes what has landed and stops (scheduled
     catch-up runs); otherwise the query keeps running.
     """
-    writer = rows_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = rows_stream.writeStream.foreachBatch(lambda df, epoch_id: handler(df, epoch_id, checkpoint)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def landed_row_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def landed_row_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1000) -> DataFrame:
     """A stream over Parquet landing files under ``path`` (a folder or glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 

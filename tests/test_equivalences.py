@@ -50,10 +50,10 @@ def test_registry_declares_the_known_targets(spark):
 
 
 def test_history_plan_equals_what_a_replay_writes(spark):
-    from kvlake.plans.landing import landed_history, maintained
+    from kvlake.plans.landing import landed_history, replayed_table
 
     landing = Landing(spark, data_dir("odd"))
     for target in (STAFF, HOLDING):
         planned = landed_history(landing, target)
-        written = maintained(landing, target).history().select(*planned.columns)
+        written = replayed_table(landing, target).history().select(*planned.columns)
         assert sorted(map(tuple, planned.collect()), key=repr) == sorted(map(tuple, written.collect()), key=repr)

@@ -58,28 +58,23 @@ def test_replay_again_is_a_no_op(spark):
     assert t.commits().count() == seq
 
 
-def test_stream_applies_split_batches_whole_and_survives_restart(spark):
-    """Rows land as several files; some batches straddle two files (two micro-batches)."""
+@pytest.mark.parametrize("first", [0, 1])
+def test_stream_applies_batches_whole_whatever_order_rows_come_in(spark, first):
+    """Every batch is split over two files, with a restart between them."""
     folder = data_dir("sf0.001")
     landing = Landing(spark, folder)
     base = tempfile.mkdtemp(prefix="kvlake-test-")
-    rows = landing.rows(HOLDING)
-    order = landing.batches(HOLDING).select("batch_id", "arrived_at")
-    ranked = rows.join(order, "batch_id").orderBy("arrived_at", "batch_id", "line_no").collect()
-    # cut the landing into three files of equal row count, in arrival order
-    n = len(ranked)
-    parts = [ranked[: n // 3], ranked[n // 3 : 2 * n // 3], ranked[2 * n // 3 :]]
-    applier = LandedStreamApplier(landing, HOLDING, f"{base}/table", f"{base}/staging")
-    for leg, files in ((0, parts[:2]), (1, parts[2:])):
-        for i, part in enumerate(files):
-            df = spark.createDataFrame([r.asDict() for r in part], rows.join(order, "batch_id").schema)
-            df.select(*rows.columns).coalesce(1).write.parquet(f"{base}/landing/l{leg}f{i}")
-        q = start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), applier, f"{base}/ckpt")
-        q.awaitTermination()
+    rows = landing.rows(STAFF)
+    applier = LandedStreamApplier(landing, STAFF, f"{base}/table", f"{base}/staging")
+    for half in (first, 1 - first):
+        rows.where(F.col("line_no") % 2 == half).coalesce(1).write.parquet(f"{base}/landing/h{half}")
+        stream = landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema)
+        start(stream, applier, f"{base}/ckpt").awaitTermination()
+    want = duck_rows(duck(folder), staff.STAFF_SNAPSHOT_SQL)
+    columns = staff.staff_snapshot(spark, folder).columns
+    assert_same_rows(spark_rows(applier.current().select(*columns)), want, "current rows")
     table = applier.finish()
-    got = spark_rows(table.snapshot().select("acct_id", "instr_id", *holding.PAYLOAD.split(", ")))
-    want = duck_rows(duck(folder), holding.HOLDING_SNAPSHOT_SQL)
-    assert_same_rows(got, want, "streamed snapshot")
+    assert_same_rows(spark_rows(table.snapshot().select(*columns)), want, "streamed snapshot")
     log = table.batch_log()
     assert log.count() == log.select("batch_id").distinct().count()
 
@@ -91,34 +86,19 @@ def test_restart_job_matches_one_run(spark):
     assert_same_rows(got, want, "restart replay")
 
 
-def test_rows_arriving_after_their_batch_was_applied_are_set_aside(spark):
+def test_reports_see_rows_that_land_between_two_calls(spark):
     folder = data_dir("sf0.001")
-    landing = Landing(spark, folder)
     base = tempfile.mkdtemp(prefix="kvlake-test-")
+    landing = Landing(spark, folder)
     rows = landing.rows(STAFF)
-    applier = LandedStreamApplier(landing, STAFF, f"{base}/table", f"{base}/staging")
-    rows.coalesce(1).write.parquet(f"{base}/landing/all")
-    start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), applier, f"{base}/ckpt").awaitTermination()
-    table = applier.finish()
-    before = table.history().count()
-    # the first batch's rows are delivered a second time, after the batch was applied
-    first = rows.agg(F.min("batch_id")).first()[0]
-    rows.where(F.col("batch_id") == first).coalesce(1).write.parquet(f"{base}/landing/again")
-    start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), applier, f"{base}/ckpt").awaitTermination()
-    table = applier.finish()
-    assert table.history().count() == before
-    assert applier.late_rows().count() == rows.where(F.col("batch_id") == first).count()
-
-
-def test_jobs_in_parallel_threads_share_one_maintained_table(spark):
-    from concurrent.futures import ThreadPoolExecutor
-
-    folder = data_dir("sf0.001")
-    want = duck_rows(duck(folder), staff.STAFF_SNAPSHOT_SQL)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        results = list(pool.map(lambda _: spark_rows(staff.staff_snapshot(spark, folder)), range(3)))
-    for got in results:
-        assert_same_rows(got, want, "snapshot from a parallel thread")
+    landing.manifest.write.parquet(f"{base}/load_batches.parquet")
+    rows.where("line_no % 2 = 0").write.parquet(f"{base}/staff_rows.parquet")
+    before = staff.staff_history_write(spark, base).count()
+    rows.where("line_no % 2 = 1").write.mode("append").parquet(f"{base}/staff_rows.parquet")
+    got = spark_rows(staff.staff_history_write(spark, base))
+    want = spark_rows(staff.staff_history_write(spark, folder))
+    assert len(want) > before
+    assert_same_rows(got, want, "history after more rows have landed")
 
 
 def test_keyless_stream_appends_each_row_once_across_a_restart(spark):
@@ -131,10 +111,27 @@ def test_keyless_stream_appends_each_row_once_across_a_restart(spark):
     base = tempfile.mkdtemp(prefix="kvlake-test-")
     rows = landing.rows(AUDIT)
     appender = KeylessStreamAppender(landing, AUDIT, f"{base}/table")
-    halves = rows.randomSplit([0.5, 0.5], seed=7)
+    halves = [rows.where("pmod(hash(batch_id, event_ts), 2) = 0"), rows.where("pmod(hash(batch_id, event_ts), 2) = 1")]
     for i, half in enumerate(halves):
         half.coalesce(1).write.parquet(f"{base}/landing/h{i}")
         q = start(landed_row_stream(spark, f"{base}/landing/*/*.parquet", rows.schema), appender, f"{base}/ckpt")
         q.awaitTermination()
     got = spark_rows(appender.table.rows().select(*audit.AUDIT_COLUMNS))
     assert_same_rows(got, duck_rows(duck(folder), audit.AUDIT_APPEND_BY_DATE_SQL), "streamed audit rows")
+
+
+def test_a_second_checkpoint_on_one_table_hides_no_rows(spark):
+    from kvlake.plans.landing import AUDIT
+    from kvlake.streaming.landed import KeylessStreamAppender
+
+    landing = Landing(spark, data_dir("sf0.001"))
+    base = tempfile.mkdtemp(prefix="kvlake-test-")
+    rows = landing.rows(AUDIT)
+    appender = KeylessStreamAppender(landing, AUDIT, f"{base}/table")
+    for half in (0, 1):
+        rows.where(F.col("batch_id") % 2 == half).write.parquet(f"{base}/landing{half}/rows")
+        stream = landed_row_stream(spark, f"{base}/landing{half}/*/*.parquet", rows.schema)
+        start(stream, appender, f"{base}/ckpt{half}").awaitTermination()
+    from kvlake.plans.audit import appended
+
+    assert appender.table.rows().count() == appended(spark, landing.folder).count()
