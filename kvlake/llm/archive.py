@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvlake.llm.storage import small_batches
+
 SEGMENT_BYTES = 16 << 20
 _BREAK = b"\r\n\r\n"
 _VERSION = b"WARC/1.1\r\n"
@@ -63,6 +65,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     the response and the others refer to it.  A null ``html`` is an empty
     payload; null urls are left out of the record.
     """
+    small_batches(pages.sparkSession)
     rows = pages.select("page_id", F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
     first = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvlake.llm.storage import saved
-from kvlake.llm.text import mix, slices
+from kvlake.llm.storage import saved, small_batches
+from kvlake.llm.text import field, mix, slices
 
 GRAM_BYTES = 5
 SLOT_BITS = 20
@@ -136,11 +136,12 @@ def identified(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                names, scores = shared.value.predict(rows.column("text"))
+            for rows in slices(batch, "doc.text"):
+                names, scores = shared.value.predict(field(rows, "doc.text"))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc", "lang_pred", "score"]
                 )
 
-    rows = docs.select(F.struct("*").alias("doc"), F.col("text").cast("string").alias("text"))
+    small_batches(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("doc"))
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvlake.llm.components import components
-from kvlake.llm.storage import saved
+from kvlake.llm.storage import saved, small_batches
 from kvlake.llm.text import Words, mix, read_words, run_prints, slices
 
 SHINGLE = 5
@@ -134,15 +134,19 @@ def _compare(keys: dict[str, np.ndarray], rows: list[np.ndarray], threshold: flo
     """For each set of a block pair, the documents linked to it and the smallest linked set, or itself."""
     sizes = np.array([len(r) for r in rows], dtype=np.float32)
     common = shared_shingles(rows)
-    # exact: counts stay below 2^24, and the comparison has no rounding at ratios of whole numbers
-    linked = common.astype(np.float64) >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
+    linked = np.zeros(common.shape, dtype=bool)
+    parts = [slice(at, at + 256) for at in range(0, len(rows), 256)]  # bounds the memory for intermediate results
+    for part in parts:
+        shared = common[part].astype(np.float64)
+        linked[part] = shared >= threshold * (sizes[part, None] + sizes[None, :] - shared) - 1e-9
     np.fill_diagonal(linked, False)
     side = keys["side"]
     if side.any():  # two different blocks: only pairs across
         linked &= side[:, None] != side[None, :]
     near = np.arange(len(rows))
     while True:  # smallest index reachable through links
-        lower = np.minimum(near, np.where(linked, near[None, :], len(rows)).min(axis=1))
+        reached = [np.where(linked[part], near[None, :], len(rows)).min(axis=1) for part in parts]
+        lower = np.minimum(near, np.concatenate(reached))
         lower = lower[lower]
         if (lower == near).all():
             return linked @ keys["copies"], near
@@ -159,6 +163,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     words, or with a null text, has no partner.  Repeated rows are partners of
     each other.  An empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string"))
     signed = saved(_signatures(texts, prefix_length(threshold, recall, tries), tries), "near-signatures")
     sets = signed.where("node IS NOT NULL").groupBy("node")

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kvlake.llm.storage import small_batches
 from kvlake.llm.text import slices
 from kvlake.llm.tokens import ID_TYPE, worker_tokenizer
 
@@ -153,6 +154,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
         if texts:
             yield from pack(keys, texts, sequence)
 
+    small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in columns[1:-1]) + ", ids binary"
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)

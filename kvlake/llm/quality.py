@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvlake.llm.storage import saved
+from kvlake.llm.storage import saved, small_batches
 from kvlake.llm.text import Words, line_prints, mix, read_words, slices
 
 WINDOW = 8
@@ -107,6 +107,7 @@ def measured(docs: DataFrame) -> DataFrame:
                     keys + [pa.array(found[m], pa.int64()) for m in MEASURES], ["doc_id", "lang", "source", *MEASURES]
                 )
 
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.col("lang").cast("string"), F.col("source").cast("string"), F.col("text").cast("string"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {id_type}, lang string, source string, " + ", ".join(f"{m} long" for m in MEASURES))

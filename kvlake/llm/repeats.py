@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvlake.llm.storage import saved
-from kvlake.llm.text import Words, mix, read_words, slices
+from kvlake.llm.storage import saved, small_batches
+from kvlake.llm.text import Words, field, mix, read_words, slices
 
 WINDOW = 35
 RUN = 8
@@ -162,15 +162,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, run: int = RUN, crowd
     short text loses nothing, repeated rows repeat each other's windows, and
     an empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     ranges = repeated_ranges(keyed, window, run, crowd).groupBy(*_KEY).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "doc.text"):
                 counts, removed, kept = [], [], []
-                for text, ranges in zip(rows.column("text").to_pylist(), rows.column("ranges").to_pylist(), strict=True):
+                for text, ranges in zip(field(rows, "doc.text").to_pylist(), rows.column("ranges").to_pylist(), strict=True):
                     words = (text or "").encode().split()
                     stays = np.ones(len(words), dtype=bool)
                     for r in ranges or ():
@@ -182,6 +183,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, run: int = RUN, crowd
                 found = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), *found], ["doc", "n_words", "n_removed", "kept_text"])
 
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    rows = rows.join(ranges, _same_document(rows, ranges), "left").select("doc", rows["text"], "ranges")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64(text).alias("text_hash"))
+    rows = rows.join(ranges, _same_document(rows, ranges), "left").select("doc", "ranges")
     return rows.mapInArrow(cut, f"doc {rows.schema['doc'].dataType.simpleString()}, n_words long, n_removed long, kept_text string")

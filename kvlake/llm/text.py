@@ -133,9 +133,15 @@ def line_prints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(bounds, start, side="right") - 1, run_prints(_BYTE_CODES[data], start, stop)
 
 
+def field(batch: pa.RecordBatch, path: str) -> pa.Array:
+    """A column, or a field of a struct column as ``column.field``."""
+    column, *inner = path.split(".", 1)
+    return pc.struct_field(batch.column(column), inner) if inner else batch.column(column)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have about ``limit`` bytes together."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(field(batch, column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = np.flatnonzero(np.diff(part)) + 1
     for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kvlake.llm.storage import small_batches
 from kvlake.llm.text import slices
 from kvlake.llm.tokens import ID_TYPE, worker_tokenizer
 
@@ -49,6 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                     ["doc_id", "part", "part_start", "ids"],
                 )
 
+    small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", F.col("text").cast("string")).repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))

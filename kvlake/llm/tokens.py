@@ -26,7 +26,7 @@ class WordTokenizer:
     special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000, longest: int = 48):
+    def __init__(self, path: str, remembered: int = 250_000, longest: int = 48):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,8 +43,6 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words, each with a space before it, in runs of one call each."""
-        if len(self._ids) + len(words) > self._remembered:
-            self._ids.clear()
         runs = [words[i : i + 2000] for i in range(0, len(words), 2000)]
         texts = ["".join([f" {w}" for w in run]) for run in runs]
         for run, found in zip(runs, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
@@ -59,7 +57,8 @@ class WordTokenizer:
         new = set().union(*[words[1:] for words in split])
         new -= self._ids.keys()
         # a word that ends in white space, or is empty, isn't a piece: the next space belongs to it
-        self._learn([w for w in new if w and len(w) <= self._longest and not w[-1].isspace()])
+        new = [w for w in new if w and len(w) <= self._longest and not w[-1].isspace()]
+        self._learn(new)
         for text, words in zip(texts, split, strict=True):
             try:
                 if words[0][-1:].isspace():
@@ -68,6 +67,9 @@ class WordTokenizer:
                 yield (self._encode(words[0]) if words[0] else b"") + rest
             except KeyError:
                 yield b"".join(map(self._piece, _PIECE.findall(text or "")))
+        if len(self._ids) > self._remembered:  # what came first is mostly what comes often
+            for word in new:
+                del self._ids[word]
 
     def _piece(self, piece: str) -> bytes:
         known = self._ids.get(piece[1:]) if piece[0] == " " else None
