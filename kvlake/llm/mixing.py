@@ -20,7 +20,9 @@ BUCKET_BITS = 12
 LEVELS = 3
 """Three levels of 4,096 buckets tell apart about 10^11 documents of a source."""
 
-TOP_UPS = 2
+TOP_UPS = 12
+CLOSE = 0.002
+"""A source is topped up, document by document, until it is this close to its target."""
 
 
 def word_count(text: Column) -> Column:
@@ -102,8 +104,11 @@ def mix_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeat
         plan = plan.withColumn("threshold", F.shiftleft("threshold", BUCKET_BITS) + F.col("edge")).drop("edge", "taken")
         plan = saved(plan, "mix-threshold")
     plan = plan.withColumn("extra", F.array().cast("array<long>"))
-    for _ in range(TOP_UPS):
-        left = plan.select(F.col("source").alias("left_source"), "gap", "threshold", "extra")
+    for _ in range(TOP_UPS):  # a large corpus needs none of this
+        short = plan.where(F.col("gap") > CLOSE * F.col("target"))
+        if short.isEmpty():
+            break
+        left = short.select(F.col("source").alias("left_source"), "gap", "threshold", "extra")
         free = (_prefix(LEVELS) >= F.col("threshold")) & (F.col("size") <= F.col("gap")) & ~F.array_contains("extra", F.col("hash"))
         best = sized.where("size > 0").join(left, F.col("source").eqNullSafe(F.col("left_source")) & free)
         best = best.groupBy(F.col("source").alias("best_source")).agg(F.max(F.struct("size", "hash")).alias("best"))
