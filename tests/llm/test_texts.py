@@ -5,6 +5,7 @@ import random
 import tempfile
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -137,12 +138,17 @@ def test_languages_of_held_out_documents(table):
     assert {(r.lang_pred, r.score) for r in language.identified(odd, model).collect()} == {("und", 0.0)}
 
 
-def direct_ids(texts, end):
+@cache
+def tokenizer():
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + end, dtype="<u4").tobytes() for t in texts]
+    loaded = Tokenizer.from_file(TOKENIZER)
+    loaded.encode_special_tokens = True
+    return loaded
+
+
+def direct_ids(texts, end):
+    return [np.array(tokenizer().encode(t or "", add_special_tokens=False).ids + end, dtype="<u4").tobytes() for t in texts]
 
 
 def test_word_tokenizer_equals_direct_encoding():
