@@ -43,6 +43,12 @@ def version_from_time(ts: Column) -> Column:
     return (F.unix_date(ts.cast("date")).cast("long") * 86_400_000 + seconds * 1000 + millis).cast("long")
 
 
+def time_from_version(version: Column) -> Column:
+    """The ``timestamp_ntz`` in UTC that an epoch-millisecond version stands for."""
+    seconds = (version.cast("decimal(15,0)") / 1000).cast("decimal(18,6)")
+    return ntz_literal("1970-01-01 00:00:00") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def ntz_literal(value) -> Column:
     """A ``timestamp_ntz`` literal for a wall-clock instant (a naive datetime or its text).
 

@@ -16,6 +16,7 @@ def history_rows(
     keys: Sequence[str],
     payload: Sequence[str],
     carry: Sequence[str] = ("batch_id",),
+    cluster_deletes: bool = False,
 ) -> DataFrame:
     """History rows for the accepted batches in ``decisions``.
 
@@ -23,7 +24,8 @@ def history_rows(
     batch's version and ingest date.  An accepted delete becomes one
     tombstone per distinct key it names (keys with a NULL part name nothing),
     with NULL payload.  ``carry`` columns (such as ``batch_id``) are kept on
-    both kinds of rows.
+    both kinds of rows.  ``cluster_deletes`` puts tombstones in date order
+    first, so that each task writes those of one or two dates.
     """
     accepted = decisions.where(F.col("accepted")).select(
         "batch_id", F.col("op").alias("_op"), ROW_VERSION, INGEST_DATE
@@ -38,12 +40,14 @@ def history_rows(
         joined.where((F.col("_op") == "delete") & ~any_null(keys))
         .select(*cols(keys), *meta, col(INGEST_DATE))
         .dropDuplicates(["batch_id", *keys] if "batch_id" in carry else [*keys, ROW_VERSION])
-        .select(
-            *cols(keys),
-            *[F.lit(None).cast(types[p]).alias(p) for p in payload],
-            *meta,
-            F.lit(True).alias(IS_DELETED),
-            col(INGEST_DATE),
-        )
+    )
+    if cluster_deletes:
+        deletes = deletes.repartitionByRange(col(INGEST_DATE), *cols(keys))
+    deletes = deletes.select(
+        *cols(keys),
+        *[F.lit(None).cast(types[p]).alias(p) for p in payload],
+        *meta,
+        F.lit(True).alias(IS_DELETED),
+        col(INGEST_DATE),
     )
     return upserts.unionByName(deletes)

@@ -22,13 +22,19 @@ DAY_MS = 86_400_000
 
 
 def neighbours(
-    history: DataFrame, keys: Sequence[str], block_ms: int = DAY_MS, carry: Sequence[str] = ()
+    history: DataFrame,
+    keys: Sequence[str],
+    block_ms: int = DAY_MS,
+    carry: Sequence[str] = (),
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """Key, version and deletion flag of each stored row, plus its neighbours.
 
     Adds ``prev_version`` and ``prev_deleted`` (the key's previous stored row,
     NULL for the first) and ``next_upsert_version`` (the key's first later
-    non-tombstone row, NULL if none).  ``carry`` columns ride along.
+    non-tombstone row, NULL if none).  ``carry`` columns ride along; for those
+    also listed in ``previous``, the previous row's value is added as
+    ``prev_<name>``.
     """
     h = history.select(*cols(keys), ROW_VERSION, IS_DELETED, *cols(carry)).withColumn(
         "_block", F.floor(F.col(ROW_VERSION) / F.lit(block_ms)).cast("long")
@@ -41,11 +47,13 @@ def neighbours(
         h.withColumn("_prev_v", F.lag(ROW_VERSION).over(within))
         .withColumn("_prev_d", F.lag(IS_DELETED).over(within))
         .withColumn("_next_u", F.min(upsert_version).over(after))
+        .withColumns({f"_prev_of_{c}": F.lag(c).over(within) for c in previous})
     )
     blocks = h.groupBy(*cols(part)).agg(
         F.max(ROW_VERSION).alias("_last_v"),
         F.max_by(IS_DELETED, ROW_VERSION).alias("_last_d"),
         F.min(upsert_version).alias("_first_u"),
+        *[F.max_by(c, ROW_VERSION).alias(f"_last_of_{c}") for c in previous],
     )
     across = Window.partitionBy(*cols(keys)).orderBy("_block")
     blocks = blocks.select(
@@ -53,6 +61,7 @@ def neighbours(
         F.lag("_last_v").over(across).alias("_blk_prev_v"),
         F.lag("_last_d").over(across).alias("_blk_prev_d"),
         F.min("_first_u").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_blk_next_u"),
+        *[F.lag(f"_last_of_{c}").over(across).alias(f"_blk_prev_of_{c}") for c in previous],
     )
     j = h.join(blocks, on=part)
     first_in_block = F.col("_prev_v").isNull()
@@ -64,6 +73,10 @@ def neighbours(
         F.when(first_in_block, F.col("_blk_prev_v")).otherwise(F.col("_prev_v")).alias("prev_version"),
         F.when(first_in_block, F.col("_blk_prev_d")).otherwise(F.col("_prev_d")).alias("prev_deleted"),
         F.coalesce(F.col("_next_u"), F.col("_blk_next_u")).alias("next_upsert_version"),
+        *[
+            F.when(first_in_block, F.col(f"_blk_prev_of_{c}")).otherwise(F.col(f"_prev_of_{c}")).alias(f"prev_{c}")
+            for c in previous
+        ],
     )
 
 

@@ -103,7 +103,9 @@ AUDIT_EXACT_DUPLICATES_SQL = (
 
 def audit_daily_actor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events and failed events (status 400 or above) per event date and actor."""
-    events = appended(spark, folder).select(*EVENT_COLUMNS).dropDuplicates()
+    events = appended(spark, folder).select(*EVENT_COLUMNS)
+    # a detail can be several KB long; its digest tells events apart as well
+    events = events.withColumn("detail", F.sha2("detail", 256)).dropDuplicates()
     return events.groupBy(F.col("event_ts").cast("date").alias("event_date"), "actor").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("status_code") >= 400, True)).alias("n_failed"),

@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import IS_DELETED, INGEST_DATE, ROW_VERSION, folded_key, normalize_op, version_from_time
+from kvlake.functions.columns import IS_DELETED, INGEST_DATE, ROW_VERSION, folded_key, normalize_op, ntz_literal, version_from_time
 from kvlake.operators.checks import unique_key_summary
-from kvlake.operators.versions import latest_per_key
+from kvlake.operators.merge import key_match
+from kvlake.operators.versions import current_rows, latest_per_key
 from kvlake.plans import keyed_jobs as kj
 from kvlake.plans.landing import HOLDING, Landing
-from kvlake.plans.landing_sql import HOLDING_HISTORY_CTES, MILLIS, WS, keyed_validation_ctes, snapshot_cte
+from kvlake.plans.landing_sql import HOLDING_HISTORY_CTES, MILLIS, WS, change_feed_ctes, keyed_validation_ctes, snapshot_cte
 
 AS_OF = dt.datetime(2024, 3, 1)
 HOUSE_ACCOUNT = 9007199254740993
@@ -123,6 +124,50 @@ WHERE o.acct_id IS NULL OR n.acct_id IS NULL OR {_DIFF}"""
 )
 
 
+def holding_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every insert, update and delete that the holding batches made, to keep copies elsewhere current."""
+    return kj.change_feed(spark, folder, HOLDING)
+
+
+HOLDING_CHANGE_FEED_SQL = (
+    HOLDING_HISTORY_CTES
+    + change_feed_ctes(["acct_id", "instr_id"], PAYLOAD.split(", "))
+    + f"\nSELECT acct_id, instr_id, row_version, batch_id, change, prev_version, {PAYLOAD} FROM feed"
+)
+
+
+def holding_history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdings history without versions that only readings before 2024-03-01 00:00 UTC need."""
+    return kj.history_retention(spark, folder, HOLDING, AS_OF)
+
+
+_HISTORY_COLUMNS = f"acct_id, instr_id, {PAYLOAD}, batch_id, row_version, is_deleted, ingest_date"
+HOLDING_HISTORY_RETENTION_SQL = (
+    HOLDING_HISTORY_CTES
+    + snapshot_cte("old", "hist", ["acct_id", "instr_id"], "arrived_at < TIMESTAMP '2024-03-01 00:00:00'")
+    + f"""
+SELECT {_HISTORY_COLUMNS} FROM hist WHERE arrived_at >= TIMESTAMP '2024-03-01 00:00:00'
+UNION ALL SELECT {_HISTORY_COLUMNS} FROM old"""
+)
+
+
+def holding_kept_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions held at 2024-03-01 00:00 UTC and still held now, with both quantities."""
+    hist = kj.stored_history(spark, folder, HOLDING).select(*HOLDING.keys, "qty", ROW_VERSION, IS_DELETED)
+    before = current_rows(hist.where(F.col(ROW_VERSION) < version_from_time(ntz_literal(AS_OF))), HOLDING.keys)
+    before = before.select(*HOLDING.keys, F.col("qty").alias("qty_before"))
+    now = current_rows(hist, HOLDING.keys).select(*HOLDING.keys, F.col("qty").alias("qty_now"))
+    return key_match(before, now, HOLDING.keys)
+
+
+HOLDING_KEPT_POSITIONS_SQL = (
+    _HSNAP
+    + snapshot_cte("old", "hist", ["acct_id", "instr_id"], "arrived_at < TIMESTAMP '2024-03-01 00:00:00'")
+    + """
+SELECT acct_id, instr_id, old.qty AS qty_before, snap.qty AS qty_now FROM old JOIN snap USING (acct_id, instr_id)"""
+)
+
+
 def holding_dead_rows_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date, stored holding rows that are current and that compaction would drop."""
     return kj.dead_rows_by_date(spark, folder, HOLDING)
@@ -386,7 +431,6 @@ def holding_storage_by_date(spark: SparkSession, folder: str) -> DataFrame:
     compacting.
     """
     _, table = kj.replayed(spark, folder, HOLDING)
-    live = kj.dead_rows_by_date(spark, folder, HOLDING).select(INGEST_DATE, "live_rows")
-    return table.storage_by_date().join(live, INGEST_DATE, "left").select(
+    return table.storage_by_date().join(kj.live_rows_by_date(table), INGEST_DATE, "left").select(
         INGEST_DATE, "n_files", "n_bytes", "stored_rows", F.coalesce("live_rows", F.lit(0)).cast("long").alias("live_rows")
     )

@@ -9,10 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, col, cols, folded_key, ntz_literal, version_from_time
+from kvlake.functions.columns import (
+    INGEST_DATE,
+    IS_DELETED,
+    ROW_VERSION,
+    col,
+    cols,
+    folded_key,
+    ntz_literal,
+    time_from_version,
+    version_from_time,
+)
 from kvlake.operators.checks import duplicate_keys
 from kvlake.operators.sequence import neighbours, removals, removed_live_key
 from kvlake.operators.versions import current_rows, index_entries, index_for_date, newest_per_key
@@ -136,22 +146,65 @@ def changes_between(spark: SparkSession, folder: str, target: Target, at: dt.dat
     return per_key.select(*cols(keys), change.alias("change")).where(F.col("change").isNotNull())
 
 
-def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:
-    """Per ingest date: stored rows, current rows and rows compaction would drop.
+def change_feed(spark: SparkSession, folder: str, target: Target) -> DataFrame:
+    """Every insert, update and delete that the accepted batches made, with the values afterwards.
 
-    Current rows are found by joining the narrow history to the index on key
-    and version, which spreads the versions of a hot key across partitions.
+    A stored row counts if it changes its key's live row: repeating the live
+    values or deleting a key that isn't live changes nothing.  Applied in
+    version order to an empty table, the rows give the snapshot.
     """
-    _, table = replayed(spark, folder, target)
-    keys = list(target.keys)
-    narrow = table.stored().select(*cols(keys), ROW_VERSION, INGEST_DATE)
-    live = table.index().select(*cols(keys), ROW_VERSION).withColumn("_live", F.lit(1))
-    j = narrow.join(live, on=[*keys, ROW_VERSION], how="left")
-    return (
-        j.groupBy(INGEST_DATE)
-        .agg(F.count(F.lit(1)).alias("history_rows"), F.count("_live").alias("live_rows"))
-        .withColumn("dead_rows", F.col("history_rows") - F.col("live_rows"))
+    payload = target.payload(Landing(spark, folder).rows(target))
+    hist = stored_history(spark, folder, target).withColumn("_payload", F.struct(*cols(payload)))
+    rows = neighbours(hist, target.keys, carry=["batch_id", "_payload"], previous=["_payload"])
+    was_live = F.coalesce(~F.col("prev_deleted"), F.lit(False))
+    change = (
+        F.when(~was_live & ~col(IS_DELETED), F.lit("insert"))
+        .when(was_live & col(IS_DELETED), F.lit("delete"))
+        .when(was_live & ~F.col("_payload").eqNullSafe(F.col("prev__payload")), F.lit("update"))
     )
+    return rows.select(
+        *cols(target.keys),
+        ROW_VERSION,
+        "batch_id",
+        change.alias("change"),
+        F.when(was_live, F.col("prev_version")).alias("prev_version"),
+        "_payload.*",
+    ).where(F.col("change").isNotNull())
+
+
+def validity_periods(spark: SparkSession, folder: str, target: Target) -> DataFrame:
+    """What each key's record said, from when and until when; ``valid_to`` is NULL while that is current.
+
+    The window holds one row per change of a key, at most one for each batch.
+    """
+    feed = change_feed(spark, folder, target)
+    following = F.lead(ROW_VERSION).over(Window.partitionBy(*cols(target.keys)).orderBy(ROW_VERSION))
+    periods = feed.withColumn("_until", following).where("change != 'delete'")
+    return periods.select(
+        *[c for c in feed.columns if c not in (ROW_VERSION, "batch_id", "change", "prev_version")],
+        time_from_version(col(ROW_VERSION)).alias("valid_from"),
+        time_from_version(F.col("_until")).alias("valid_to"),
+    )
+
+
+def history_retention(spark: SparkSession, folder: str, target: Target, since: dt.datetime) -> DataFrame:
+    """The history in a new table, without the versions that no reading as of ``since`` or later can return."""
+    landing, table = replayed(spark, folder, target)
+    kept = table.retain(new_work_dir(spark, f"{target.name}_retained"), version_from_time(ntz_literal(since)))
+    return kept.history().select(*cols(history_columns(target, landing.rows(target))))
+
+
+def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:
+    """Per ingest date: stored rows, current rows and rows compaction would drop."""
+    _, table = replayed(spark, folder, target)
+    stored = table.stored().groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("history_rows"))
+    counts = stored.join(live_rows_by_date(table), INGEST_DATE, "left").fillna(0, ["live_rows"])
+    return counts.withColumn("dead_rows", F.col("history_rows") - F.col("live_rows"))
+
+
+def live_rows_by_date(table: KeyedTable) -> DataFrame:
+    """How many current rows were written on each ingest date."""
+    return table.index().groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("live_rows"))
 
 
 def index_for_latest_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:

@@ -202,14 +202,17 @@ def replay(
         batches = batches.where(F.col("arrived_at") < ntz_literal(until))
     if max_batches is not None:
         batches = _cutoff(batches, max_batches)
-    if state["seq"] is not None and batches.isEmpty():
-        return table
+    if state["seq"] is not None or until is not None or max_batches is not None:
+        ends = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if state["seq"] is not None and ends[0] is None:
+            return table
+        rows = rows.where(F.col("batch_id").between(*ends))  # skips files of batches applied before
     decisions = decide(batches, rows, target, prior)
     write_id = uuid.uuid4().hex
     logged = table.log_batches(decisions, write_id)
     top = logged.where("accepted").agg(F.max(ROW_VERSION)).first()[0]
     if target.keyed:
-        out = history_rows(rows, logged, target.keys, target.payload(rows))
+        out = history_rows(rows, logged, target.keys, target.payload(rows), cluster_deletes=True)
     else:
         acc = logged.where("accepted").select("batch_id", INGEST_DATE)
         out = rows.join(acc, "batch_id")

@@ -9,6 +9,8 @@ landing tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 # epoch milliseconds of a naive timestamp read as UTC, floored
@@ -102,6 +104,22 @@ def snapshot_cte(name: str, source: str, keys: list[str], where: str = "TRUE") -
 )"""
 
 
+def change_feed_ctes(keys: list[str], payload: Iterable[str]) -> str:
+    """CTEs ending in ``feed``: the rows of ``hist`` that changed their key's live row."""
+    before = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in payload)
+    differs = " OR ".join(f"{c} IS DISTINCT FROM old_{c}" for c in payload)
+    return f""",
+seq AS (
+  SELECT *, coalesce(lag(NOT is_deleted) OVER w, false) AS was_live, lag(row_version) OVER w AS last_version, {before}
+  FROM hist WINDOW w AS (PARTITION BY {", ".join(keys)} ORDER BY row_version)
+),
+feed AS (
+  SELECT *, CASE WHEN is_deleted THEN 'delete' WHEN was_live THEN 'update' ELSE 'insert' END AS change,
+         CASE WHEN was_live THEN last_version END AS prev_version
+  FROM seq WHERE CASE WHEN is_deleted THEN was_live ELSE NOT was_live OR {differs} END
+)"""
+
+
 STAFF_KEYS = ["emp_id"]
 STAFF_PAYLOAD = {
     c: "VARCHAR"

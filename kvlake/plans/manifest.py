@@ -75,20 +75,8 @@ WITH r AS (
 SELECT * FROM r WHERE cut_at < prior_max_cut_at"""
 
 
-def _row_counts(landing: Landing) -> DataFrame:
-    """Rows per (batch, target) over the three row tables, each for its own target."""
-    parts = [
-        landing.rows(t).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("target", F.lit(t.name))
-        for t in TARGETS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _decisions(landing: Landing) -> DataFrame:
-    parts = [validate(landing, t).select("batch_id", "target", "accepted") for t in TARGETS]
+    parts = [validate(landing, t).select("batch_id", "target", "accepted", "n_rows") for t in TARGETS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -99,9 +87,7 @@ def landing_volume_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Batches, rows and rejected batches per arrival date and target."""
     landing = Landing(spark, folder)
     m = landing.manifest.select("batch_id", "target", ingest_date_of(F.col("arrived_at")).alias("arrival_date"))
-    j = m.join(_row_counts(landing), ["batch_id", "target"], "left").join(
-        _decisions(landing).select("batch_id", "accepted"), "batch_id", "left"
-    )
+    j = m.join(_decisions(landing), ["batch_id", "target"], "left")
     return j.groupBy("arrival_date", "target").agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"),

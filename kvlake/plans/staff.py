@@ -18,7 +18,7 @@ from kvlake.operators.merge import current_versions, except_entries, live_for_da
 from kvlake.operators.versions import current_rows, drop_meta, index_entries
 from kvlake.plans import keyed_jobs as kj
 from kvlake.plans.landing import STAFF, Landing
-from kvlake.plans.landing_sql import STAFF_HISTORY_CTES, WS, keyed_validation_ctes, snapshot_cte
+from kvlake.plans.landing_sql import STAFF_HISTORY_CTES, WS, change_feed_ctes, keyed_validation_ctes, snapshot_cte
 from kvlake.sources.parquet import read_csv_batch, write_csv_batch
 from kvlake.session import new_work_dir
 
@@ -120,6 +120,21 @@ WHERE o.emp_id IS NULL OR n.emp_id IS NULL OR {_DIFF}"""
 )
 
 
+def staff_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """What each employee record said, from when and until when."""
+    return kj.validity_periods(spark, folder, STAFF)
+
+
+STAFF_VALIDITY_PERIODS_SQL = (
+    STAFF_HISTORY_CTES
+    + change_feed_ctes(["emp_id"], PAYLOAD.split(", "))
+    + f""",
+p AS (SELECT *, lead(row_version) OVER (PARTITION BY emp_id ORDER BY row_version) AS until FROM feed)
+SELECT emp_id, {PAYLOAD}, make_timestamp(row_version * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM p WHERE change <> 'delete'"""
+)
+
+
 def staff_dead_rows_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date, stored staff rows that are current and that compaction would drop."""
     return kj.dead_rows_by_date(spark, folder, STAFF)

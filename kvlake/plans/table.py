@@ -24,7 +24,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,8 +135,17 @@ class KeyedTable:
             F.max("max_version").alias("max_version"),
             F.max_by("schema", "seq").alias("schema"),
             F.max_by("keys", "seq").alias("keys"),
+            F.collect_list(WRITE_ID).alias("writes"),
         ).first()
 
+    def _committed(self, rows: DataFrame, state) -> DataFrame:
+        """Rows of completed writes.
+
+        There is one short id per write, so a filter does, without a join
+        that would send all rows of one write to one task.
+        """
+        return rows.where(col(WRITE_ID).isin(state["writes"]))
+
     def exists(self) -> bool:
         return self.log_state()["seq"] is not None
 
@@ -312,8 +321,7 @@ class KeyedTable:
         user = T.StructType.fromJson(json.loads(state["schema"]))
         schema = T.StructType([*user.fields, *_META_FIELDS])
         data = self.spark.read.schema(schema).parquet(self.path)
-        committed = self.commits().select(WRITE_ID)
-        return data.join(committed, WRITE_ID, "left_semi").drop(WRITE_ID)
+        return self._committed(data, state).drop(WRITE_ID)
 
     def history(self) -> DataFrame:
         """All stored row versions, tombstones included."""
@@ -356,13 +364,14 @@ class KeyedTable:
         File paths and sizes come from the scan's hidden ``_metadata``
         column, so this is one pass over the narrow columns, no listing code.
         """
-        user = self.user_schema()
-        if user is None:
+        state = self.log_state()
+        if state["schema"] is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        data = self.spark.read.schema(T.StructType([*user.fields, *_META_FIELDS])).parquet(self.path)
+        data = self.spark.read.schema(T.StructType(_META_FIELDS)).parquet(self.path)
         files = data.select(
             INGEST_DATE, WRITE_ID, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")
-        ).join(self.commits().select(WRITE_ID), WRITE_ID, "left_semi")
+        )
+        files = self._committed(files, state)
         per_file = files.groupBy(INGEST_DATE, "_file", "_bytes").agg(F.count(F.lit(1)).alias("_rows"))
         return per_file.groupBy(INGEST_DATE).agg(
             F.count(F.lit(1)).alias("n_files"),
@@ -373,7 +382,7 @@ class KeyedTable:
     def batch_log(self) -> DataFrame:
         """Decisions for every landed batch handled by committed writes."""
         log = read_or_empty(self.spark, f"{self.path}/{BATCH_LOG}", BATCH_LOG_SCHEMA)
-        return log.join(self.commits().select(WRITE_ID), WRITE_ID, "left_semi")
+        return self._committed(log, self.log_state())
 
     # ---------------------------------------------------------- compaction
     def compact(self, dest: str, cluster: bool = True) -> "KeyedTable":
@@ -389,19 +398,33 @@ class KeyedTable:
         date it happens to hold, and keys come out sorted, so Parquet min/max
         statistics let a key lookup skip most row groups.
         """
+        return self._copied(dest, current_rows(self.stored(), self.keys), "compact", cluster)
+
+    def retain(self, dest: str, since: int | Column) -> "KeyedTable":
+        """Write a new table at ``dest`` that reads the same as of version ``since`` and later.
+
+        Rows from ``since`` on stay, tombstones included, and so do the rows
+        that were current just before it.  The same rules for ``dest`` hold
+        as in ``compact``, and the source is left untouched.
+        """
+        stored, since = self.stored(), F.lit(since)
+        before = current_rows(stored.where(col(ROW_VERSION) < since), self.keys)
+        return self._copied(dest, stored.where(col(ROW_VERSION) >= since).unionByName(before), "retain")
+
+    def _copied(self, dest: str, rows: DataFrame, kind: str, cluster: bool = True) -> "KeyedTable":
+        """A new table at ``dest`` with some of this table's rows and its whole batch log."""
         check_destination(dest, [self.path])
         target = KeyedTable(self.spark, dest, self.keys)
         if target.exists():
             raise BatchRejected("destination_exists", dest)
         state = self.log_state()
-        live = current_rows(self.stored(), self.keys)
         if cluster:
-            live = live.repartitionByRange(col(INGEST_DATE), *cols(self.keys)).sortWithinPartitions(
+            rows = rows.repartitionByRange(col(INGEST_DATE), *cols(self.keys)).sortWithinPartitions(
                 col(INGEST_DATE), *cols(self.keys)
             )
         write_id = uuid.uuid4().hex
         target.log_batches(self.batch_log().drop(WRITE_ID), write_id)
-        target.write_rows(live, "compact", state["max_version"], state=target.log_state(), write_id=write_id)
+        target.write_rows(rows, kind, state["max_version"], state=target.log_state(), write_id=write_id)
         target.keep_schema_if_empty()
         return target
 
