@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.llm.storage import small_batches
+from kvlake.llm.storage import saved, small_batches
 
 SEGMENT_BYTES = 16 << 20
 _BREAK = b"\r\n\r\n"
@@ -68,8 +68,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     small_batches(pages.sparkSession)
     rows = pages.select("page_id", F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    rows = rows.join(first, "digest")
+    repeated = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # written first, so that payloads needn't be shuffled when few of them repeat
+    rows = rows.join(saved(repeated, "repeated-payloads"), "digest", "left").withColumn("first_id", F.coalesce("first_id", "page_id"))
 
     def head(fields: dict[str, object]) -> bytes:
         lines = [f"{k}: {v}\r\n" for k, v in fields.items() if v is not None]
