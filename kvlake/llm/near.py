@@ -88,10 +88,12 @@ def _signatures(docs: DataFrame, length: int, tries: int) -> DataFrame:
                 cuts = np.concatenate([[0], np.cumsum(np.where(sizes > 0, tries, 0))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(nodes.ravel().view(np.int64)))
                 digests = pa.array(set_digests(prints, first), pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), digests, pa.array(sizes), lists], ["doc_id", "node", "size", "tries"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("text_hash"), digests, pa.array(sizes), lists], ["doc_id", "text_hash", "node", "size", "tries"]
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, node binary, size long, tries array<long>")
+    return docs.mapInArrow(run, f"doc_id {id_type}, text_hash long, node binary, size long, tries array<long>")
 
 
 def shared_shingles(rows: list[np.ndarray]) -> np.ndarray:
@@ -163,18 +165,50 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     words, or with a null text, has no partner.  Repeated rows are partners of
     each other.  An empty table gives an empty result.
     """
+    signed, found = _classes(docs, threshold, recall, tries)
+    return signed.select("doc_id", "node").join(found, "node", "left").select(
+        "doc_id", F.coalesce("class_first.doc_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
+    )
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999, tries: int = TRIES) -> DataFrame:
+    """One row of every class of near duplicates, with all columns: the one with the smallest ``doc_id``.
+
+    Null ids come last, and repeated rows count as one.  Ids may be shared by
+    different texts.  Documents without words have no duplicates, so all stay.
+    """
+    signed, found = _classes(docs, threshold, recall, tries)
+    own = signed.select("doc_id", "text_hash", "node").join(found, "node", "left")
+    first = F.col("text_hash").eqNullSafe(F.col("class_first.text_hash")) & F.col("doc_id").eqNullSafe(F.col("class_first.doc_id"))
+    kept = own.where(F.col("node").isNull() | first).groupBy(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    kept = saved(kept.agg(F.count("node").alias("copies")), "kept")
+    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"), F.struct("*").alias("doc"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    single = rows.join(kept.where("copies < 2"), same, "left_semi")
+    # a table of its own, mostly so small that only repeated rows are shuffled for it
+    repeated = rows.join(saved(kept.where("copies > 1"), "kept-repeated"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return single.unionByName(repeated).select("doc.*")
+
+
+def _classes(docs: DataFrame, threshold: float, recall: float, tries: int) -> tuple[DataFrame, DataFrame]:
+    """The signature of every row, and for each ``node``, a distinct set of shingles, its ``links`` and ``class_first``.
+
+    ``class_first`` names the class's first document by ``doc_id`` and ``text_hash``.
+    """
     small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     signed = saved(_signatures(texts, prefix_length(threshold, recall, tries), tries), "near-signatures")
     sets = signed.where("node IS NOT NULL").groupBy("node")
-    sets = saved(sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tries").alias("tries")), "near-sets")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    sets = saved(sets.agg(F.min(first).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tries").alias("tries")), "near-sets")
 
     below = sets.select("node", F.explode("tries").alias("trie"))
     shared = below.groupBy("trie").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     meet = below.join(shared, "trie").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = components(meet)
     roots = groups.select(F.col("root").alias("node"), "root").distinct()
-    members = saved(groups.unionByName(roots).join(sets.select("node", "first_id", "copies", "size"), "node"), "near-members")
+    members = saved(groups.unionByName(roots).join(sets.select("node", "first", "copies", "size"), "node"), "near-members")
 
     blocks = members.groupBy("root").agg(
         F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
@@ -184,19 +218,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     stars = compared.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     classes = components(stars)
-    found = sets.select("node", "first_id", "copies").join(links, "node", "left").join(classes, "node", "left")
+    found = sets.select("node", "first", "copies").join(links, "node", "left").join(classes, "node", "left")
     found = found.withColumn("root", F.coalesce("root", "node"))
-    names = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = found.join(names, "root").select("node", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    found = saved(found, "near-classes")
-    return signed.select("doc_id", "node").join(found, "node", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
-    )
+    names = found.groupBy("root").agg(F.min("first").alias("class_first"))
+    found = found.join(names, "root").select("node", "class_first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return signed, saved(found, "near-classes")
 
 
 def _linked_sets(texts: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets of a group, in pairs of blocks; ``node``, ``links`` and ``low`` per block pair."""
-    wanted = placed.select(F.col("first_id").alias("doc_id"), F.struct("node", "root", "copies", "block", "blocks").alias("member"))
+    wanted = placed.select(F.col("first.doc_id").alias("doc_id"), F.struct("node", "root", "copies", "block", "blocks").alias("member"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
