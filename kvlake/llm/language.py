@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from kvlake.llm.text import field, mix, slices
 GRAM_BYTES = 5
 SLOT_BITS = 20
 UNKNOWN = "und"
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +57,28 @@ def _slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """A fitted filter; its size doesn't depend on the training data."""
+    """A fitted filter; its size depends on the number of languages only."""
 
     languages: list[str]
     masks: np.ndarray
-    """One 64-bit language mask per slot."""
+    """A row for every 64 languages, with one 64-bit language mask per slot."""
+
+    @cached_property
+    def by_chance(self) -> list[float]:
+        """For each language, the share of foreign n-grams that it seems to know."""
+        bits = [(self.masks[i // MASK_BITS], np.uint64(1 << i % MASK_BITS)) for i in range(len(self.languages))]
+        return [np.count_nonzero(masks & bit) ** 2 / len(masks) ** 2 for masks, bit in bits]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Per text the language, ``und`` without letters, and the share of its n-grams that the language knows."""
         codes, first = _grams(texts)
         a, b = _slots(codes)
-        found = self.masks[a] & self.masks[b]
         total = np.diff(first)
         hits = np.zeros((len(self.languages), len(total)))
-        for i in range(len(self.languages)):
-            bit = np.uint64(1 << i)
-            by_chance = np.count_nonzero(self.masks & bit) ** 2 / len(self.masks) ** 2
+        for i, by_chance in enumerate(self.by_chance):
+            if i % MASK_BITS == 0:
+                found = self.masks[i // MASK_BITS][a] & self.masks[i // MASK_BITS][b]
+            bit = np.uint64(1 << i % MASK_BITS)
             counted = np.diff(np.concatenate([[0], np.cumsum((found & bit) != 0)])[first])
             hits[i] = (counted - by_chance * total) / (1 - by_chance)
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
@@ -83,7 +90,7 @@ class LanguageFilter:
 
 
 def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_language: int = 40_000) -> LanguageFilter:
-    """Learn from ``text`` and non-null ``lang``.
+    """Learn all languages of ``training`` from ``text`` and non-null ``lang``.
 
     At most about ``documents_per_language`` documents of each language are
     read, chosen by a hash of the text.  An n-gram counts as a language's own
@@ -92,13 +99,13 @@ def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_langu
     the filter.
     """
     labelled = training.select("text", F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES)}
-    languages = sorted(sizes)
+    sizes = saved(labelled.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), dtype=np.uint64)
     if not languages:
-        return LanguageFilter([], np.zeros(1 << SLOT_BITS, dtype=np.uint64))
+        return LanguageFilter([], masks)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    limits = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(1_000_000 * documents_per_language / n))])
-    sample = labelled.where(draw < limits[F.col("lang")])
+    sample = labelled.join(sizes, "lang").where(draw < F.floor(F.lit(1_000_000 * documents_per_language) / F.col("n"))).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,15 +121,18 @@ def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_langu
     counts = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     counts = saved(counts, "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("times").alias("total"))
-    rates = counts.where("times > 2").join(F.broadcast(totals), "lang")  # one row per language, 64 at most
+    rates = counts.where("times > 2").join(F.broadcast(totals), "lang")  # one row per language
     rates = rates.withColumn("rate", F.col("times") / F.col("total"))
     own = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("rate >= most / 10")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
-    chosen = own.withColumn("place", place).where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas()
-    masks = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-    for i, lang in enumerate(languages):
-        for slots in _slots(chosen.gram[chosen.lang == lang].to_numpy(dtype=np.int64).view(np.uint64)):
-            masks[slots] |= np.uint64(1 << i)
+    chosen = own.withColumn("place", place).where(F.col("place") <= grams_per_language).select("lang", "gram")
+    chosen = saved(chosen, "language-filter")
+    for row, mask in enumerate(masks):  # 64 languages at a time, which bounds what is collected
+        group = languages[row * MASK_BITS : (row + 1) * MASK_BITS]
+        grams = chosen.where(F.col("lang").isin(group)).toPandas()
+        for i, lang in enumerate(group):
+            for slots in _slots(grams.gram[grams.lang == lang].to_numpy(dtype=np.int64).view(np.uint64)):
+                mask[slots] |= np.uint64(1 << i)
     return LanguageFilter(languages, masks)
 
 
@@ -132,7 +142,7 @@ def identified(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     A null text or one without letters is ``und`` with score 0.  Only the text
     is looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB, whatever the training data
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB for every 64 languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

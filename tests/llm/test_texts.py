@@ -138,6 +138,17 @@ def test_languages_of_held_out_documents(table):
     assert {(r.lang_pred, r.score) for r in language.identified(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    r = random.Random(4)
+    rows = []
+    for i in range(70):  # made-up languages of 30 words each
+        own = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8)) for _ in range(30)]
+        rows += [(f"l{i:02}", " ".join(r.choices(own, k=60))) for _ in range(4)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = language.identified(docs, language.fit(docs)).select("doc.lang", "lang_pred", "score").collect()
+    assert len(found) == 280 and all(x.lang == x.lang_pred and x.score > 0.5 for x in found)
+
+
 @cache
 def tokenizer():
     from tokenizers import Tokenizer
