@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kvlake.llm.components import components
 from kvlake.llm.storage import saved, small_batches
-from kvlake.llm.text import Words, mix, read_words, run_prints, slices
+from kvlake.llm.text import Words, field, mix, read_words, run_prints, slices
 
 SHINGLE = 5
 TRIES = 20
@@ -227,10 +227,16 @@ def _classes(docs: DataFrame, threshold: float, recall: float, tries: int) -> tu
 
 def _linked_sets(texts: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets of a group, in pairs of blocks; ``node``, ``links`` and ``low`` per block pair."""
-    wanted = placed.select(F.col("first.doc_id").alias("doc_id"), F.struct("node", "root", "copies", "block", "blocks").alias("member"))
+    named = [F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")]
+    wanted = placed.select(*named, F.struct("node", "root", "copies", "block", "blocks").alias("member"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            nodes = field(batch, "member.node").to_pylist()
+            new = {n: i for i, n in enumerate(nodes) if n not in seen}  # repeated rows need no second comparison
+            seen.update(new)
+            batch = batch.take(pa.array(new.values(), pa.int64()))
             for rows in slices(batch, "text"):
                 prints, first = shingles(read_words(rows.column("text")))
                 own = pa.array(set_digests(prints, first), pa.binary())
@@ -261,7 +267,7 @@ def _linked_sets(texts: DataFrame, placed: DataFrame, threshold: float) -> DataF
                 [pa.array([nodes[i] for i in some], pa.binary()), pa.array(count[some].astype(np.int64)), pa.array(low, pa.binary())], ["node", "links", "low"]
             )
 
-    rows = texts.join(wanted, "doc_id").select("text", "member")
+    rows = texts.join(wanted, (F.col("text_hash") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text", "member")
     rows = rows.mapInArrow(sets, f"member {wanted.schema['member'].dataType.simpleString()}, own binary, shingles binary")
     rows = rows.where("own = member.node").select("member.*", "shingles")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

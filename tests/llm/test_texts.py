@@ -69,15 +69,17 @@ def near_classes(rows):
                 root[max(find(i), find(j))] = min(find(i), find(j))
     smallest = {}
     for i, r in enumerate(rows):
-        smallest[find(i)] = min(smallest.get(find(i), r.doc_id), r.doc_id)
-    return sorted((r.doc_id, smallest[find(i)], links[i]) for i, r in enumerate(rows))
+        smallest[find(i)] = min([x for x in (smallest.get(find(i)), r.doc_id) if x is not None], default=None)
+    return sorted([(r.doc_id, smallest[find(i)], links[i]) for i, r in enumerate(rows)], key=str)
 
 
 @pytest.mark.parametrize("block", [1500, 3])
 def test_near_duplicates(table, monkeypatch, block):
     monkeypatch.setattr(near, "BLOCK_DOCUMENTS", block)
     docs = table("documents")
-    assert sorted(map(tuple, near.near_duplicates(docs).collect())) == near_classes(docs.collect())
+    some_ids = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, F.col("doc_id")))
+    for rows in (docs, some_ids):
+        assert sorted(map(tuple, near.near_duplicates(rows).collect()), key=str) == near_classes(rows.collect())
 
 
 def test_shared_shingles():
