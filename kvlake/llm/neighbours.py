@@ -26,6 +26,9 @@ QUERY_BLOCK = 20_000
 
 CELL = 250
 MOST_PIVOTS = 1024
+CELL_BLOCK = 6 * CELL
+"""A cell is compared in blocks of about this many vectors at most."""
+
 CROWD = 60
 """A vector's neighbourhood is compared in blocks of about this many vectors."""
 
@@ -121,12 +124,14 @@ def _cells(nodes: DataFrame, kind: str, count: int) -> DataFrame:
         for batch in batches:
             near = (pivots * pivots).sum(axis=1) - 2 * _vectors(batch, "vec", kind) @ pivots.T
             places = np.argpartition(near, each - 1, axis=1)[:, :each].ravel()
-            rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), each)))
-            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), rows.column("node"), rows.column("vec")], ["place", "node", "vec"])
-
-    placed = nodes.select("node", "vec").mapInArrow(run, "place long, node long, vec binary")
-    blocks = max(1, round(count / (2 * CELL * len(pivots))))
-    return placed.withColumn("block", F.pmod(F.xxhash64("node", "place"), F.lit(blocks))).withColumn("radius", F.lit(float("inf")))
+            node = np.repeat(batch.column("node").to_numpy(), each)
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), pa.array(node)], ["place", "node"])
+
+    placed = saved(nodes.select("node", "vec").mapInArrow(run, "place long, node long"), "cells")
+    sizes = placed.groupBy("place").agg(F.ceil(F.count("*") / CELL_BLOCK).alias("blocks"))
+    placed = placed.join(F.broadcast(sizes), "place")  # one row per pivot
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node", "place"), F.col("blocks"))).drop("blocks")
+    return placed.join(nodes.select("node", "vec"), "node").withColumn("radius", F.lit(float("inf")))
 
 
 def neighbour_graph(nodes: DataFrame, kind: str, degree: int = DEGREE, most_rounds: int = 6, settled: float = 0.1) -> DataFrame:

@@ -55,6 +55,16 @@ def test_nearest_vectors(table):
     assert hits >= 0.9 * len(found)
 
 
+def test_crowded_cells_are_split(spark):
+    r = np.random.default_rng(2)
+    data = r.normal(size=(5000, 200)) * r.uniform(1, 3, (5000, 1))  # the shortest pivots are the nearest of most vectors
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(data)], "node long, vec binary")
+    cells = neighbours._cells(nodes, "<f8", len(data)).groupBy("place", "block").count().toPandas()
+    assert cells["count"].sum() == 3 * len(data)
+    assert cells.groupby("place")["count"].sum().max() > 2 * neighbours.CELL_BLOCK
+    assert cells["count"].max() < 1.2 * neighbours.CELL_BLOCK
+
+
 def test_few_or_equal_vectors(spark):
     rows = [(i, [1.0, 2.0] if i % 2 else [3.0, 1.0]) for i in range(6)] + [(6, None), (8, [0.0, 0.0]), (10, [float("nan"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
