@@ -1,9 +1,10 @@
 """Pack documents into training sequences next to documents that share their rare words.
 
-Each task reads its documents in runs of bounded size.  A run gets a BM25
-inverted index of its own, one shard of the corpus index: a seed document asks
-it for the unused documents that match its rarest tokens, and they fill the
-rest of the seed's window.  Nothing is shuffled.
+Documents meet through their rarest tokens, wherever they are stored, and each
+is linked to its best BM25 match.  Linked documents are brought together, then
+packed in runs of bounded size.  A run gets an inverted index of its own: a seed
+document asks it for the unused documents that match its rarest tokens, and they
+fill the rest of the seed's window.  Token frequencies are those of all documents.
 """
 
 from __future__ import annotations
@@ -17,19 +18,31 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvlake.llm.storage import small_batches
+from kvlake.llm.components import components
+from kvlake.llm.storage import saved, small_batches
 from kvlake.llm.text import slices
 from kvlake.llm.tokens import ID_TYPE, worker_tokenizer
 
 SHARD_TOKENS = 3_000_000
 QUERY_TERMS = 8
+CROWD = 64
+"""Documents that share a token are compared in blocks of about this many."""
+
 _K1, _B = 1.2, 0.75
 
 
+def _rarity(found_in: np.ndarray, documents: int) -> np.ndarray:
+    return np.log1p((documents - found_in + 0.5) / (found_in + 0.5))
+
+
 class ShardIndex:
-    """BM25 postings over the documents of one shard, given as arrays of token ids."""
+    """BM25 postings over the documents of one shard, given as arrays of token ids.
+
+    ``frequencies`` has the number of documents for each token, in the whole
+    corpus; without it, the shard's own numbers count.
+    """
 
-    def __init__(self, texts: list[np.ndarray]):
+    def __init__(self, texts: list[np.ndarray], frequencies: np.ndarray | None = None):
         n = len(texts)
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         doc = np.repeat(np.arange(n, dtype=np.int64), lengths)
@@ -40,13 +53,14 @@ class ShardIndex:
         self.begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
         self.end = np.append(self.begin[1:], len(token))
         found_in = self.end - self.begin
-        rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5))
+        everywhere = found_in if frequencies is None else frequencies[token[self.begin]]
+        rarity = _rarity(everywhere, n if frequencies is None else frequencies.max())
         term = np.repeat(np.arange(len(self.begin)), found_in)
         norm = _K1 * (1 - _B + _B * lengths / max(1.0, lengths.mean()))
         self.weight = rarity[term] * often * (_K1 + 1) / (often + norm[self.doc])
         # a document's query: its rarest terms that another document has too
         useful = np.flatnonzero(found_in[term] > 1)
-        order = useful[np.lexsort((found_in[term[useful]], self.doc[useful]))]
+        order = useful[np.lexsort((everywhere[term[useful]], self.doc[useful]))]
         self._terms = term[order]
         self._terms_of = np.searchsorted(self.doc[order], np.arange(n + 1))
 
@@ -61,7 +75,7 @@ class ShardIndex:
         return docs[np.argsort(-np.bincount(slot, self.weight[at]), kind="stable")]
 
 
-def fill_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(texts: list[np.ndarray], window: int, frequencies: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces ``(document, start, length)``; every token lies in exactly one.
 
     Whole windows of a long document stand alone.  What is left of each
@@ -76,7 +90,7 @@ def fill_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[in
             yield [(int(i), at, window)]
         start[i] = left[i] // window * window
         left[i] %= window
-    index = ShardIndex([t[s:] for t, s in zip(texts, start, strict=True)]) if left.any() else None
+    index = ShardIndex([t[s:] for t, s in zip(texts, start, strict=True)], frequencies) if left.any() else None
     next_seed, pieces = 0, []
     while True:
         while next_seed < len(texts) and not left[next_seed]:
@@ -111,6 +125,134 @@ def fill_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[in
         yield head
 
 
+def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id``, the token ``ids`` of the text and the end, and a ``row`` number of its own for every row."""
+    end = np.array([end_id], dtype=ID_TYPE).tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, row = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                ids = pa.array([e + end for e in encoder.encode(rows.column("text").to_pylist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.arange(row, row + len(rows))), ids], ["doc_id", "row", "ids"])
+                row += len(rows)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {id_type}, row long, ids binary")
+    return saved(rows, "packing-tokens")
+
+
+def document_frequencies(encoded: DataFrame) -> np.ndarray:
+    """In how many documents each token occurs; as long as the vocabulary."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << 16, dtype=np.int64)
+        for batch in batches:
+            for ids in batch.column("ids").to_pylist():
+                own = np.unique(np.frombuffer(ids, dtype=ID_TYPE))
+                if own[-1] >= len(found):
+                    found = np.pad(found, (0, int(own[-1])))
+                found[own] += 1
+        token = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(found[token])], ["token", "n"])
+
+    counts = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    frequencies = np.zeros(int(counts.token.max()) + 1 if len(counts) else 1, dtype=np.int64)
+    frequencies[counts.token.to_numpy(dtype=np.int64)] = counts.n
+    return frequencies
+
+
+def _rarest_terms(encoded: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
+    """The rarest tokens of each ``row`` that another document has too, rarest first, and their BM25 weights."""
+    mean = encoded.agg(F.avg(F.octet_length("ids"))).first()[0] or 1.0
+    shared = encoded.sparkSession.sparkContext.broadcast(frequencies)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found_in, documents = shared.value, shared.value.max()
+        for batch in batches:
+            terms, weights = [], []
+            for ids in batch.column("ids").to_pylist():
+                token, often = np.unique(np.frombuffer(ids, dtype=ID_TYPE), return_counts=True)
+                useful = np.flatnonzero((found_in[token] > 1) & (token != end_id))
+                best = useful[np.argsort(found_in[token[useful]], kind="stable")[:QUERY_TERMS]]
+                norm = _K1 * (1 - _B + _B * len(ids) / mean)
+                terms.append(token[best].astype(np.int32))
+                weights.append((_rarity(found_in[token[best]], documents) * often[best] * (_K1 + 1) / (often[best] + norm)).astype(np.float32))
+            lists = [pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *lists], ["row", "terms", "weights"])
+
+    return saved(encoded.select("row", "ids").mapInArrow(run, "row long, terms array<int>, weights array<float>"), "packing-terms")
+
+
+def _best_matches(terms: DataFrame) -> DataFrame:
+    """For each ``a``, the row ``b`` that matches its terms best among those it shares a block with.
+
+    Documents of a frequent term are split by their rarest other term, then at random.
+    """
+    other = F.when(F.col("i") > 0, F.get("terms", F.lit(0))).otherwise(F.coalesce(F.get("terms", F.lit(1)), F.lit(-1)))
+    postings = terms.select("row", "terms", "weights", F.posexplode("terms").alias("i", "term"))
+    sizes = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    postings = postings.join(F.broadcast(sizes), "term")  # no longer than the vocabulary
+    postings = postings.withColumn("other", F.when(F.col("n") > CROWD, other).otherwise(-1)).where("n > 1")
+    crowds = postings.groupBy("term", "other").agg(F.ceil(F.count("*") / CROWD).alias("blocks")).where("blocks > 1")
+    postings = postings.join(crowds, ["term", "other"], "left")
+    block = F.pmod(F.xxhash64("row"), F.coalesce("blocks", F.lit(1)))
+    postings = postings.select(F.xxhash64("term", "other", block).alias("block"), "row", "terms", "weights")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by block."""
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if not held:
+                return
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()
+            if not rows:
+                continue
+            block = rows[0].column("block").to_numpy()
+            whole = len(block) if batch is None else int(np.searchsorted(block, block[-1]))
+            if whole:
+                yield compare(rows[0].slice(0, whole), block[:whole])
+            held = [rows[0].slice(whole)]
+
+    def compare(rows: pa.RecordBatch, block: np.ndarray) -> pa.RecordBatch:
+        row, lists = rows.column("row").to_numpy(), rows.column("terms")
+        each = lists.value_lengths().to_numpy()
+        first = np.concatenate([[0], np.cumsum(each)])
+        term, weight = lists.flatten().to_numpy(), rows.column("weights").flatten().to_numpy()
+        cuts = np.flatnonzero(block[1:] != block[:-1]) + 1
+        found = [(row[:0], row[:0], np.zeros(0))]
+        for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(row)], strict=True):
+            if j - i > 1:
+                own = slice(first[i], first[j])
+                names, column = np.unique(term[own], return_inverse=True)
+                at = np.repeat(np.arange(j - i), each[i:j]), column
+                asked, held = np.zeros((2, j - i, len(names)))
+                asked[at], held[at] = 1, weight[own]
+                score = asked @ held.T
+                np.fill_diagonal(score, -1)
+                best = score.argmax(axis=1)
+                found.append((row[i:j], row[i:j][best], score[np.arange(j - i), best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b", "score"])
+
+    postings = postings.repartition("block").sortWithinPartitions("block", "row")
+    found = postings.mapInArrow(run, "a long, b long, score double")
+    return found.groupBy("a").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
+
+
+def _together(encoded: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
+    """All rows, dealt out and sorted so that linked documents follow each other, and groups with the same rarest term too."""
+    terms = _rarest_terms(encoded, frequencies, end_id)
+    groups = components(saved(_best_matches(terms), "packing-matches"))
+    placed = terms.select("row", F.get("terms", F.lit(0)).alias("topic")).join(groups.withColumnRenamed("node", "row"), "row", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "row"))
+    topics = placed.where("root = row").select("root", "topic")
+    placed = saved(placed.drop("topic").join(topics, "root"), "packing-places")
+    order = ["topic", "root", "row"]
+    return encoded.join(placed, "row").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
 def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack every whole text, ``end_id`` after it, into sequences of at most ``window`` tokens (a power of two).
 
@@ -121,12 +263,11 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
     null text has only the end id, repeated rows are packed one by one, and an
     empty table gives no rows.
     """
-    end = np.array([end_id], dtype=ID_TYPE).tobytes()
     columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def pack(keys: list[pa.Array], texts: list[np.ndarray], sequence: int) -> Iterator[pa.RecordBatch]:
         rows = []
-        for pieces in fill_windows(texts, window):
+        for pieces in fill_windows(texts, window, shared.value):
             offset = 0
             for i, start, length in pieces:
                 rows.append((i, start, length, len(texts[i]), sequence, offset, texts[i][start : start + length].tobytes()))
@@ -140,12 +281,12 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
+        sequence = TaskContext.get().partitionId() << 40
         keys, texts, total = [], [], 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "ids"):
                 keys.append(rows.column("doc_id"))
-                texts += [np.frombuffer(e + end, dtype=ID_TYPE) for e in encoder.encode(rows.column("text").to_pylist())]
+                texts += [np.frombuffer(ids, dtype=ID_TYPE) for ids in rows.column("ids").to_pylist()]
                 total += sum(map(len, texts[-len(rows) :]))
                 if total >= shard_tokens:
                     yield from pack(keys, texts, sequence)
@@ -155,6 +296,9 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
             yield from pack(keys, texts, sequence)
 
     small_batches(docs.sparkSession)
+    encoded = _encoded(docs, tokenizer, end_id)
+    frequencies = document_frequencies(encoded)
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in columns[1:-1]) + ", ids binary"
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
+    return _together(encoded, frequencies, end_id).mapInArrow(run, schema)

@@ -209,6 +209,19 @@ def test_packing_puts_documents_with_rare_words_in_common_together():
     assert all(len(topics) == 1 for topics in whole)
 
 
+def test_packing_finds_related_documents_in_other_partitions(spark):
+    r = random.Random(6)
+    vocabulary = sorted(t[1:] for t in tokenizer().get_vocab() if t[0] == "\u0120" and t[1:].isascii() and t[1:].isalpha())
+    r.shuffle(vocabulary)
+    topics = [vocabulary[20 * i : 20 * i + 20] for i in range(40)]
+    docs = [(i + 40 * copy, " ".join(r.choices(topics[i], k=200))) for copy in range(2) for i in range(40)]
+    pieces = packing.packed(spark.createDataFrame(docs, "doc_id long, text string"), TOKENIZER, end_id=1, window=512).collect()
+    sequences = defaultdict(set)
+    for p in pieces:
+        sequences[p.doc_id].add(p.sequence_id)
+    assert sum(bool(sequences[i] & sequences[i + 40]) for i in range(40)) >= 36
+
+
 def test_empty_tables(spark):
     empty = random_documents(spark, 1).limit(0)
     model = language.fit(empty)
