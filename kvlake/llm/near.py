@@ -1,9 +1,9 @@
 """Find near-duplicate documents: pairs whose sets of five-word shingles are at least 80% alike.
 
-Candidates come from a forest of MinHash prefix tries.  A trie sorts the
-documents by a signature, and documents below one node share the node's prefix.
-Prefixes are shortened until a pair at the threshold meets in at least one trie
-with the wanted probability.  All pairs of documents that meet, directly or
+Candidates come from banded MinHash.  Every band hashes a short signature, and
+documents with the same hash meet.  Signatures are so short that a pair at the
+threshold meets in at least one band with the wanted probability; the length
+follows from a formula and is the same for all data.  All pairs of documents that meet, directly or
 through others, are then compared exactly.
 """
 
