@@ -133,7 +133,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder, row = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = pa.array([e + end for e in encoder.encode(rows.column("text").to_pylist())], pa.binary())
+                ids = pa.array([e + end for e in encoder.encode(rows.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.arange(row, row + len(rows))), ids], ["doc_id", "row", "ids"])
                 row += len(rows)
 

@@ -13,10 +13,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.llm import archive, chat, language, mixing, near, neighbours, packing, quality, repeats, token_files
+from kvlake.llm import archive, byte_pairs, chat, filter_audit, language, mixing, near, neighbours, packing, quality, repeats, token_files
 from kvlake.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +95,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), lambda: F.col("vec_id") % 100 == 0, k=10)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents by a rank file and decode them again, with digests of the ids and of the decoded bytes."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    ids = byte_pairs.encoded(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    ids = ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decoded(ids, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order in which they may be applied."""
+    return filter_audit.audited(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -52,6 +52,11 @@ def run_prints(codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
     return mix(total * _powers(_INVERSE, len(codes))[start])
 
 
+def span_prints(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Fingerprint of each non-empty span of bytes."""
+    return run_prints(_BYTE_CODES[data], start, stop)
+
+
 @dataclass
 class Words:
     """The words of a slice of texts: byte ranges, fingerprints and where each text begins."""

@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         encoder, part, start = worker_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = _id_lists([e + end for e in encoder.encode(rows.column("text").to_pylist())])
+                ids = _id_lists([e + end for e in encoder.encode(rows.column("text"))])
                 offsets = ids.offsets.to_numpy()
                 starts = pa.array(start + offsets[:-1].astype(np.int64))
                 start += int(offsets[-1])

@@ -1,79 +1,55 @@
-"""Token ids of whole texts, at the speed of a dictionary lookup per word.
-
-A byte-level BPE tokenizer never merges across the start of white space, so a
-text can be cut there and every piece encoded on its own.  Pieces recur, hence
-each worker encodes a piece once and keeps its ids.
-"""
+"""Token ids of whole texts by a tokenizer file, encoding each word once."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from kvlake.llm.word_ids import ID_TYPE, WordIds
 
-# white space as the tokenizer's split pattern sees it
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-ID_TYPE = np.dtype("<u4")
+__all__ = ["ID_TYPE", "WordTokenizer", "worker_tokenizer"]
 
 
 class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` file and remembers the ids of short pieces.
+    """Encodes texts with a ``tokenizers`` file and remembers the ids of words.
 
     The file must hold a byte-level BPE without normaliser.  Strings of
     special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000, longest: int = 48):
+    def __init__(self, path: str, slots: int = 1 << 21):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._remembered, self._longest = remembered, longest
-        self._ids: dict[str, bytes] = {}
         tokens = self._tokenizer.get_vocab(with_added_tokens=True)
         self._starts_with_space = np.zeros(max(tokens.values()) + 1, dtype=bool)
-        self._starts_with_space[[i for t, i in tokens.items() if t[0] == "\u0120"]] = True
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, each with a space before it, in runs of one call each."""
-        runs = [words[i : i + 2000] for i in range(0, len(words), 2000)]
-        texts = ["".join([f" {w}" for w in run]) for run in runs]
-        for run, found in zip(runs, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, dtype=ID_TYPE)
+        self._starts_with_space[[i for t, i in tokens.items() if t[0] == "Ġ"]] = True
+        self._words = WordIds(self._learn, slots)
+
+    def _learn(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of each part; those that hold one space, before a word, are encoded in runs of one call each."""
+        plain = [p[0] == " " and p.rfind(" ") == 0 and not p[1:2].isspace() and len(p) > 1 for p in parts]
+        words = [p for p, ok in zip(parts, plain, strict=True) if ok]
+        texts = ["".join(words[i : i + 2000]) for i in range(0, len(words), 2000)]
+        others = [p for p, ok in zip(parts, plain, strict=True) if not ok]
+        found: list[bytes] = []
+        for run in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(run.ids, dtype=ID_TYPE)
             cuts = (np.append(np.flatnonzero(self._starts_with_space[ids]), len(ids)) * ID_TYPE.itemsize).tolist()
             data = ids.tobytes()
-            self._ids.update(zip(run, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+            found += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        rest = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        in_runs, alone = iter(found), (np.array(r.ids, dtype=ID_TYPE).tobytes() for r in rest)
+        return (next(in_runs if ok else alone) for ok in plain)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = [(t or "").split(" ") for t in texts]
-        new = set().union(*[words[1:] for words in split])
-        new -= self._ids.keys()
-        # a word that ends in white space, or is empty, isn't a piece: the next space belongs to it
-        new = [w for w in new if w and len(w) <= self._longest and not w[-1].isspace()]
-        self._learn(new)
-        for text, words in zip(texts, split, strict=True):
-            try:
-                if words[0][-1:].isspace():
-                    raise KeyError(words[0])
-                rest = b"".join(map(self._ids.__getitem__, words[1:]))
-                yield (self._encode(words[0]) if words[0] else b"") + rest
-            except KeyError:
-                yield b"".join(map(self._piece, _PIECE.findall(text or "")))
-        if len(self._ids) > self._remembered:  # what came first is mostly what comes often
-            for word in new:
-                del self._ids[word]
-
-    def _piece(self, piece: str) -> bytes:
-        known = self._ids.get(piece[1:]) if piece[0] == " " else None
-        return self._encode(piece) if known is None else known
+        return self._words.encode_each(texts)
 
 
 _loaded: dict[str, WordTokenizer] = {}
