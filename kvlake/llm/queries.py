@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.llm import archive, byte_pairs, chat, filter_audit, language, mixing, near, neighbours, packing, quality, repeats, token_files
+from kvlake.llm import archive, byte_pairs, chat, filter_audit, language, mixing, near, neighbours, packing, phrases, quality, repeats, token_files
 from kvlake.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -108,3 +108,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source, in every order in which they may be applied."""
     return filter_audit.audited(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    return phrases.phrases(_table(spark, folder, "documents"), most=2000, least=10)
