@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvlake.functions.columns import INGEST_DATE
-from kvlake.plans.landing import AUDIT, Landing, landed_history, replayed_table, validate
-from kvlake.plans.landing_sql import AUDIT_VALIDATION_CTES
+from kvlake.functions.columns import INGEST_DATE, IS_DELETED, ROW_VERSION, version_from_time
+from kvlake.operators.as_of import as_of
+from kvlake.plans.landing import AUDIT, STAFF, Landing, landed_history, replayed_table, validate
+from kvlake.plans.landing_sql import AUDIT_VALIDATION_BODY, AUDIT_VALIDATION_CTES, MILLIS, STAFF_HISTORY_CTES
 
 AUDIT_COLUMNS = ["batch_id", "event_ts", "actor", "action", "object_ref", "status_code", "detail", INGEST_DATE]
 EVENT_COLUMNS = ["event_ts", "actor", "action", "object_ref", "status_code", "detail"]
@@ -136,3 +137,40 @@ AUDIT_DISTINCT_OBJECTS_SQL = (
     AUDIT_VALIDATION_CTES
     + "\nSELECT ingest_date, CAST(count(DISTINCT object_ref) AS DOUBLE) AS approx_objects FROM appended GROUP BY 1"
 )
+
+
+STAFF_REFERENCE = "staff/"
+
+
+def audit_staff_at_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Events about employees, with the department and title that each employee had at that time."""
+    landing = Landing(spark, folder)
+    events = landed_history(landing, AUDIT).where(F.col("object_ref").startswith(STAFF_REFERENCE))
+    kept = ["batch_id", "event_ts", "actor", "action", "status_code", INGEST_DATE]
+    events = events.select(*kept, F.expr(f"substring(object_ref, {len(STAFF_REFERENCE) + 1})").alias("emp_id"))
+    staff = landed_history(landing, STAFF)
+    found = as_of(events, version_from_time(F.col("event_ts")), staff, ["emp_id"], [IS_DELETED, "dept", "title"])
+    live = ~F.col(f"record.{IS_DELETED}")
+    return found.select(
+        *kept,
+        "emp_id",
+        F.when(live, F.col(f"record.{ROW_VERSION}")).alias("staff_version"),
+        F.when(live, F.col("record.dept")).alias("dept"),
+        F.when(live, F.col("record.title")).alias("title"),
+    )
+
+
+AUDIT_STAFF_AT_EVENT_SQL = (
+    STAFF_HISTORY_CTES
+    + ","
+    + AUDIT_VALIDATION_BODY
+    + f""",
+e AS (
+  SELECT r.*, a.ingest_date, r.object_ref[7:] AS emp_id, {MILLIS.format(c="r.event_ts")} AS at
+  FROM audit_rows r JOIN au_v a USING (batch_id) WHERE a.reason IS NULL AND r.object_ref[1:6] = 'staff/'
+)
+SELECT e.batch_id, e.event_ts, e.actor, e.action, e.status_code, e.ingest_date, e.emp_id,
+       CASE WHEN NOT h.is_deleted THEN h.row_version END AS staff_version,
+       CASE WHEN NOT h.is_deleted THEN h.dept END AS dept, CASE WHEN NOT h.is_deleted THEN h.title END AS title
+FROM e ASOF LEFT JOIN hist h ON e.emp_id = h.emp_id AND e.at >= h.row_version"""
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvlake.functions.columns import IS_DELETED, INGEST_DATE, ROW_VERSION, folded_key, normalize_op, ntz_literal, version_from_time
@@ -18,7 +18,7 @@ from kvlake.operators.checks import unique_key_summary
 from kvlake.operators.merge import key_match
 from kvlake.operators.versions import current_rows, latest_per_key
 from kvlake.plans import keyed_jobs as kj
-from kvlake.plans.landing import HOLDING, Landing
+from kvlake.plans.landing import HOLDING, Landing, decided, landed_history
 from kvlake.plans.landing_sql import HOLDING_HISTORY_CTES, MILLIS, WS, change_feed_ctes, keyed_validation_ctes, snapshot_cte
 
 AS_OF = dt.datetime(2024, 3, 1)
@@ -151,6 +151,104 @@ UNION ALL SELECT {_HISTORY_COLUMNS} FROM old"""
 )
 
 
+def holding_partial_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdings history after compacting only the dates with the most dead rows."""
+    return kj.partial_compaction(spark, folder, HOLDING)
+
+
+HOLDING_PARTIAL_COMPACTION_SQL = (
+    HOLDING_HISTORY_CTES
+    + f""",
+marked AS (
+  SELECT *, NOT is_deleted AND row_version < max(row_version) OVER (PARTITION BY acct_id, instr_id) AS superseded FROM hist
+),
+per_date AS (SELECT ingest_date, count(*) FILTER (WHERE superseded) AS n FROM marked GROUP BY 1)
+SELECT {_HISTORY_COLUMNS} FROM marked
+WHERE NOT superseded OR ingest_date NOT IN (SELECT ingest_date FROM per_date WHERE n > (SELECT avg(n) FROM per_date))"""
+)
+
+
+def holding_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions and total quantity of each asset class at the end of every day, days without batches included.
+
+    Each key's last row of a day is compared with its last one before, which
+    gives what the day changed; running sums over the changes give the totals.
+    """
+    hist = kj.stored_history(spark, folder, HOLDING).select(*HOLDING.keys, "qty", ROW_VERSION, IS_DELETED, INGEST_DATE)
+    live = F.when(~F.col(IS_DELETED), F.struct("qty"))
+    ends = hist.groupBy(*HOLDING.keys, INGEST_DATE).agg(F.max_by(F.struct(live.alias("row")), ROW_VERSION).alias("now"))
+    before = F.lag("now.row").over(Window.partitionBy(*HOLDING.keys).orderBy(INGEST_DATE))  # a key has one row a day
+    changes = ends.select("instr_id", INGEST_DATE, F.col("now.row").alias("now"), before.alias("was"))
+
+    def change(count) -> Column:
+        return F.sum(F.coalesce(count("now"), F.lit(0)) - F.coalesce(count("was"), F.lit(0)))
+
+    by_day = _with_instruments(spark, folder, changes, ["asset_class"]).groupBy("asset_class", INGEST_DATE).agg(
+        change(lambda side: F.when(F.col(side).isNotNull(), 1)).alias("positions"),
+        change(lambda side: F.when(F.col(f"{side}.qty").isNotNull(), 1)).alias("valued"),
+        change(lambda side: F.col(f"{side}.qty").cast("decimal(30,4)")).cast("decimal(30,4)").alias("qty"),
+    )
+    # from here on there is one row for each day and asset class; each holds until the next one
+    by_class = Window.partitionBy("asset_class").orderBy(INGEST_DATE)
+    until = F.coalesce(F.date_sub(F.lead(INGEST_DATE).over(by_class), 1), F.max(INGEST_DATE).over(Window.partitionBy()))
+    totals = by_day.select(
+        "asset_class",
+        F.sequence(F.col(INGEST_DATE), until).alias("days"),
+        *[F.sum(c).over(by_class).alias(c) for c in ("positions", "valued", "qty")],
+    )
+    return totals.where("positions > 0").select(
+        F.explode("days").alias("day"),
+        "asset_class",
+        F.col("positions").cast("long").alias("n_positions"),
+        F.when(F.col("valued") > 0, F.col("qty")).cast("decimal(30,4)").alias("total_qty"),
+    )
+
+
+HOLDING_DAILY_TOTALS_SQL = (
+    HOLDING_HISTORY_CTES
+    + """,
+days AS (SELECT CAST(unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY)) AS DATE) AS day FROM hist),
+top AS (
+  SELECT day, acct_id, instr_id, arg_max(is_deleted, row_version) AS gone, arg_max({'q': qty}, row_version).q AS qty
+  FROM days JOIN hist ON ingest_date <= day GROUP BY ALL
+)
+SELECT day, asset_class, count(*) AS n_positions, CAST(sum(qty) AS DECIMAL(30,4)) AS total_qty
+FROM top LEFT JOIN instruments USING (instr_id) WHERE NOT gone GROUP BY ALL"""
+)
+
+
+REDELIVERED_VIEW = "holding_redelivered_batches"
+
+
+def holding_redelivery_undo(spark: SparkSession, folder: str) -> DataFrame:
+    """Current holdings as if no file had been applied a second time.
+
+    The batches left out are listed in the view ``holding_redelivered_batches``.
+    """
+    landing = Landing(spark, folder)
+    decisions = decided(landing, HOLDING)
+    accepted = decisions.where("accepted").join(landing.manifest.select("batch_id", "source_file"), "batch_id")
+    earlier = Window.partitionBy("source_file").orderBy("arrived_at", "batch_id")
+    again = accepted.withColumn("nth", F.row_number().over(earlier)).where("nth > 1")
+    again.select("batch_id", "source_file", "op", "arrived_at").createOrReplaceTempView(REDELIVERED_VIEW)
+    kept = landed_history(landing, HOLDING, decisions).join(again.select("batch_id"), "batch_id", "left_anti")
+    return current_rows(kept, HOLDING.keys).select(*HOLDING.keys, *PAYLOAD.split(", "), ROW_VERSION)
+
+
+HOLDING_REDELIVERY_UNDO_SQL = (
+    HOLDING_HISTORY_CTES
+    + """,
+again AS (
+  SELECT a.batch_id FROM acc a JOIN load_batches f USING (batch_id)
+  WHERE EXISTS (SELECT 1 FROM acc b JOIN load_batches g USING (batch_id)
+                WHERE g.source_file = f.source_file AND (b.arrived_at, b.batch_id) < (a.arrived_at, a.batch_id))
+),
+kept AS (SELECT * FROM hist WHERE batch_id NOT IN (SELECT batch_id FROM again))"""
+    + snapshot_cte("snap", "kept", ["acct_id", "instr_id"])
+    + f"\nSELECT acct_id, instr_id, {PAYLOAD}, row_version FROM snap"
+)
+
+
 def holding_kept_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Positions held at 2024-03-01 00:00 UTC and still held now, with both quantities."""
     hist = kj.stored_history(spark, folder, HOLDING).select(*HOLDING.keys, "qty", ROW_VERSION, IS_DELETED)

@@ -194,6 +194,15 @@ def history_retention(spark: SparkSession, folder: str, target: Target, since: d
     return kept.history().select(*cols(history_columns(target, landing.rows(target))))
 
 
+def partial_compaction(spark: SparkSession, folder: str, target: Target) -> DataFrame:
+    """The history after compacting the ingest dates that hold more superseded rows than the average date."""
+    landing, table = replayed(spark, folder, target)
+    per_date = table.superseded().groupBy(INGEST_DATE).agg(F.count_if("superseded").alias("n")).collect()  # one row a day
+    total = sum(r["n"] for r in per_date)
+    table.compact_dates([r[INGEST_DATE] for r in per_date if r["n"] * len(per_date) > total])
+    return table.history().select(*cols(history_columns(target, landing.rows(target))))
+
+
 def dead_rows_by_date(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Per ingest date: stored rows, current rows and rows compaction would drop."""
     _, table = replayed(spark, folder, target)

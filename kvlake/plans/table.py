@@ -13,6 +13,11 @@ only once their write is committed, so a write that dies half way leaves
 nothing behind that a reader would see, and a retry cannot duplicate rows.
 The stored schema also lets reads skip footer inference over many files.
 
+A write can also replace all rows of some ingest dates: its commit names the
+dates, and rows that earlier writes left there are no longer visible.  A writer
+that decides a batch again when more of it lands writes the batch anew; then
+only the rows of each batch's last write count (``revised_history``).
+
 Single writer: the version check is not a lock.  Run one writer per table.
 """
 
@@ -24,7 +29,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +52,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("schema", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("tag", T.StringType()),
+        T.StructField("replaced", T.ArrayType(T.DateType())),
     ]
 )
 
@@ -136,6 +142,8 @@ class KeyedTable:
             F.max_by("schema", "seq").alias("schema"),
             F.max_by("keys", "seq").alias("keys"),
             F.collect_list(WRITE_ID).alias("writes"),
+            F.collect_list(F.when(F.size("replaced") > 0, F.struct("seq", "replaced"))).alias("replacements"),
+            F.map_from_entries(F.collect_list(F.struct(WRITE_ID, "seq"))).alias("seqs"),
         ).first()
 
     def _committed(self, rows: DataFrame, state) -> DataFrame:
@@ -146,6 +154,19 @@ class KeyedTable:
         """
         return rows.where(col(WRITE_ID).isin(state["writes"]))
 
+    def _visible(self, rows: DataFrame, state) -> DataFrame:
+        """Committed rows, without those that a later write replaced with their whole ingest date.
+
+        A file holds the rows of one write, so its statistics let the scan skip it.
+        """
+        rows = self._committed(rows, state)
+        last = {day: r["seq"] for r in sorted(state["replacements"], key=lambda r: r["seq"]) for day in r["replaced"]}
+        for seq in sorted(set(last.values())):
+            days = [day for day, at in last.items() if at == seq]
+            older = [w for w, at in state["seqs"].items() if at < seq]
+            rows = rows.where(~(col(INGEST_DATE).isin(days) & col(WRITE_ID).isin(older)))
+        return rows
+
     def exists(self) -> bool:
         return self.log_state()["seq"] is not None
 
@@ -172,9 +193,9 @@ class KeyedTable:
         """True when a committed write carries ``tag`` (idempotent writers check this first)."""
         return not self.commits().where(F.col("tag") == tag).isEmpty()
 
-    def _commit(self, write_id: str, state, kind: str, max_version, user: T.StructType, tag=None) -> None:
+    def _commit(self, write_id: str, state, kind: str, max_version, user: T.StructType, tag=None, replaced=None) -> None:
         seq = (state["seq"] or 0) + 1
-        row = (write_id, seq, kind, self.keys, max_version, user.json(), dt.datetime.now(dt.timezone.utc), tag)
+        row = (write_id, seq, kind, self.keys, max_version, user.json(), dt.datetime.now(dt.timezone.utc), tag, replaced)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/{COMMITS}"
         )
@@ -187,9 +208,12 @@ class KeyedTable:
         state=None,
         write_id: str | None = None,
         tag: str | None = None,
+        replaced: Sequence[dt.date] | None = None,
     ) -> str:
         """Append stored rows (user columns plus version, deletion flag and date), then commit.
 
+        With ``replaced`` they stand for everything stored under these dates.
+
         Anything else written under the same ``write_id`` before this call
         (such as a batch log) becomes visible with the same commit.
         """
@@ -206,7 +230,7 @@ class KeyedTable:
         out = out.sortWithinPartitions(col(INGEST_DATE), *cols(self.keys or ()))
         write_by_date(out, self.path)
         versions = [v for v in (state["max_version"], max_version) if v is not None]
-        self._commit(write_id, state, kind, max(versions) if versions else None, user, tag)
+        self._commit(write_id, state, kind, max(versions) if versions else None, user, tag, list(replaced or ()) or None)
         return write_id
 
     def log_batches(self, decisions: DataFrame, write_id: str) -> DataFrame:
@@ -321,12 +345,27 @@ class KeyedTable:
         user = T.StructType.fromJson(json.loads(state["schema"]))
         schema = T.StructType([*user.fields, *_META_FIELDS])
         data = self.spark.read.schema(schema).parquet(self.path)
-        return self._committed(data, state).drop(WRITE_ID)
+        return self._visible(data, state).drop(WRITE_ID)
 
     def history(self) -> DataFrame:
         """All stored row versions, tombstones included."""
         return self.stored()
 
+    def last_decisions(self) -> DataFrame:
+        """The batch log with one row per batch, that of its last write."""
+        log = read_or_empty(self.spark, f"{self.path}/{BATCH_LOG}", BATCH_LOG_SCHEMA)
+        order = self.commits().select(WRITE_ID, "seq")
+        newest = Window.partitionBy("batch_id").orderBy(F.desc("seq"))
+        return log.join(order, WRITE_ID).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn", "seq")
+
+    def revised_history(self) -> DataFrame:
+        """Stored rows as the last write of each batch left them; rows carry their ``batch_id``."""
+        state = self.log_state()
+        user = T.StructType.fromJson(json.loads(state["schema"]))
+        data = self.spark.read.schema(T.StructType([*user.fields, *_META_FIELDS])).parquet(self.path)
+        last = self.last_decisions().where("accepted").select("batch_id", WRITE_ID)
+        return data.join(last, ["batch_id", WRITE_ID], "left_semi").select(*[c for c in data.columns if c != WRITE_ID])
+
     def rows(self) -> DataFrame:
         """A keyless table's rows with their ingest date."""
         return self.stored().drop(ROW_VERSION, IS_DELETED)
@@ -371,7 +410,7 @@ class KeyedTable:
         files = data.select(
             INGEST_DATE, WRITE_ID, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")
         )
-        files = self._committed(files, state)
+        files = self._visible(files, state)
         per_file = files.groupBy(INGEST_DATE, "_file", "_bytes").agg(F.count(F.lit(1)).alias("_rows"))
         return per_file.groupBy(INGEST_DATE).agg(
             F.count(F.lit(1)).alias("n_files"),
@@ -411,6 +450,28 @@ class KeyedTable:
         before = current_rows(stored.where(col(ROW_VERSION) < since), self.keys)
         return self._copied(dest, stored.where(col(ROW_VERSION) >= since).unionByName(before), "retain")
 
+    def superseded(self) -> DataFrame:
+        """Narrow stored rows (key, version, flag, date) with ``superseded``: a live row that a later version replaced."""
+        stored = self.stored().select(*cols(self.keys), ROW_VERSION, IS_DELETED, INGEST_DATE)
+        newest = stored.groupBy(*cols(self.keys)).agg(F.max(ROW_VERSION).alias("_newest"))
+        return stored.join(newest, self.keys).withColumn("superseded", ~col(IS_DELETED) & (col(ROW_VERSION) < F.col("_newest")))
+
+    def compact_dates(self, days: Sequence[dt.date]) -> None:
+        """Rewrite the given ingest dates without their superseded rows, in one commit.
+
+        Tombstones stay, so the snapshot is the same and later writes apply
+        as before.  Files of other dates are neither read for their payload
+        nor touched; until the commit readers see the old rows, then the new.
+        """
+        if not days:
+            return
+        state = self.log_state()
+        dead = self.superseded().where(F.col("superseded") & col(INGEST_DATE).isin(list(days)))
+        rows = self.stored().where(col(INGEST_DATE).isin(list(days)))
+        kept = rows.join(dead.select(*cols(self.keys), ROW_VERSION), [*self.keys, ROW_VERSION], "left_anti").select(*cols(rows.columns))
+        kept = kept.repartitionByRange(col(INGEST_DATE), *cols(self.keys))
+        self.write_rows(kept, "compact_dates", None, state=state, replaced=days)
+
     def _copied(self, dest: str, rows: DataFrame, kind: str, cluster: bool = True) -> "KeyedTable":
         """A new table at ``dest`` with some of this table's rows and its whole batch log."""
         check_destination(dest, [self.path])

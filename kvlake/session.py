@@ -15,20 +15,17 @@ def shared_root(spark: SparkSession) -> str:
 
     Every executor must see this folder, so on a cluster it has to be set
     (to HDFS, S3, ...).  Only a local-mode session without the setting gets
-    a fresh local folder, which is then also registered as its checkpoint
-    folder.
+    a fresh local folder, which then is its checkpoint folder as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="kvlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kvlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

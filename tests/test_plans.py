@@ -74,8 +74,9 @@ def test_date_filter_on_the_snapshot_does_not_prune(staff_table):
 
 def test_reports_read_only_the_columns_they_use(spark):
     p = plan(holding.holding_market_value(spark, data_dir("sf0.001")))
-    history_scan = [line for line in p.splitlines() if line.startswith("ReadSchema") and "row_version" in line][0]
-    assert "comment" not in history_scan and "tags" not in history_scan and "qty" in history_scan
+    row_scans = [line for line in p.splitlines() if line.startswith("ReadSchema") and "instr_id" in line and "batch_id" in line]
+    assert row_scans and any("qty" in scan for scan in row_scans)
+    assert all("comment" not in scan and "tags" not in scan for scan in row_scans)
 
 
 def test_house_account_filter_reaches_the_scan(spark):

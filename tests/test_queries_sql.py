@@ -2,10 +2,11 @@
 
 import pytest
 
-from kvlake.plans import audit, holding, manifest, staff, tables
+from kvlake.plans import audit, holding, load, manifest, staff, staff_master, tables
+from kvlake.streaming import jobs as streams
 from support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
-MODULES = (staff, holding, audit, manifest, tables)
+MODULES = (staff, staff_master, holding, audit, manifest, tables, load, streams)
 
 
 def _pairs():
