@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kvlake.functions.columns import IS_DELETED, INGEST_DATE, ROW_VERSION, folded_key, normalize_op, ntz_literal, version_from_time
 from kvlake.operators.checks import unique_key_summary
 from kvlake.operators.merge import key_match
+from kvlake.operators.typos import one_edit_apart
 from kvlake.operators.versions import current_rows, latest_per_key
 from kvlake.plans import keyed_jobs as kj
 from kvlake.plans.landing import HOLDING, Landing, decided, landed_history
@@ -376,6 +377,21 @@ FROM snap s WHERE NOT EXISTS (SELECT 1 FROM instruments i WHERE i.instr_id = s.i
 )
 
 
+def mistyped_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Positions of one account whose instrument codes are one typing error apart.
+
+    ``mistyped`` is the code that the instrument list lacks, NULL if it lacks
+    both or neither.
+    """
+    pairs = one_edit_apart(keys, ["acct_id"], "instr_id")
+    for side in ("instr_id", "other_instr_id"):
+        listed = known.select(F.col("instr_id").alias(side), F.lit(True).alias(f"{side}_known"))
+        pairs = pairs.join(listed, side, "left")
+    first, other = F.col("instr_id_known").isNotNull(), F.col("other_instr_id_known").isNotNull()
+    mistyped = F.when(~first & other, F.col("instr_id")).when(first & ~other, F.col("other_instr_id"))
+    return pairs.select("acct_id", "instr_id", "other_instr_id", mistyped.alias("mistyped"))
+
+
 def holding_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many current holdings carry each tag (a tag listed twice in a row counts once)."""
     snap = kj.current(spark, folder, HOLDING).select("tags")

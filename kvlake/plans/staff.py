@@ -19,7 +19,7 @@ from kvlake.operators.versions import current_rows, drop_meta, index_entries
 from kvlake.plans import keyed_jobs as kj
 from kvlake.plans.landing import STAFF, Landing
 from kvlake.plans.landing_sql import STAFF_HISTORY_CTES, WS, change_feed_ctes, keyed_validation_ctes, snapshot_cte
-from kvlake.sources.parquet import read_csv_batch, write_csv_batch
+from kvlake.sources.parquet import read_csv_batch, read_csv_checked, write_csv_batch
 from kvlake.session import new_work_dir
 
 AS_OF = dt.datetime(2024, 3, 1)
@@ -309,6 +309,18 @@ def staff_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 STAFF_CSV_ROUNDTRIP_SQL = f"SELECT batch_id, line_no, emp_id, {PAYLOAD} FROM staff_rows"
 
 
+def load_checked_csv(spark: SparkSession, files: str, dest: str) -> DataFrame:
+    """Load staff files of one folder per ``batch_id``, setting damaged records aside.
+
+    Readable rows go to ``<dest>/damaged=false``, damaged records with their
+    text to ``<dest>/damaged=true``; the result holds both, as stored.
+    """
+    found = read_csv_checked(spark, files, [c for c in STAFF_COLUMNS if c != "batch_id"])
+    found = found.withColumns({"batch_id": F.col("batch_id").cast("long"), "line_no": F.col("line_no").cast("int")})
+    found.withColumn("damaged", F.col("damaged_text").isNotNull()).write.partitionBy("damaged").parquet(dest)
+    return spark.read.schema(found.schema).parquet(dest).select(*STAFF_COLUMNS, "damaged_text")
+
+
 def staff_history_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored staff row version with the bookkeeping columns dropped."""
     _, table = kj.replayed(spark, folder, STAFF)

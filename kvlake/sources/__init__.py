@@ -4,6 +4,7 @@ from kvlake.sources.parquet import (
     publish,
     read_by_date,
     read_csv_batch,
+    read_csv_checked,
     read_or_empty,
     read_parquet,
     read_source,
@@ -20,6 +21,7 @@ __all__ = [
     "overlaps",
     "read_by_date",
     "read_csv_batch",
+    "read_csv_checked",
     "read_or_empty",
     "read_parquet",
     "read_source",

@@ -110,6 +110,21 @@ def read_csv_batch(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     )
 
 
+def read_csv_checked(spark: SparkSession, path: str, columns: Sequence[str], damaged: str = "damaged_text") -> DataFrame:
+    """Like ``read_csv_batch``, but a record with too few or too many fields doesn't pass for a row.
+
+    Such a record has its whole text, without the line end, in ``damaged`` and
+    NULL in all columns; readable records have NULL there.  Partition columns
+    of the path are filled either way.
+    """
+    reader = spark.read.schema(text_schema([*columns, damaged])).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", damaged)
+    rows = reader.options(header="true", multiLine="true", quote='"', escape='"', encoding="UTF-8", enforceSchema="true").options(
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
+    values = [F.when(col(damaged).isNull(), col(c)).alias(c) for c in columns]
+    return rows.select(*[c for c in rows.columns if c not in (*columns, damaged)], *values, col(damaged))
+
+
 def write_csv_batch(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as header CSV that ``read_csv_batch`` reads back unchanged.
 
