@@ -27,5 +27,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     table only when that is small.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
