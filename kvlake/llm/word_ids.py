@@ -1,7 +1,8 @@
 """Token ids of whole texts by looking up each word in arrays.
 
-A byte-level BPE never joins across a space that follows a word, so a text can
-be cut there and every part encoded on its own.  Parts recur, hence each worker
+A byte-level BPE joins neither across white space that follows a word nor a
+letter with the punctuation after it, so a text can be cut there and every part
+encoded on its own.  Parts recur, hence each worker
 encodes a part once.  Parts are known by a 64-bit fingerprint of their bytes,
 and their ids lie in one array, without a Python object for each.
 """
@@ -19,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 
 def _ends_in_space() -> np.ndarray:
-    """For the last two bytes before a space: whether they may end in white space, also beyond ASCII."""
+    """For the last two bytes before white space: whether they may end in white space, also beyond ASCII."""
     table = np.zeros((256, 256), dtype=bool)
     table[:, [9, 10, 11, 12, 13, 32]] = True
     for char in [*"\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]:
@@ -28,6 +29,10 @@ def _ends_in_space() -> np.ndarray:
 
 
 _SPACE_BEFORE = _ends_in_space()
+_BYTES = np.arange(256)
+_PUNCTUATION = np.isin(_BYTES, list(b".,;:!?)"))
+_MAY_BEGIN = _PUNCTUATION | np.isin(_BYTES, [10, 32])
+_LETTER = np.isin(_BYTES | 32, np.arange(97, 123)) & (_BYTES < 128)
 
 
 class WordIds:
@@ -83,9 +88,10 @@ class WordIds:
         bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(buffer or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        spaces = np.flatnonzero(data == 32)
-        spaces = spaces[spaces > 1]
-        cuts = spaces[~_SPACE_BEFORE[data[spaces - 2], data[spaces - 1]]]
+        cuts = np.flatnonzero(_MAY_BEGIN[data])
+        cuts = cuts[cuts > 1]
+        before = data[cuts - 1]
+        cuts = cuts[np.where(_PUNCTUATION[data[cuts]], _LETTER[before], ~_SPACE_BEFORE[data[cuts - 2], before])]
         begins = np.zeros(len(data) + 1, dtype=bool)
         begins[cuts] = begins[bounds] = True
         start = np.flatnonzero(begins[:-1])

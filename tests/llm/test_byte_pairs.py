@@ -11,7 +11,7 @@ from kvlake.llm import byte_pairs
 from kvlake.llm.byte_pairs import ID_TYPE, SPLIT_PATTERN, PairEncoder, read_ranks
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-LETTERS = ["a", "b", "e", "th", "ing", " ", " ", "  ", "\n", "\t", "é", "1", "!", "'s", "\x85", "\xa0", "　", "\x1c", "漢", "\0", "�"]
+LETTERS = ["a", "b", "e", "th", "ing", " ", " ", "  ", "\n", "\t", "é", "1", "!", ".", ")", "'s", "\x85", "\xa0", "　", "\x1c", "漢", "\0", "�"]
 
 
 @pytest.fixture(scope="module")

@@ -166,7 +166,7 @@ def direct_ids(texts, end):
 
 def test_word_tokenizer_equals_direct_encoding():
     r, encoder = random.Random(5), WordTokenizer(TOKENIZER, slots=128)
-    letters = ["a", "b", " ", " ", " ", "\n", "\t", "é", "1", "!", "'s", "\x85", "\xa0", "　", "\x1c", "漢", "<|endoftext|>", "\r"]
+    letters = ["a", "b", " ", " ", " ", "\n", "\t", "é", "1", "!", ".", ",", "'s", "\x85", "\xa0", "　", "\x1c", "漢", "<|endoftext|>", "\r"]
     for _ in range(1500):
         texts = ["".join(r.choice(letters) for _ in range(r.randint(0, 12))) for _ in range(3)]
         assert list(encoder.encode(texts)) == direct_ids(texts, [])
