@@ -1,10 +1,14 @@
 """Pack documents into training sequences next to documents that share their rare words.
 
-Documents meet through their rarest tokens, wherever they are stored, and each
-is linked to its best BM25 match.  Linked documents are brought together, then
-packed in runs of bounded size.  A run gets an inverted index of its own: a seed
-document asks it for the unused documents that match its rarest tokens, and they
-fill the rest of the seed's window.  Token frequencies are those of all documents.
+Every window's worth of a long document is a sequence of its own.  What is left
+of each document, its tail, goes with related tails.  Tails meet through their
+rarest tokens, wherever they are stored, and each is linked to its best BM25
+match.  Linked tails are brought together, then packed in runs of bounded size.
+A run gets an inverted index of its own: a seed asks it for the unused tails
+that match its rarest tokens, and they fill the rest of the seed's window.
+
+All of that works on rows with a tail's length and rarest tokens.  The token ids
+are moved once, when the finished places are joined to them.
 """
 
 from __future__ import annotations
@@ -25,44 +29,34 @@ from kvlake.llm.tokens import ID_TYPE, worker_tokenizer
 
 SHARD_TOKENS = 3_000_000
 QUERY_TERMS = 8
+INDEX_TERMS = 32
+"""A tail is found by this many of its rarest tokens, and asks by the rarest ``QUERY_TERMS`` that others have too."""
 CROWD = 64
-"""Documents that share a token are compared in blocks of about this many."""
+"""Tails that share a token are compared in blocks of about this many."""
+MOST_PARTITIONS = 20_000
+SHARED_SEQUENCES = 1 << 62
+"""Sequences of several documents are numbered from here, whole windows of one document from 0."""
 
 _K1, _B = 1.2, 0.75
 
 
-def _rarity(found_in: np.ndarray, documents: int) -> np.ndarray:
-    return np.log1p((documents - found_in + 0.5) / (found_in + 0.5))
-
-
 class ShardIndex:
-    """BM25 postings over the documents of one shard, given as arrays of token ids.
+    """BM25 postings of one shard.
 
-    ``frequencies`` has the number of documents for each token, in the whole
-    corpus; without it, the shard's own numbers count.
+    ``each`` has the number of terms of every document; ``terms``, rarest
+    first, and their ``weights`` follow each other, document by document.
     """
 
-    def __init__(self, texts: list[np.ndarray], frequencies: np.ndarray | None = None):
-        n = len(texts)
-        lengths = np.array([len(t) for t in texts], dtype=np.int64)
-        doc = np.repeat(np.arange(n, dtype=np.int64), lengths)
-        pairs = np.sort(np.concatenate(texts).astype(np.int64) * n + doc)
-        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-        often = np.diff(np.append(first, len(pairs)))
-        token, self.doc = np.divmod(pairs[first], n)
-        self.begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-        self.end = np.append(self.begin[1:], len(token))
-        found_in = self.end - self.begin
-        everywhere = found_in if frequencies is None else frequencies[token[self.begin]]
-        rarity = _rarity(everywhere, n if frequencies is None else frequencies.max())
-        term = np.repeat(np.arange(len(self.begin)), found_in)
-        norm = _K1 * (1 - _B + _B * lengths / max(1.0, lengths.mean()))
-        self.weight = rarity[term] * often * (_K1 + 1) / (often + norm[self.doc])
-        # a document's query: its rarest terms that another document has too
-        useful = np.flatnonzero(found_in[term] > 1)
-        order = useful[np.lexsort((everywhere[term[useful]], self.doc[useful]))]
-        self._terms = term[order]
-        self._terms_of = np.searchsorted(self.doc[order], np.arange(n + 1))
+    def __init__(self, each: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        order = np.argsort(terms, kind="stable")
+        new = np.diff(terms[order], prepend=-1) != 0
+        self._doc, self._weight = np.repeat(np.arange(len(each)), each)[order], weights[order]
+        self._begin = np.append(np.flatnonzero(new), len(terms))
+        number = np.empty(len(terms), dtype=np.int64)
+        number[order] = np.cumsum(new) - 1
+        useful = np.diff(self._begin)[number] > 1  # another document has the term too
+        self._terms = number[useful]
+        self._terms_of = np.append(0, np.cumsum(useful))[np.append(0, np.cumsum(each))]
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Documents that share the seed's rarest terms, best match first."""
@@ -70,35 +64,27 @@ class ShardIndex:
         terms = self._terms[a : min(self._terms_of[seed + 1], a + QUERY_TERMS)]
         if not len(terms):
             return terms
-        at = np.concatenate([np.arange(self.begin[t], self.end[t]) for t in terms])
-        docs, slot = np.unique(self.doc[at], return_inverse=True)
-        return docs[np.argsort(-np.bincount(slot, self.weight[at]), kind="stable")]
+        at = np.concatenate([np.arange(self._begin[t], self._begin[t + 1]) for t in terms])
+        docs, slot = np.unique(self._doc[at], return_inverse=True)
+        return docs[np.argsort(-np.bincount(slot, self._weight[at]), kind="stable")]
 
 
-def fill_windows(texts: list[np.ndarray], window: int, frequencies: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(lengths: np.ndarray, index: ShardIndex, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces ``(document, start, length)``; every token lies in exactly one.
 
-    Whole windows of a long document stand alone.  What is left of each
-    document is a seed or fills a seed's window; the last one to fit is cut,
-    and its rest stays available.  Only the last sequence can be short, and it
-    is split at powers of two, so that no padding is needed.
+    Each document is a seed or fills a seed's window; the last one to fit is
+    cut, and its rest stays available.  Only the last sequence can be short,
+    and it is split at powers of two, so that no padding is needed.
     """
-    start = np.zeros(len(texts), dtype=np.int64)
-    left = np.array([len(t) for t in texts], dtype=np.int64)
-    for i in np.flatnonzero(left >= window):
-        for at in range(0, left[i] - window + 1, window):
-            yield [(int(i), at, window)]
-        start[i] = left[i] // window * window
-        left[i] %= window
-    index = ShardIndex([t[s:] for t, s in zip(texts, start, strict=True)], frequencies) if left.any() else None
+    start, left = np.zeros(len(lengths), dtype=np.int64), lengths.copy()
     next_seed, pieces = 0, []
     while True:
-        while next_seed < len(texts) and not left[next_seed]:
+        while next_seed < len(left) and not left[next_seed]:
             next_seed += 1
-        if next_seed == len(texts):
+        if next_seed == len(left):
             break
         pieces, room = [], window
-        for i in chain([next_seed], index.neighbours(next_seed).tolist(), range(next_seed + 1, len(texts))):
+        for i in chain([next_seed], index.neighbours(next_seed).tolist(), range(next_seed + 1, len(left))):
             if left[i]:
                 length = int(min(left[i], room))
                 pieces.append((i, int(start[i]), length))
@@ -125,25 +111,37 @@ def fill_windows(texts: list[np.ndarray], window: int, frequencies: np.ndarray |
         yield head
 
 
-def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id``, the token ``ids`` of the text and the end, and a ``row`` number of its own for every row."""
+def _encoded(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
+    """The token ids of every text and the end, in segments of ``window`` tokens; a text's last one may be shorter.
+
+    Every segment has a ``row`` number of its own.
+    """
     end = np.array([end_id], dtype=ID_TYPE).tobytes()
+    width = ID_TYPE.itemsize
+    names = ["doc_id", "row", "start", "length", "doc_tokens", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = pa.array([e + end for e in encoder.encode(rows.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.arange(row, row + len(rows))), ids], ["doc_id", "row", "ids"])
-                row += len(rows)
+                texts = [ids + end for ids in encoder.encode(rows.column("text"))]
+                tokens = np.array([len(ids) // width for ids in texts])
+                segments = -(-tokens // window)
+                owner = np.repeat(np.arange(len(texts)), segments)
+                start = (np.arange(len(owner)) - np.repeat(np.cumsum(segments) - segments, segments)) * window
+                ids = [texts[i][a * width : (a + window) * width] for i, a in zip(owner.tolist(), start.tolist(), strict=True)]
+                numbers = [np.arange(row, row + len(owner)), start, np.minimum(tokens[owner] - start, window), tokens[owner]]
+                arrays = [rows.column("doc_id").take(pa.array(owner)), *map(pa.array, numbers), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names)
+                row += len(owner)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {id_type}, row long, ids binary")
-    return saved(rows, "packing-tokens")
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    return saved(rows.mapInArrow(run, f"doc_id {id_type}, row long, start long, length long, doc_tokens long, ids binary"), "packing-tokens")
 
 
-def document_frequencies(encoded: DataFrame) -> np.ndarray:
-    """In how many documents each token occurs; as long as the vocabulary."""
+def segment_frequencies(encoded: DataFrame) -> np.ndarray:
+    """In how many segments each token occurs; as long as the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << 16, dtype=np.int64)
@@ -162,26 +160,27 @@ def document_frequencies(encoded: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _rarest_terms(encoded: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
-    """The rarest tokens of each ``row`` that another document has too, rarest first, and their BM25 weights."""
-    mean = encoded.agg(F.avg(F.octet_length("ids"))).first()[0] or 1.0
-    shared = encoded.sparkSession.sparkContext.broadcast(frequencies)
+def _rarest_terms(tails: DataFrame, frequencies: np.ndarray, segments: int, mean: float, end_id: int) -> DataFrame:
+    """The rarest tokens of each ``row`` that another segment has too, rarest first, and their BM25 weights."""
+    shared = tails.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found_in, documents = shared.value, shared.value.max()
+        found_in = shared.value
+        rarity = np.log1p((segments - found_in + 0.5) / (found_in + 0.5))
         for batch in batches:
             terms, weights = [], []
             for ids in batch.column("ids").to_pylist():
                 token, often = np.unique(np.frombuffer(ids, dtype=ID_TYPE), return_counts=True)
                 useful = np.flatnonzero((found_in[token] > 1) & (token != end_id))
-                best = useful[np.argsort(found_in[token[useful]], kind="stable")[:QUERY_TERMS]]
-                norm = _K1 * (1 - _B + _B * len(ids) / mean)
+                best = useful[np.argsort(found_in[token[useful]], kind="stable")[:INDEX_TERMS]]
+                norm = _K1 * (1 - _B + _B * len(ids) / ID_TYPE.itemsize / mean)
                 terms.append(token[best].astype(np.int32))
-                weights.append((_rarity(found_in[token[best]], documents) * often[best] * (_K1 + 1) / (often[best] + norm)).astype(np.float32))
+                weights.append((rarity[token[best]] * often[best] * (_K1 + 1) / (often[best] + norm)).astype(np.float32))
             lists = [pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *lists], ["row", "terms", "weights"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), *lists], ["row", "length", "terms", "weights"])
 
-    return saved(encoded.select("row", "ids").mapInArrow(run, "row long, terms array<int>, weights array<float>"), "packing-terms")
+    rows = tails.select("row", "length", "ids").mapInArrow(run, "row long, length long, terms array<int>, weights array<float>")
+    return saved(rows, "packing-terms")
 
 
 def _best_matches(terms: DataFrame) -> DataFrame:
@@ -241,64 +240,77 @@ def _best_matches(terms: DataFrame) -> DataFrame:
     return found.groupBy("a").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
 
 
-def _together(encoded: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
-    """All rows, dealt out and sorted so that linked documents follow each other, and groups with the same rarest term too."""
-    terms = _rarest_terms(encoded, frequencies, end_id)
-    groups = components(saved(_best_matches(terms), "packing-matches"))
+def _together(terms: DataFrame, partitions: int) -> DataFrame:
+    """All tails, dealt out and sorted so that linked ones follow each other, and groups with the same rarest term too."""
+    asked = terms.select("row", *[F.slice(c, 1, QUERY_TERMS).alias(c) for c in ("terms", "weights")])
+    groups = components(saved(_best_matches(asked), "packing-matches"))
     placed = terms.select("row", F.get("terms", F.lit(0)).alias("topic")).join(groups.withColumnRenamed("node", "row"), "row", "left")
     placed = placed.withColumn("root", F.coalesce("root", "row"))
     topics = placed.where("root = row").select("root", "topic")
     placed = saved(placed.drop("topic").join(topics, "root"), "packing-places")
     order = ["topic", "root", "row"]
-    return encoded.join(placed, "row").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+    return terms.join(placed, "row").repartitionByRange(partitions, *order).sortWithinPartitions(*order).select(terms.columns)
 
 
-def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Pack every whole text, ``end_id`` after it, into sequences of at most ``window`` tokens (a power of two).
-
-    One row per piece of a document: ``doc_id``; ``start``, its tokens before
-    the piece; ``length``; ``doc_tokens``; ``sequence_id`` and the piece's
-    ``offset`` there; ``ids``, the tokens as little-endian unsigned 32-bit
-    integers.  Sequences are full, or as long as a smaller power of two.  A
-    null text has only the end id, repeated rows are packed one by one, and an
-    empty table gives no rows.
-    """
-    columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+def _shared_windows(tails: DataFrame, window: int, shard_tokens: int) -> DataFrame:
+    """Pack tails in their order: ``row``, ``at`` and ``size`` of every piece, its ``sequence_id`` and ``offset``."""
+    names = ["row", "at", "size", "sequence_id", "offset"]
 
-    def pack(keys: list[pa.Array], texts: list[np.ndarray], sequence: int) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for pieces in fill_windows(texts, window, shared.value):
+    def pack(held: list[pa.RecordBatch], sequence: int) -> pa.RecordBatch:
+        shard = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        terms, weights = shard.column("terms"), shard.column("weights")
+        index = ShardIndex(terms.value_lengths().to_numpy(), terms.flatten().to_numpy(), weights.flatten().to_numpy())
+        pieces = []
+        for own in fill_windows(shard.column("length").to_numpy(), index, window):
             offset = 0
-            for i, start, length in pieces:
-                rows.append((i, start, length, len(texts[i]), sequence, offset, texts[i][start : start + length].tobytes()))
-                offset += length
+            for i, at, size in own:
+                pieces.append((i, at, size, sequence, offset))
+                offset += size
             sequence += 1
-        for a in range(0, len(rows), 5000):
-            i, *rest = zip(*rows[a : a + 5000], strict=True)
-            ids = pa.array(rest.pop(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(keys).take(pa.array(i)), *[pa.array(x, pa.int64()) for x in rest], ids], columns
-            )
+        i, *rest = np.array(pieces, dtype=np.int64).T
+        return pa.RecordBatch.from_arrays([shard.column("row").take(pa.array(i)), *map(pa.array, rest)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 40
-        keys, texts, total = [], [], 0
+        sequence = SHARED_SEQUENCES + (TaskContext.get().partitionId() << 40)
+        held, total = [], 0
         for batch in batches:
-            for rows in slices(batch, "ids"):
-                keys.append(rows.column("doc_id"))
-                texts += [np.frombuffer(ids, dtype=ID_TYPE) for ids in rows.column("ids").to_pylist()]
-                total += sum(map(len, texts[-len(rows) :]))
-                if total >= shard_tokens:
-                    yield from pack(keys, texts, sequence)
-                    sequence += total // window + window.bit_length()
-                    keys, texts, total = [], [], 0
-        if texts:
-            yield from pack(keys, texts, sequence)
+            if len(batch):
+                held.append(batch)
+                total += int(batch.column("length").to_numpy().sum())
+            if total >= shard_tokens:
+                yield pack(held, sequence)
+                sequence += total // window + window.bit_length()
+                held, total = [], 0
+        if held:
+            yield pack(held, sequence)
+
+    return saved(tails.mapInArrow(run, ", ".join(f"{n} long" for n in names)), "packing-pieces")
+
+
+def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Pack every whole text, ``end_id`` after it, into sequences of at most ``window`` tokens (a power of two).
 
+    One row per piece of a document: ``doc_id``; ``start``, its tokens before
+    the piece; ``length``; ``doc_tokens``; ``sequence_id`` and the piece's
+    ``offset`` there; ``ids``, the tokens as little-endian unsigned 32-bit
+    integers.  Sequences are full, or as long as a smaller power of two; their
+    pieces come in any order.  A null text has only the end id, repeated rows
+    are packed one by one, and an empty table gives no rows.
+    """
     small_batches(docs.sparkSession)
-    encoded = _encoded(docs, tokenizer, end_id)
-    frequencies = document_frequencies(encoded)
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in columns[1:-1]) + ", ids binary"
-    return _together(encoded, frequencies, end_id).mapInArrow(run, schema)
+    encoded = _encoded(docs, tokenizer, end_id, window)
+    segments, tokens, in_tails = encoded.agg(F.count("*"), F.sum("length"), F.sum(F.when(F.col("length") < window, F.col("length")))).first()
+    tails = encoded.where(F.col("length") < window)
+    terms = _rarest_terms(tails, segment_frequencies(encoded), segments, (tokens or 1) / (segments or 1), end_id)
+    partitions = min((in_tails or 0) // shard_tokens + 1, MOST_PARTITIONS)
+    pieces = _shared_windows(_together(terms, partitions), window, shard_tokens)
+
+    width = ID_TYPE.itemsize
+    whole = encoded.where(F.col("length") == window).select(
+        "doc_id", "start", "length", "doc_tokens", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids"
+    )
+    ids = F.substr("ids", (F.col("at") * width + 1).cast("int"), (F.col("size") * width).cast("int")).alias("ids")
+    shared = tails.join(pieces, "row").select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.col("size").alias("length"), "doc_tokens", "sequence_id", "offset", ids
+    )
+    return whole.unionByName(shared)

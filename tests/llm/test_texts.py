@@ -204,8 +204,9 @@ def test_packing_keeps_every_token_once(table):
 
 
 def test_packing_puts_documents_with_rare_words_in_common_together():
-    texts = [np.array([100 + i % 5] * 4 + [1, 2, 3, 4]) for i in range(20)]
-    whole = [{texts[i][0] for i, _, _ in p} for p in packing.fill_windows(texts, 32)]
+    terms = np.array([[100 + i % 5, 1, 2, 3, 4] for i in range(20)])  # rarest first
+    index = packing.ShardIndex(np.full(20, 5), terms.ravel(), np.tile([4.0, 1, 1, 1, 1], 20))
+    whole = [{terms[i][0] for i, _, _ in p} for p in packing.fill_windows(np.full(20, 8), index, 32)]
     assert all(len(topics) == 1 for topics in whole)
 
 
