@@ -38,6 +38,20 @@ def test_archives_hold_every_page(spark, table, segment):
     assert sorted(map(tuple, archive.archive_index(spark, path).collect())) == want
 
 
+def test_archives_keep_repeated_large_pages_apart(spark):
+    texts = [(1, "a" * 1200), (1, "a" * 1200), (1, "b" * 1700), (2, "a" * 1200), (None, "c" * 900), (3, "b" * 1700), (4, "d" * 500)]
+    pages = spark.createDataFrame([(i, None, t) for i, t in texts], "page_id long, url string, html string").repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="kvlake-test-"), "archives")
+    archive.write_archives(pages, path, segment_bytes=500)
+    found = [(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in archive.archive_index(spark, path).collect()]
+    digest = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for _, t in texts}
+    assert sorted(found, key=str) == sorted([(i, len(t), digest[t], 1 if i in (2, 3) else None) for i, t in texts], key=str)
+    records = archive.read_chunks(spark, path)
+    assert records.agg(F.max(F.octet_length("payload"))).first()[0] == 500
+    archive.write_archives(pages.limit(0), path + "-empty")
+    assert archive.archive_index(spark, path + "-empty").count() == 0
+
+
 def test_nearest_vectors(table):
     vectors = table("embeddings")
     rows = [(r.vec_id, np.array(r.embedding, dtype=float)) for r in vectors.collect() if r.embedding and None not in r.embedding]
