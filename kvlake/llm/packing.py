@@ -69,6 +69,12 @@ class ShardIndex:
         return docs[np.argsort(-np.bincount(slot, self._weight[at]), kind="stable")]
 
 
+def _unused(left: np.ndarray, first: int, step: int = 1024) -> Iterator[int]:
+    """Documents from ``first`` on that have tokens left."""
+    for at in range(first, len(left), step):
+        yield from (np.flatnonzero(left[at : at + step]) + at).tolist()
+
+
 def fill_windows(lengths: np.ndarray, index: ShardIndex, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces ``(document, start, length)``; every token lies in exactly one.
 
@@ -84,7 +90,7 @@ def fill_windows(lengths: np.ndarray, index: ShardIndex, window: int) -> Iterato
         if next_seed == len(left):
             break
         pieces, room = [], window
-        for i in chain([next_seed], index.neighbours(next_seed).tolist(), range(next_seed + 1, len(left))):
+        for i in chain([next_seed], index.neighbours(next_seed).tolist(), _unused(left, next_seed + 1)):
             if left[i]:
                 length = int(min(left[i], room))
                 pieces.append((i, int(start[i]), length))
