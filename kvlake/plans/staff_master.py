@@ -34,16 +34,21 @@ def read_date(text: Column) -> Column:
     return F.when(iso.rlike(_whole(ISO_DATE)), iso).try_cast("date")
 
 
-def cleaned(history: DataFrame) -> DataFrame:
-    """One row per live employee, its texts without surrounding white space, still as text.
+def counting_rows(history: DataFrame) -> DataFrame:
+    """The stored row that counts for each employee, which may be a tombstone.
 
     Ids that differ only in case or surrounding white space are one employee;
     of rows with equal versions that with the smallest id as landed counts.
     """
     rows = history.withColumns({"_raw": F.col("emp_id"), "emp_id": folded_key(F.col("emp_id"))})
-    newest = newest_per_key(rows, ["emp_id"], [F.col(ROW_VERSION).desc(), F.col("_raw")]).where(~F.col(IS_DELETED))
+    return newest_per_key(rows, ["emp_id"], [F.col(ROW_VERSION).desc(), F.col("_raw")]).drop("_raw")
+
+
+def cleaned(history: DataFrame) -> DataFrame:
+    """One row per live employee, its texts without surrounding white space, still as text."""
     upper = {c: folded_key(F.col(c)) for c in ("dept", "manager_id")}
-    return newest.select("emp_id", *[upper.get(c, strip(F.col(c))).alias(c) for c in TEXTS])
+    live = counting_rows(history).where(~F.col(IS_DELETED))
+    return live.select("emp_id", *[upper.get(c, strip(F.col(c))).alias(c) for c in TEXTS])
 
 
 def typed(clean: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def staff_master_publish(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.read()
 
 
-_MASTER = (
+MASTER_CTES = (
     STAFF_HISTORY_CTES
     + f""",
 top AS (
@@ -94,7 +99,7 @@ parsed AS (
 )"""
 )
 STAFF_MASTER_PUBLISH_SQL = (
-    _MASTER + "\nSELECT emp_id, name, dept, title, amount AS salary, manager_id, hired AS hire_date, location, email FROM parsed"
+    MASTER_CTES + "\nSELECT emp_id, name, dept, title, amount AS salary, manager_id, hired AS hire_date, location, email FROM parsed"
 )
 
 
@@ -104,7 +109,7 @@ def staff_unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STAFF_UNREADABLE_VALUES_SQL = (
-    _MASTER
+    MASTER_CTES
     + """
 SELECT emp_id, 'salary' AS field, salary AS text FROM parsed WHERE salary IS NOT NULL AND amount IS NULL
 UNION ALL

@@ -437,7 +437,7 @@ class KeyedTable:
         date it happens to hold, and keys come out sorted, so Parquet min/max
         statistics let a key lookup skip most row groups.
         """
-        return self._copied(dest, current_rows(self.stored(), self.keys), "compact", cluster)
+        return self.copied(dest, current_rows(self.stored(), self.keys), "compact", cluster)
 
     def retain(self, dest: str, since: int | Column) -> "KeyedTable":
         """Write a new table at ``dest`` that reads the same as of version ``since`` and later.
@@ -448,7 +448,7 @@ class KeyedTable:
         """
         stored, since = self.stored(), F.lit(since)
         before = current_rows(stored.where(col(ROW_VERSION) < since), self.keys)
-        return self._copied(dest, stored.where(col(ROW_VERSION) >= since).unionByName(before), "retain")
+        return self.copied(dest, stored.where(col(ROW_VERSION) >= since).unionByName(before), "retain")
 
     def superseded(self) -> DataFrame:
         """Narrow stored rows (key, version, flag, date) with ``superseded``: a live row that a later version replaced."""
@@ -472,8 +472,11 @@ class KeyedTable:
         kept = kept.repartitionByRange(col(INGEST_DATE), *cols(self.keys))
         self.write_rows(kept, "compact_dates", None, state=state, replaced=days)
 
-    def _copied(self, dest: str, rows: DataFrame, kind: str, cluster: bool = True) -> "KeyedTable":
-        """A new table at ``dest`` with some of this table's rows and its whole batch log."""
+    def copied(self, dest: str, rows: DataFrame, kind: str, cluster: bool = True) -> "KeyedTable":
+        """A new table at ``dest`` with ``rows``, made from this table's stored rows, and its whole batch log.
+
+        Later writes apply to it as to the original.
+        """
         check_destination(dest, [self.path])
         target = KeyedTable(self.spark, dest, self.keys)
         if target.exists():

@@ -22,8 +22,8 @@ LOG = "_published"
 LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("folder", T.StringType())])
 
 
-class PublishedDataset:
-    """A dataset below ``path`` that is only ever replaced as a whole.  One writer at a time."""
+class PublishedFolder:
+    """Readers follow a log below ``path`` to the folder that counts now.  One writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,25 +33,41 @@ class PublishedDataset:
         log = read_or_empty(self.spark, f"{self.path}/{LOG}", LOG_SCHEMA)
         return log.agg(F.max("seq").alias("seq"), F.max_by("folder", "seq").alias("folder")).first()
 
+    def current(self) -> str:
+        """The folder published last."""
+        folder = self._latest()["folder"]
+        if folder is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return f"{self.path}/{folder}"
+
+    def new(self) -> str:
+        """A folder for the next publication, which no reader knows yet."""
+        return f"{self.path}/data-{uuid.uuid4().hex[:12]}"
+
+    def switch(self, folder: str) -> None:
+        """Send readers to ``folder``, with everything in it, from now on."""
+        row = ((self._latest()["seq"] or 0) + 1, folder.rsplit("/", 1)[1])
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/{LOG}")
+
+
+class PublishedDataset(PublishedFolder):
+    """A dataset below ``path`` that is only ever replaced as a whole."""
+
     def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the dataset by ``rows``, unless a key repeats or has a NULL part.
 
         The rows are written first and checked as written, so they are
         computed once and may come from the dataset that they replace.
         """
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        folder = self.new()
+        rows.write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
         if not written.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).isEmpty():
             raise BatchRejected("null_key", "a key column holds NULL")
         if not duplicate_keys(written, keys).isEmpty():
             raise BatchRejected("repeated_key", "a key occurs on more than one row")
-        row = ((self._latest()["seq"] or 0) + 1, folder)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/{LOG}")
+        self.switch(folder)
 
     def read(self) -> DataFrame:
         """The dataset published last."""
-        folder = self._latest()["folder"]
-        if folder is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{folder}")
+        return self.spark.read.parquet(self.current())

@@ -2,11 +2,11 @@
 
 import pytest
 
-from kvlake.plans import audit, holding, load, manifest, staff, staff_master, tables
+from kvlake.plans import audit, erasure, holding, load, manifest, reporting_lines, staff, staff_master, tables
 from kvlake.streaming import jobs as streams
 from support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
-MODULES = (staff, staff_master, holding, audit, manifest, tables, load, streams)
+MODULES = (staff, staff_master, erasure, reporting_lines, holding, audit, manifest, tables, load, streams)
 
 
 def _pairs():
