@@ -62,6 +62,8 @@ class LanguageFilter:
     languages: list[str]
     masks: np.ndarray
     """A row for every 64 languages, with one 64-bit language mask per slot."""
+    shares: list[float]
+    """Each language's share of the labelled documents, which decides where a text has no evidence."""
 
     @cached_property
     def by_chance(self) -> list[float]:
@@ -70,7 +72,11 @@ class LanguageFilter:
         return [np.count_nonzero(masks & bit) ** 2 / len(masks) ** 2 for masks, bit in bits]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Per text the language, ``und`` without letters, and the share of its n-grams that the language knows."""
+        """Per text the language, ``und`` without letters, and the share of its n-grams that the language knows.
+
+        A text that no language knows anything of gets the most frequent one;
+        if it is too short for an n-gram, its score is that language's share.
+        """
         codes, first = _grams(texts)
         a, b = _slots(codes)
         total = np.diff(first)
@@ -84,6 +90,10 @@ class LanguageFilter:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
         best = hits.argmax(axis=0) if len(hits) else np.zeros(len(total), dtype=int)
         score = hits.max(axis=0, initial=0.0) / np.maximum(total, 1)
+        if self.languages:
+            usual = int(np.argmax(self.shares))
+            best = np.where(score > 0, best, usual)
+            score = np.where(total > 0, score, self.shares[usual])
         known = lettered & bool(self.languages)
         names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, known, strict=True)]
         return names, np.where(known, np.clip(score, 0.0, 1.0), 0.0)
@@ -96,14 +106,16 @@ def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_langu
     read, chosen by a hash of the text.  An n-gram counts as a language's own
     if it is at least a tenth as frequent there as in the language that uses
     it most; the most frequent ``grams_per_language`` are kept, which bounds
-    the filter.
+    the filter.  A language with little text is known by all its n-grams.
     """
     labelled = training.select("text", F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = saved(labelled.groupBy("lang").agg(F.count("*").alias("n")), "languages")
-    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    found = {r["lang"]: r["n"] for r in sizes.collect()}  # one row per language
+    languages = sorted(found)
+    shares = [found[lang] / sum(found.values()) for lang in languages]
     masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), dtype=np.uint64)
     if not languages:
-        return LanguageFilter([], masks)
+        return LanguageFilter([], masks, [])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     sample = labelled.join(sizes, "lang").where(draw < F.floor(F.lit(1_000_000 * documents_per_language) / F.col("n"))).select("text", "lang")
 
@@ -121,7 +133,7 @@ def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_langu
     counts = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     counts = saved(counts, "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("times").alias("total"))
-    rates = counts.where("times > 2").join(F.broadcast(totals), "lang")  # one row per language
+    rates = counts.join(F.broadcast(totals), "lang")  # one row per language
     rates = rates.withColumn("rate", F.col("times") / F.col("total"))
     own = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("rate >= most / 10")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
@@ -133,7 +145,7 @@ def fit(training: DataFrame, documents_per_language: int = 3000, grams_per_langu
         for i, lang in enumerate(group):
             for slots in _slots(grams.gram[grams.lang == lang].to_numpy(dtype=np.int64).view(np.uint64)):
                 mask[slots] |= np.uint64(1 << i)
-    return LanguageFilter(languages, masks)
+    return LanguageFilter(languages, masks, shares)
 
 
 def identified(docs: DataFrame, model: LanguageFilter) -> DataFrame:

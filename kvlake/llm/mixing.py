@@ -119,10 +119,14 @@ def mix_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeat
     return plan.withColumnRenamed("source", "plan_source").drop("gap")
 
 
-def copies() -> Column:
-    """How often the mix takes a document, given its ``hash`` and its source's plan."""
+def copies(most_repeats: int) -> Column:
+    """How often the mix takes a document, given its ``hash`` and its source's plan.
+
+    A source that is taken as often as allowed has no words left to take once
+    more, but a document without words may lie below its threshold.
+    """
     once_more = (_prefix(LEVELS) < F.col("threshold")) | F.array_contains("extra", F.col("hash"))
-    return F.col("repeats") + once_more.cast("int")
+    return F.least(F.col("repeats") + once_more.cast("int"), F.lit(most_repeats))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     sized = saved(_sized(docs), "mix-documents")
     plan = mix_plan(sized, weights, most_repeats)
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * copies()).alias("taken"))
+    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * copies(most_repeats)).alias("taken"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
@@ -154,5 +158,5 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: i
         F.col("source").cast("string").alias("source"),
         document_hash(F.col("doc_id"), F.col("text").cast("string")).alias("hash"),
     )
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).where(copies() > 0)
-    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), copies()))).select("doc.*")
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).where(copies(most_repeats) > 0)
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), copies(most_repeats)))).select("doc.*")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,22 @@ def test_languages_of_held_out_documents(table):
     assert {(r.lang_pred, r.score) for r in language.identified(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_languages_with_little_text_and_very_short_texts(spark):
+    english = ["the house stands near the river and the road", "we walked along the river to the old house", "the road is long and the house is old"]
+    rows = [("en", t) for t in english * 5] + [("de", "das alte Haus steht nahe am Fluss")] * 4 + [("eo", "la malnova domo staras apud la rivero")]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    texts = ["la domo staras apud la malnova rivero", "das Haus am Fluss", "the old road", "ok", "Hi", "жжжжжж"]
+    names, scores = model.predict(pa.array(texts))
+    assert names == ["eo", "de", "en", "en", "en", "en"]
+    assert (scores[:3] > 0.3).all() and scores[3:].tolist() == [0.75, 0.75, 0.0]
+
+
+def test_documents_without_words_are_not_repeated_too_often(spark):
+    rows = [(i, "a", "") for i in range(200)] + [(1000, "a", "one two"), *[(i, "b", "word " * 50) for i in range(2000, 2040)]]
+    mix = mixing.mixed(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert mix.groupBy("doc_id").count().agg({"count": "max"}).first()[0] == 3
+
+
 def test_more_languages_than_bits_in_a_mask(spark):
     r = random.Random(4)
     rows = []
