@@ -39,15 +39,14 @@ def import_old_store(spark: SparkSession, data: str, dest: str, keys: Sequence[s
     """A new keyed table at ``dest`` that holds each version stored below ``data`` once.
 
     ``payload`` names the stored columns, keys included, without the version.
-    Copies of a version lie under the same date, so the one shuffle that sorts
-    rows by date and key for writing also brings them together.  The old
-    store is only read.  Deletes never reached it, so every key is live.
+    Rows are written in order of date and key, so a date takes few files.  The
+    old store is only read.  Deletes never reached it, so every key is live.
     """
     table = KeyedTable(spark, dest, keys)
     if table.exists():
         raise BatchRejected("destination_exists", dest)
     stored = old_versions(spark, data, T.StructType([*payload.fields, T.StructField(VERSION_TEXT, T.StringType())]))
-    rows = stored.repartitionByRange(col(INGEST_DATE), *cols(keys)).dropDuplicates([INGEST_DATE, *keys, ROW_VERSION])
+    rows = stored.dropDuplicates([*keys, ROW_VERSION]).repartitionByRange(col(INGEST_DATE), *cols(keys))
     newest = stored.agg(F.max(ROW_VERSION)).first()[0]
     table.write_rows(rows, "import", newest)
     table.keep_schema_if_empty()
