@@ -38,3 +38,21 @@ def test_pairs_one_typing_error_apart(spark):
     texts = {g: sorted({t for h, t in rows if h == g and t is not None}) for g in (1, 2)}
     want = sorted((g, a, b) for g, own in texts.items() for a in own for b in own if a < b and one_edit(a, b))
     assert sorted((x.g, x.t, x.other_t) for x in found) == want
+
+
+def test_pairs_in_groups_of_any_size(spark):
+    """Groups that are searched in one task and groups that are spread give the same pairs, each once."""
+    r = random.Random(4)
+    rows = [(g, "".join(r.choices("ab0", k=r.randint(0, 4)))) for g, n in ((1, 5), (2, 60), (3, 200)) for _ in range(n)]
+    texts = {g: sorted({t for h, t in rows if h == g}) for g in (1, 2, 3)}
+    want = sorted((g, a, b) for g, own in texts.items() for a in own for b in own if a < b and one_edit(a, b))
+    frame = spark.createDataFrame(rows, "g int, t string")
+    for together in (0, 40, 1000):
+        assert sorted(map(tuple, one_edit_apart(frame, ["g"], "t", together).collect())) == want
+
+
+def test_small_groups_are_shuffled_before_their_texts_are_taken_apart(spark):
+    frame = spark.createDataFrame([(g, f"code{i:06}") for g in range(20) for i in range(50)], "g int, t string")
+    plan = one_edit_apart(frame, ["g"], "t")._jdf.queryExecution().executedPlan().toString()
+    first = plan[: plan.index("Generate explode")]
+    assert "REPARTITION_BY_COL" not in first and "REPARTITION_BY_COL" in plan
