@@ -1,14 +1,15 @@
-"""Pack documents into training sequences next to documents that share their rare words.
+"""Pack documents into training sequences next to documents that share their words.
 
 Every window's worth of a long document is a sequence of its own.  What is left
-of each document, its tail, goes with related tails.  Tails meet through their
-rarest tokens, wherever they are stored, and each is linked to its best BM25
-match.  Linked tails are brought together, then packed in runs of bounded size.
-A run gets an inverted index of its own: a seed asks it for the unused tails
-that match its rarest tokens, and they fill the rest of the seed's window.
-
-All of that works on rows with a tail's length and rarest tokens.  The token ids
-are moved once, when the finished places are joined to them.
+of each document, its tail, goes with related tails.  The tails of every
+hundredth document are centres: each tail, wherever it is stored, is compared
+with all of them over all its tokens and goes to the best BM25 match.  Tails of
+one centre follow each other and are packed in runs of bounded size.  There, a
+seed is compared with every unused tail of the run, again over all tokens, and
+the best matches fill the rest of the seed's window.
+
+All of that works on rows with a tail's length and distinct tokens.  The token
+ids are moved once, when the finished places are joined to them.
 """
 
 from __future__ import annotations
@@ -18,21 +19,20 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from kvlake.llm.components import components
 from kvlake.llm.storage import saved, small_batches
 from kvlake.llm.text import slices
 from kvlake.llm.tokens import ID_TYPE, worker_tokenizer
 
 SHARD_TOKENS = 3_000_000
-QUERY_TERMS = 8
-INDEX_TERMS = 32
-"""A tail is found by this many of its rarest tokens, and asks by the rarest ``QUERY_TERMS`` that others have too."""
-CROWD = 64
-"""Tails that share a token are compared in blocks of about this many."""
+CENTRE_STEP = 100
+"""Documents whose id is divisible by this are centres."""
+CENTRES_AT_ONCE = 1 << 15
+"""Tails are compared with this many centres in one pass, so that memory stays bounded; more centres take more passes."""
 MOST_PARTITIONS = 20_000
 SHARED_SEQUENCES = 1 << 62
 """Sequences of several documents are numbered from here, whole windows of one document from 0."""
@@ -40,33 +40,74 @@ SHARED_SEQUENCES = 1 << 62
 _K1, _B = 1.2, 0.75
 
 
+class Bm25:
+    """The weight of a term in a document of ``length`` tokens that has it ``count`` times."""
+
+    def __init__(self, found_in: np.ndarray, segments: int, mean: float):
+        self._rarity = np.log1p((segments - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
+        self._mean = mean
+
+    def __call__(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many terms each row has, all rows' terms, and their weights."""
+        each, terms = rows.column("terms").value_lengths().to_numpy(), rows.column("terms").flatten().to_numpy()
+        count = rows.column("counts").flatten().to_numpy()
+        norm = _K1 * (1 - _B + _B * np.repeat(rows.column("length").to_numpy(), each) / self._mean)
+        return each, terms, (self._rarity[terms] * count * (_K1 + 1) / (count + norm)).astype(np.float32)
+
+
 class ShardIndex:
-    """BM25 postings of one shard.
+    """BM25 weights of a bounded number of documents.
 
-    ``each`` has the number of terms of every document; ``terms``, rarest
-    first, and their ``weights`` follow each other, document by document.
+    ``each`` has the number of terms of every document; ``terms`` and their
+    ``weights`` follow each other, document by document.  Frequent terms are
+    columns of a matrix, the others have lists of their documents.
     """
 
     def __init__(self, each: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        order = np.argsort(terms, kind="stable")
-        new = np.diff(terms[order], prepend=-1) != 0
-        self._doc, self._weight = np.repeat(np.arange(len(each)), each)[order], weights[order]
-        self._begin = np.append(np.flatnonzero(new), len(terms))
-        number = np.empty(len(terms), dtype=np.int64)
-        number[order] = np.cumsum(new) - 1
-        useful = np.diff(self._begin)[number] > 1  # another document has the term too
-        self._terms = number[useful]
-        self._terms_of = np.append(0, np.cumsum(useful))[np.append(0, np.cumsum(each))]
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share the seed's rarest terms, best match first."""
-        a = self._terms_of[seed]
-        terms = self._terms[a : min(self._terms_of[seed + 1], a + QUERY_TERMS)]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(self._begin[t], self._begin[t + 1]) for t in terms])
-        docs, slot = np.unique(self._doc[at], return_inverse=True)
-        return docs[np.argsort(-np.bincount(slot, self._weight[at]), kind="stable")]
+        self._each, self._terms_of, self._terms = each, np.append(0, np.cumsum(each)), terms
+        found = np.bincount(terms, minlength=1)
+        frequent = found * 16 > len(each)
+        self._column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        doc, column = np.repeat(np.arange(len(each)), each), self._column[terms]
+        dense = column >= 0
+        self._matrix = np.zeros((len(each), np.count_nonzero(frequent)), dtype=np.float32)
+        self._matrix[doc[dense], column[dense]] = weights[dense]
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(terms[order], kind="stable")]
+        self._doc, self._weight = doc[order], weights[order]
+        self._end = np.cumsum(np.where(frequent, 0, found))
+        self._found = np.where(frequent, 0, found)
+        self._ready: dict[int, np.ndarray] = {}
+
+    def scores(self, each: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """How well every document (column) matches all terms of each question (row)."""
+        question = np.repeat(np.arange(len(each)), each)
+        known = terms < len(self._column)
+        question, terms = question[known], terms[known]
+        column = self._column[terms]
+        asked = np.zeros((len(each), self._matrix.shape[1]), dtype=np.float32)
+        asked[question[column >= 0], column[column >= 0]] = 1
+        score = asked @ self._matrix.T
+        found = self._found[terms]
+        at = np.arange(found.sum()) + np.repeat(self._end[terms] - np.cumsum(found), found)
+        np.add.at(score.reshape(-1), np.repeat(question, found) * score.shape[1] + self._doc[at], self._weight[at])
+        return score
+
+    def neighbours(self, seed: int, left: np.ndarray) -> Iterator[int]:
+        """Documents with tokens ``left`` that share terms with the seed, best match first."""
+        if seed not in self._ready:  # the next seeds are among the next documents, and many at once take less time
+            seeds = np.append(seed, np.flatnonzero(left[seed + 1 : seed + 1024])[:31] + seed + 1)
+            terms = np.concatenate([self._terms[self._terms_of[i] : self._terms_of[i + 1]] for i in seeds])
+            self._ready = dict(zip(seeds.tolist(), self.scores(self._each[seeds], terms), strict=True))
+        score = self._ready[seed]
+        docs = np.flatnonzero((score > 0) & (left > 0))
+        score = -score[docs]
+        if len(docs) > 64:  # these mostly fill the window, so the others are sorted only when needed
+            best = np.argpartition(score, 64)
+            first = best[:64]
+            yield from docs[first[np.lexsort((first, score[first]))]].tolist()
+            docs, score = docs[best[64:]], score[best[64:]]
+        yield from docs[np.lexsort((docs, score))].tolist()
 
 
 def _unused(left: np.ndarray, first: int, step: int = 1024) -> Iterator[int]:
@@ -90,7 +131,7 @@ def fill_windows(lengths: np.ndarray, index: ShardIndex, window: int) -> Iterato
         if next_seed == len(left):
             break
         pieces, room = [], window
-        for i in chain([next_seed], index.neighbours(next_seed).tolist(), _unused(left, next_seed + 1)):
+        for i in chain([next_seed], index.neighbours(next_seed, left), _unused(left, next_seed + 1)):
             if left[i]:
                 length = int(min(left[i], room))
                 pieces.append((i, int(start[i]), length))
@@ -166,106 +207,79 @@ def segment_frequencies(encoded: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _rarest_terms(tails: DataFrame, frequencies: np.ndarray, segments: int, mean: float, end_id: int) -> DataFrame:
-    """The rarest tokens of each ``row`` that another segment has too, rarest first, and their BM25 weights."""
+def _terms(tails: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
+    """All tokens of each ``row`` that another segment has too, how often it has them, and the rarest as its ``topic``."""
     shared = tails.sparkSession.sparkContext.broadcast(frequencies)
+    names = ["row", "length", "centre", "topic", "terms", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_in = shared.value
-        rarity = np.log1p((segments - found_in + 0.5) / (found_in + 0.5))
         for batch in batches:
-            terms, weights = [], []
+            topics, terms, counts = [], [], []
             for ids in batch.column("ids").to_pylist():
                 token, often = np.unique(np.frombuffer(ids, dtype=ID_TYPE), return_counts=True)
-                useful = np.flatnonzero((found_in[token] > 1) & (token != end_id))
-                best = useful[np.argsort(found_in[token[useful]], kind="stable")[:INDEX_TERMS]]
-                norm = _K1 * (1 - _B + _B * len(ids) / ID_TYPE.itemsize / mean)
-                terms.append(token[best].astype(np.int32))
-                weights.append((rarity[token[best]] * often[best] * (_K1 + 1) / (often[best] + norm)).astype(np.float32))
-            lists = [pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), *lists], ["row", "length", "terms", "weights"])
+                useful = (found_in[token] > 1) & (token != end_id)
+                token = token[useful]
+                topics.append(int(token[found_in[token].argmin()]) if len(token) else -1)
+                terms.append(token.astype(np.int32))
+                counts.append(often[useful].astype(np.int32))
+            lists = [pa.array(topics, pa.int32()), pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), batch.column("centre"), *lists], names)
 
-    rows = tails.select("row", "length", "ids").mapInArrow(run, "row long, length long, terms array<int>, weights array<float>")
-    return saved(rows, "packing-terms")
+    number = F.col("doc_id") if isinstance(tails.schema["doc_id"].dataType, IntegralType) else F.xxhash64("doc_id")
+    rows = tails.select("row", "length", F.coalesce(number % CENTRE_STEP == 0, F.lit(False)).alias("centre"), "ids")
+    kinds = "row long, length long, centre boolean, topic int, terms array<int>, counts array<int>"
+    return saved(rows.mapInArrow(run, kinds), "packing-terms")
 
 
-def _best_matches(terms: DataFrame) -> DataFrame:
-    """For each ``a``, the row ``b`` that matches its terms best among those it shares a block with.
+def _best_centres(terms: DataFrame, weigh: Broadcast[Bm25]) -> DataFrame:
+    """The best match of each ``row`` among all centres: its row as ``root`` and its ``topic``.
 
-    Documents of a frequent term are split by their rarest other term, then at random.
+    A row that shares no term with any centre keeps its own topic.
     """
-    other = F.when(F.col("i") > 0, F.get("terms", F.lit(0))).otherwise(F.coalesce(F.get("terms", F.lit(1)), F.lit(-1)))
-    postings = terms.select("row", "terms", "weights", F.posexplode("terms").alias("i", "term"))
-    sizes = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    postings = postings.join(F.broadcast(sizes), "term")  # no longer than the vocabulary
-    postings = postings.withColumn("other", F.when(F.col("n") > CROWD, other).otherwise(-1)).where("n > 1")
-    crowds = postings.groupBy("term", "other").agg(F.ceil(F.count("*") / CROWD).alias("blocks")).where("blocks > 1")
-    postings = postings.join(crowds, ["term", "other"], "left")
-    block = F.pmod(F.xxhash64("row"), F.coalesce("blocks", F.lit(1)))
-    postings = postings.select(F.xxhash64("term", "other", block).alias("block"), "row", "terms", "weights")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block."""
-        held: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held.append(batch)
+    centres, columns = terms.where("centre"), ["row", "length", "topic", "terms", "counts"]
+    parts = -(-centres.count() // CENTRES_AT_ONCE)
+    found = terms.select("row", F.lit(0.0).cast("float").alias("score"), "topic", F.lit(-1).cast("long").alias("root"))
+    for part in range(parts):
+        own = centres.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).select(columns).toArrow()
+        shared = terms.sparkSession.sparkContext.broadcast(own.sort_by("row").combine_chunks())
+
+        def run(batches: Iterator[pa.RecordBatch], shared: Broadcast[pa.Table] = shared) -> Iterator[pa.RecordBatch]:
+            held = shared.value.to_batches()
             if not held:
                 return
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()
-            if not rows:
-                continue
-            block = rows[0].column("block").to_numpy()
-            whole = len(block) if batch is None else int(np.searchsorted(block, block[-1]))
-            if whole:
-                yield compare(rows[0].slice(0, whole), block[:whole])
-            held = [rows[0].slice(whole)]
-
-    def compare(rows: pa.RecordBatch, block: np.ndarray) -> pa.RecordBatch:
-        row, lists = rows.column("row").to_numpy(), rows.column("terms")
-        each = lists.value_lengths().to_numpy()
-        first = np.concatenate([[0], np.cumsum(each)])
-        term, weight = lists.flatten().to_numpy(), rows.column("weights").flatten().to_numpy()
-        cuts = np.flatnonzero(block[1:] != block[:-1]) + 1
-        found = [(row[:0], row[:0], np.zeros(0))]
-        for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(row)], strict=True):
-            if j - i > 1:
-                own = slice(first[i], first[j])
-                names, column = np.unique(term[own], return_inverse=True)
-                at = np.repeat(np.arange(j - i), each[i:j]), column
-                asked, held = np.zeros((2, j - i, len(names)))
-                asked[at], held[at] = 1, weight[own]
-                score = asked @ held.T
-                np.fill_diagonal(score, -1)
-                best = score.argmax(axis=1)
-                found.append((row[i:j], row[i:j][best], score[np.arange(j - i), best]))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b", "score"])
-
-    postings = postings.repartition("block").sortWithinPartitions("block", "row")
-    found = postings.mapInArrow(run, "a long, b long, score double")
-    return found.groupBy("a").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
-
-
-def _together(terms: DataFrame, partitions: int) -> DataFrame:
-    """All tails, dealt out and sorted so that linked ones follow each other, and groups with the same rarest term too."""
-    asked = terms.select("row", *[F.slice(c, 1, QUERY_TERMS).alias(c) for c in ("terms", "weights")])
-    groups = components(saved(_best_matches(asked), "packing-matches"))
-    placed = terms.select("row", F.get("terms", F.lit(0)).alias("topic")).join(groups.withColumnRenamed("node", "row"), "row", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "row"))
-    topics = placed.where("root = row").select("root", "topic")
-    placed = saved(placed.drop("topic").join(topics, "root"), "packing-places")
+            index = ShardIndex(*weigh.value(held[0]))
+            topic, root = held[0].column("topic"), held[0].column("row")
+            for batch in batches:
+                for at in range(0, len(batch), 250):
+                    rows = batch.slice(at, 250)
+                    lists = rows.column("terms")
+                    score = index.scores(lists.value_lengths().to_numpy(), lists.flatten().to_numpy())
+                    best = score.argmax(axis=1)
+                    arrays = [rows.column("row"), pa.array(score[np.arange(len(best)), best]), topic.take(pa.array(best)), root.take(pa.array(best))]
+                    yield pa.RecordBatch.from_arrays(arrays, ["row", "score", "topic", "root"])
+
+        matches = terms.select("row", "terms").mapInArrow(run, "row long, score float, topic int, root long")
+        found = found.unionByName(saved(matches.where("score > 0"), "packing-matches"))
+        shared.destroy()
+    best = found.groupBy("row").agg(F.max(F.struct("score", -F.col("root"), "root", "topic")).alias("best"))
+    return best.select("row", "best.root", "best.topic")
+
+
+def _together(terms: DataFrame, weigh: Broadcast[Bm25], partitions: int) -> DataFrame:
+    """All tails, dealt out and sorted so that those of a centre follow each other, and centres with the same rarest term too."""
     order = ["topic", "root", "row"]
-    return terms.join(placed, "row").repartitionByRange(partitions, *order).sortWithinPartitions(*order).select(terms.columns)
+    placed = terms.drop("topic").join(_best_centres(terms, weigh), "row")
+    return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("row", "length", "terms", "counts")
 
 
-def _shared_windows(tails: DataFrame, window: int, shard_tokens: int) -> DataFrame:
+def _shared_windows(tails: DataFrame, weigh: Broadcast[Bm25], window: int, shard_tokens: int) -> DataFrame:
     """Pack tails in their order: ``row``, ``at`` and ``size`` of every piece, its ``sequence_id`` and ``offset``."""
     names = ["row", "at", "size", "sequence_id", "offset"]
 
     def pack(held: list[pa.RecordBatch], sequence: int) -> pa.RecordBatch:
         shard = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        terms, weights = shard.column("terms"), shard.column("weights")
-        index = ShardIndex(terms.value_lengths().to_numpy(), terms.flatten().to_numpy(), weights.flatten().to_numpy())
+        index = ShardIndex(*weigh.value(shard))
         pieces = []
         for own in fill_windows(shard.column("length").to_numpy(), index, window):
             offset = 0
@@ -307,9 +321,10 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
     encoded = _encoded(docs, tokenizer, end_id, window)
     segments, tokens, in_tails = encoded.agg(F.count("*"), F.sum("length"), F.sum(F.when(F.col("length") < window, F.col("length")))).first()
     tails = encoded.where(F.col("length") < window)
-    terms = _rarest_terms(tails, segment_frequencies(encoded), segments, (tokens or 1) / (segments or 1), end_id)
+    frequencies = segment_frequencies(encoded)
+    weigh = docs.sparkSession.sparkContext.broadcast(Bm25(frequencies, segments, (tokens or 1) / (segments or 1)))
     partitions = min((in_tails or 0) // shard_tokens + 1, MOST_PARTITIONS)
-    pieces = _shared_windows(_together(terms, partitions), window, shard_tokens)
+    pieces = _shared_windows(_together(_terms(tails, frequencies, end_id), weigh, partitions), weigh, window, shard_tokens)
 
     width = ID_TYPE.itemsize
     whole = encoded.where(F.col("length") == window).select(

@@ -240,6 +240,25 @@ def test_packing_finds_related_documents_in_other_partitions(spark):
     assert sum(bool(sequences[i] & sequences[i + 40]) for i in range(40)) >= 36
 
 
+def test_packing_finds_related_documents_that_have_many_rarer_words(spark):
+    r = random.Random(8)
+    vocabulary = sorted(t[1:] for t in tokenizer().get_vocab() if t[0] == "\u0120" and t[1:].isascii() and t[1:].isalpha())
+    r.shuffle(vocabulary)
+    topics, members = [vocabulary[20 * i : 20 * i + 20] for i in range(20)], [(i, c) for c in (1, 2, 3) for i in range(20)]
+    rare = defaultdict(list)
+    for k, word in enumerate(vocabulary[400:1480]):  # each in two documents, mostly of different topics
+        rare[members[k % 60]].append(word)
+        rare[members[(k + 1 + k // 60 * 3) % 60]].append(word)
+    docs = [(100 * i, " " + " ".join(topics[i] * 8)) for i in range(20)]
+    docs += [(100 * i + c, " " + " ".join(topics[i] * 4 + rare[i, c])) for i, c in members]  # a topic's four fill one sequence
+    r.shuffle(docs)
+    pieces = packing.packed(spark.createDataFrame(docs, "doc_id long, text string"), TOKENIZER, end_id=1, window=512, shard_tokens=6000).collect()
+    sequences = defaultdict(set)
+    for p in pieces:
+        sequences[p.doc_id].add(p.sequence_id)
+    assert sum(bool(sequences[100 * i] & sequences[100 * i + c]) for i, c in members) >= 54
+
+
 def test_empty_tables(spark):
     empty = random_documents(spark, 1).limit(0)
     model = language.fit(empty)
