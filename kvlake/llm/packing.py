@@ -8,13 +8,15 @@ one centre follow each other and are packed in runs of bounded size.  There, a
 seed is compared with every unused tail of the run, again over all tokens, and
 the best matches fill the rest of the seed's window.
 
-All of that works on rows with a tail's length and distinct tokens.  The token
-ids are moved once, when the finished places are joined to them.
+All of that works on rows with a tail's length and distinct tokens, which are
+counted while the texts are encoded.  The token ids are moved once, when the
+finished places are joined to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -40,20 +42,44 @@ SHARED_SEQUENCES = 1 << 62
 _K1, _B = 1.2, 0.75
 
 
+def _runs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut an array into binary values of ``sizes`` items; Spark moves these faster than lists."""
+    ends = np.append(0, np.cumsum(sizes)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _items(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of 32-bit items in each binary value, and all items."""
+    runs = runs.cast(pa.large_binary())
+    ends = np.frombuffer(runs.buffers()[1], dtype=np.int64)[runs.offset : runs.offset + len(runs) + 1] // 4
+    return np.diff(ends), np.frombuffer(runs.buffers()[2] or b"", dtype=np.int32)[ends[0] : ends[-1]]
+
+
 class Bm25:
-    """The weight of a term in a document of ``length`` tokens that has it ``count`` times."""
+    """The weight of a term in a document of ``length`` tokens that has it ``count`` times; 0 if no other has it."""
 
     def __init__(self, found_in: np.ndarray, segments: int, mean: float):
-        self._rarity = np.log1p((segments - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
-        self._mean = mean
+        rarity = np.log1p((segments - found_in + 0.5) / (found_in + 0.5))
+        self._rarity = np.where(found_in > 1, rarity, 0).astype(np.float32)
+        self._found_in, self._mean = found_in, mean
 
     def __call__(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many terms each row has, all rows' terms, and their weights."""
-        each, terms = rows.column("terms").value_lengths().to_numpy(), rows.column("terms").flatten().to_numpy()
-        count = rows.column("counts").flatten().to_numpy()
+        each, terms = _items(rows.column("terms"))
+        _, count = _items(rows.column("counts"))
         norm = _K1 * (1 - _B + _B * np.repeat(rows.column("length").to_numpy(), each) / self._mean)
         return each, terms, (self._rarity[terms] * count * (_K1 + 1) / (count + norm)).astype(np.float32)
 
+    def rarest(self, each: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The rarest term of each row that another document has too, or -1."""
+        row, found = np.repeat(np.arange(len(each)), each), self._found_in[terms]
+        useful = np.flatnonzero(found > 1)
+        order = useful[np.lexsort((terms[useful], found[useful], row[useful]))]
+        rows, first = np.unique(row[order], return_index=True)
+        rarest = np.full(len(each), -1, dtype=np.int32)
+        rarest[rows] = terms[order[first]]
+        return rarest
+
 
 class ShardIndex:
     """BM25 weights of a bounded number of documents.
@@ -161,116 +187,113 @@ def fill_windows(lengths: np.ndarray, index: ShardIndex, window: int) -> Iterato
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
     """The token ids of every text and the end, in segments of ``window`` tokens; a text's last one may be shorter.
 
-    Every segment has a ``row`` number of its own.
+    Every segment has a ``row`` number of its own.  Tails also have their
+    distinct tokens but the end as ``terms``, and their ``counts``.  Rows
+    without a number hold in ``counts`` in how many segments of their partition
+    each token occurs.
     """
-    end = np.array([end_id], dtype=ID_TYPE).tobytes()
-    width = ID_TYPE.itemsize
-    names = ["doc_id", "row", "start", "length", "doc_tokens", "ids"]
+    names = ["doc_id", "row", "start", "length", "doc_tokens", "ids", "terms", "counts"]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
+        found_in, id_kind = np.zeros(1 << 16, dtype=np.int32), None
         for batch in batches:
             for rows in slices(batch, "text"):
-                texts = [ids + end for ids in encoder.encode(rows.column("text"))]
-                tokens = np.array([len(ids) // width for ids in texts])
+                ids, cuts = encoder.encode_flat(rows.column("text"))
+                ids, tokens = np.insert(ids, cuts[1:], end_id), np.diff(cuts) + 1
                 segments = -(-tokens // window)
-                owner = np.repeat(np.arange(len(texts)), segments)
+                owner = np.repeat(np.arange(len(tokens)), segments)
                 start = (np.arange(len(owner)) - np.repeat(np.cumsum(segments) - segments, segments)) * window
-                ids = [texts[i][a * width : (a + window) * width] for i, a in zip(owner.tolist(), start.tolist(), strict=True)]
-                numbers = [np.arange(row, row + len(owner)), start, np.minimum(tokens[owner] - start, window), tokens[owner]]
-                arrays = [rows.column("doc_id").take(pa.array(owner)), *map(pa.array, numbers), pa.array(ids, pa.binary())]
+                length = np.minimum(tokens[owner] - start, window)
+                vocabulary = int(ids.max()) + 1
+                keys = np.arange(len(owner)) * vocabulary
+                keys = np.repeat(keys.astype(np.uint32 if len(owner) * vocabulary < 1 << 32 else np.uint64), length)
+                keys += ids
+                keys.sort()
+                first = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+                segment, token = np.divmod(keys[first].astype(np.int64), vocabulary)
+                count = np.diff(first, append=len(keys))
+                own = np.bincount(token, minlength=len(found_in)).astype(np.int32)
+                own[: len(found_in)] += found_in
+                found_in = own
+                of_tail = (length[segment] < window) & (token != end_id)
+                sizes = np.bincount(segment[of_tail], minlength=len(owner))
+                terms, counts = (_runs(x[of_tail].astype(np.int32), sizes) for x in (token, count))
+                numbers = [np.arange(row, row + len(owner)), start, length, tokens[owner]]
+                id_kind = rows.column("doc_id").type
+                arrays = [rows.column("doc_id").take(pa.array(owner)), *map(pa.array, numbers), _runs(ids, length), terms, counts]
                 yield pa.RecordBatch.from_arrays(arrays, names)
                 row += len(owner)
+        if id_kind is not None:
+            nulls = [pa.nulls(1, t) for t in (id_kind, *[pa.int64()] * 4, *[pa.binary()] * 2)]
+            yield pa.RecordBatch.from_arrays([*nulls, _runs(found_in, np.array([len(found_in)]))], names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.col("text").cast("string"))
-    return saved(rows.mapInArrow(run, f"doc_id {id_type}, row long, start long, length long, doc_tokens long, ids binary"), "packing-tokens")
+    kinds = f"doc_id {id_type}, row long, start long, length long, doc_tokens long, ids binary, terms binary, counts binary"
+    return saved(rows.mapInArrow(run, kinds), "packing-tokens", level=1)
 
 
 def segment_frequencies(encoded: DataFrame) -> np.ndarray:
     """In how many segments each token occurs; as long as the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                own = np.unique(np.frombuffer(ids, dtype=ID_TYPE))
-                if own[-1] >= len(found):
-                    found = np.pad(found, (0, int(own[-1])))
-                found[own] += 1
-        token = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(found[token])], ["token", "n"])
-
-    counts = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+            for counts in batch.column("counts"):
+                found = np.frombuffer(counts.as_buffer(), dtype=np.int32)
+                token = np.flatnonzero(found)
+                yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(found[token].astype(np.int64))], ["token", "n"])
+
+    counts = encoded.where("row IS NULL").select("counts").mapInArrow(run, "token long, n long")
+    counts = counts.groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     frequencies = np.zeros(int(counts.token.max()) + 1 if len(counts) else 1, dtype=np.int64)
     frequencies[counts.token.to_numpy(dtype=np.int64)] = counts.n
     return frequencies
 
 
-def _terms(tails: DataFrame, frequencies: np.ndarray, end_id: int) -> DataFrame:
-    """All tokens of each ``row`` that another segment has too, how often it has them, and the rarest as its ``topic``."""
-    shared = tails.sparkSession.sparkContext.broadcast(frequencies)
-    names = ["row", "length", "centre", "topic", "terms", "counts"]
+def _best_centres(tails: DataFrame, weigh: Broadcast[Bm25]) -> DataFrame:
+    """The best match of each ``row`` among all centres: its row as ``root`` and its rarest term as ``topic``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found_in = shared.value
-        for batch in batches:
-            topics, terms, counts = [], [], []
-            for ids in batch.column("ids").to_pylist():
-                token, often = np.unique(np.frombuffer(ids, dtype=ID_TYPE), return_counts=True)
-                useful = (found_in[token] > 1) & (token != end_id)
-                token = token[useful]
-                topics.append(int(token[found_in[token].argmin()]) if len(token) else -1)
-                terms.append(token.astype(np.int32))
-                counts.append(often[useful].astype(np.int32))
-            lists = [pa.array(topics, pa.int32()), pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), batch.column("centre"), *lists], names)
-
-    number = F.col("doc_id") if isinstance(tails.schema["doc_id"].dataType, IntegralType) else F.xxhash64("doc_id")
-    rows = tails.select("row", "length", F.coalesce(number % CENTRE_STEP == 0, F.lit(False)).alias("centre"), "ids")
-    kinds = "row long, length long, centre boolean, topic int, terms array<int>, counts array<int>"
-    return saved(rows.mapInArrow(run, kinds), "packing-terms")
-
-
-def _best_centres(terms: DataFrame, weigh: Broadcast[Bm25]) -> DataFrame:
-    """The best match of each ``row`` among all centres: its row as ``root`` and its ``topic``.
-
-    A row that shares no term with any centre keeps its own topic.
+    A row that shares no term with any centre has a topic of its own.
     """
-    centres, columns = terms.where("centre"), ["row", "length", "topic", "terms", "counts"]
-    parts = -(-centres.count() // CENTRES_AT_ONCE)
-    found = terms.select("row", F.lit(0.0).cast("float").alias("score"), "topic", F.lit(-1).cast("long").alias("root"))
+    number = F.col("doc_id") if isinstance(tails.schema["doc_id"].dataType, IntegralType) else F.xxhash64("doc_id")
+    centres = tails.where(number % CENTRE_STEP == 0)
+    parts = max(1, -(-centres.count() // CENTRES_AT_ONCE))
+    found = []
     for part in range(parts):
-        own = centres.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).select(columns).toArrow()
-        shared = terms.sparkSession.sparkContext.broadcast(own.sort_by("row").combine_chunks())
+        own = centres.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).select("row", "length", "terms", "counts").toArrow()
+        shared = tails.sparkSession.sparkContext.broadcast(own.sort_by("row").combine_chunks())
 
         def run(batches: Iterator[pa.RecordBatch], shared: Broadcast[pa.Table] = shared) -> Iterator[pa.RecordBatch]:
-            held = shared.value.to_batches()
-            if not held:
-                return
-            index = ShardIndex(*weigh.value(held[0]))
-            topic, root = held[0].column("topic"), held[0].column("row")
+            held, bm25 = [batch for batch in shared.value.to_batches() if len(batch)], weigh.value
+            if held:
+                each, terms, weights = bm25(held[0])
+                index, topic, root = ShardIndex(each, terms, weights), bm25.rarest(each, terms), held[0].column("row").to_numpy()
             for batch in batches:
                 for at in range(0, len(batch), 250):
                     rows = batch.slice(at, 250)
-                    lists = rows.column("terms")
-                    score = index.scores(lists.value_lengths().to_numpy(), lists.flatten().to_numpy())
+                    asked = _items(rows.column("terms"))
+                    score = index.scores(*asked) if held else np.zeros((len(rows), 1), dtype=np.float32)
                     best = score.argmax(axis=1)
-                    arrays = [rows.column("row"), pa.array(score[np.arange(len(best)), best]), topic.take(pa.array(best)), root.take(pa.array(best))]
+                    score = score[np.arange(len(best)), best]
+                    topics, roots = (topic[best], root[best]) if held else (np.zeros(len(rows), dtype=np.int32), best)
+                    if (alone := score <= 0).any():
+                        topics[alone], roots[alone] = bm25.rarest(*asked)[alone], -1
+                    arrays = [rows.column("row"), *map(pa.array, (score, topics, roots))]
                     yield pa.RecordBatch.from_arrays(arrays, ["row", "score", "topic", "root"])
 
-        matches = terms.select("row", "terms").mapInArrow(run, "row long, score float, topic int, root long")
-        found = found.unionByName(saved(matches.where("score > 0"), "packing-matches"))
+        found.append(saved(tails.select("row", "terms").mapInArrow(run, "row long, score float, topic int, root long"), "packing-matches"))
         shared.destroy()
-    best = found.groupBy("row").agg(F.max(F.struct("score", -F.col("root"), "root", "topic")).alias("best"))
+    best = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.max(F.struct("score", -F.col("root"), "root", "topic")).alias("best"))
     return best.select("row", "best.root", "best.topic")
 
 
-def _together(terms: DataFrame, weigh: Broadcast[Bm25], partitions: int) -> DataFrame:
+def _together(tails: DataFrame, weigh: Broadcast[Bm25], partitions: int) -> DataFrame:
     """All tails, dealt out and sorted so that those of a centre follow each other, and centres with the same rarest term too."""
     order = ["topic", "root", "row"]
-    placed = terms.drop("topic").join(_best_centres(terms, weigh), "row")
-    return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("row", "length", "terms", "counts")
+    places = _best_centres(tails, weigh).repartitionByRange(partitions, *order).withColumn("run", F.spark_partition_id())
+    placed = tails.select("row", "length", "terms", "counts").join(saved(places, "packing-places"), "row")
+    return placed.repartitionById(partitions, "run").sortWithinPartitions(*order).select("row", "length", "terms", "counts")
 
 
 def _shared_windows(tails: DataFrame, weigh: Broadcast[Bm25], window: int, shard_tokens: int) -> DataFrame:
@@ -319,12 +342,11 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, sha
     """
     small_batches(docs.sparkSession)
     encoded = _encoded(docs, tokenizer, end_id, window)
-    segments, tokens, in_tails = encoded.agg(F.count("*"), F.sum("length"), F.sum(F.when(F.col("length") < window, F.col("length")))).first()
+    segments, tokens, in_tails = encoded.agg(F.count("row"), F.sum("length"), F.sum(F.when(F.col("length") < window, F.col("length")))).first()
     tails = encoded.where(F.col("length") < window)
-    frequencies = segment_frequencies(encoded)
-    weigh = docs.sparkSession.sparkContext.broadcast(Bm25(frequencies, segments, (tokens or 1) / (segments or 1)))
+    weigh = docs.sparkSession.sparkContext.broadcast(Bm25(segment_frequencies(encoded), segments, (tokens or 1) / (segments or 1)))
     partitions = min((in_tails or 0) // shard_tokens + 1, MOST_PARTITIONS)
-    pieces = _shared_windows(_together(_terms(tails, frequencies, end_id), weigh, partitions), weigh, window, shard_tokens)
+    pieces = _shared_windows(_together(tails, weigh, partitions), weigh, window, shard_tokens)
 
     width = ID_TYPE.itemsize
     whole = encoded.where(F.col("length") == window).select(

@@ -19,13 +19,13 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(ARROW_ROWS, str(rows))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, level: int = 3) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return a frame that reads it back.
 
     The lineage ends at files that survive a lost executor, costly steps run
     once, and the planner sees the table's real size, so it broadcasts the
-    table only when that is small.
+    table only when that is small.  A lower zstd ``level`` takes less time.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": level}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

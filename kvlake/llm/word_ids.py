@@ -1,7 +1,7 @@
 """Token ids of whole texts by looking up each word in arrays.
 
 A byte-level BPE joins neither across white space that follows a word nor a
-letter with the punctuation after it, so a text can be cut there and every part
+letter with the punctuation or the newline next to it, so a text can be cut there and every part
 encoded on its own.  Parts recur, hence each worker
 encodes a part once.  Parts are known by a 64-bit fingerprint of their bytes,
 and their ids lie in one array, without a Python object for each.
@@ -28,11 +28,20 @@ def _ends_in_space() -> np.ndarray:
     return table
 
 
-_SPACE_BEFORE = _ends_in_space()
+def _ends_in_letter() -> np.ndarray:
+    """For the last two bytes before punctuation: whether they end in a letter of ASCII or Latin-1."""
+    table = np.zeros((256, 256), dtype=bool)
+    table[:, [*range(65, 91), *range(97, 123)]] = True
+    for char in map(chr, range(0xC0, 0x100)):
+        table[tuple(char.encode())] = char.isalpha()
+    return table
+
+
+_SPACE_BEFORE, _LETTER_BEFORE = _ends_in_space(), _ends_in_letter()
 _BYTES = np.arange(256)
-_PUNCTUATION = np.isin(_BYTES, list(b".,;:!?)"))
-_MAY_BEGIN = _PUNCTUATION | np.isin(_BYTES, [10, 32])
+_PUNCTUATION = np.isin(_BYTES, list(b".,;:!?)#$%&*"))
 _LETTER = np.isin(_BYTES | 32, np.arange(97, 123)) & (_BYTES < 128)
+_MAY_BEGIN = _PUNCTUATION | np.isin(_BYTES, [10, 32])
 
 
 class WordIds:
@@ -47,8 +56,7 @@ class WordIds:
 
     def _forget(self) -> None:
         self._prints = np.zeros(self._slots, dtype=np.uint64)  # 0: free
-        self._where = np.zeros(self._slots, dtype=np.int64)
-        self._sizes = np.zeros(self._slots, dtype=np.int64)
+        self._where = np.zeros(self._slots, dtype=np.int64)  # where the ids begin, times 2 ** 32, and their number
         self._ids = np.zeros(1 << 16, dtype=ID_TYPE)
         self._n_ids = self._n_parts = 0
 
@@ -76,7 +84,7 @@ class WordIds:
             slot = self._find(prints[left])
             self._prints[slot] = prints[left]  # of several for one slot the last stays, the others go on
             own = self._prints[slot] == prints[left]
-            self._where[slot[own]], self._sizes[slot[own]] = (ends - sizes)[left[own]], sizes[left[own]]
+            self._where[slot[own]] = ((ends - sizes) << 32 | sizes)[left[own]]
             left = left[~own]
 
     def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +98,12 @@ class WordIds:
         bounds = bounds - bounds[0]
         cuts = np.flatnonzero(_MAY_BEGIN[data])
         cuts = cuts[cuts > 1]
-        before = data[cuts - 1]
-        cuts = cuts[np.where(_PUNCTUATION[data[cuts]], _LETTER[before], ~_SPACE_BEFORE[data[cuts - 2], before])]
+        before = data[cuts - 2], data[cuts - 1]
+        cuts = cuts[np.where(_PUNCTUATION[data[cuts]], _LETTER_BEFORE[before], ~_SPACE_BEFORE[before])]
+        lines = cuts[data[cuts] == 10] + 1  # after one newline without other white space
+        lines = lines[lines < len(data)]
         begins = np.zeros(len(data) + 1, dtype=bool)
-        begins[cuts] = begins[bounds] = True
+        begins[cuts] = begins[bounds] = begins[lines[_LETTER[data[lines]]]] = True
         start = np.flatnonzero(begins[:-1])
         stop = np.append(start[1:], len(data))
         ids, sizes = [], [np.zeros(1, dtype=np.int64)]
@@ -120,9 +130,10 @@ class WordIds:
             parts = [raw[a:b].decode(errors="replace") for a, b in zip(start[new].tolist(), stop[new].tolist())]
             self._add(own, list(self._learn(parts)))
             slot = self._find(prints)
-        counts = self._sizes[slot]
+        where = self._where[slot]
+        counts = where & 0xFFFFFFFF
         ends = np.cumsum(counts)
-        return self._ids[np.repeat(self._where[slot] - ends + counts, counts) + np.arange(ends[-1])], counts
+        return self._ids[np.repeat((where >> 32) - ends + counts, counts) + np.arange(ends[-1])], counts
 
     def encode_each(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""

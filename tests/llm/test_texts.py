@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kvlake.llm import language, mixing, near, packing, quality, repeats, token_files
+from kvlake.llm.storage import saved
 from kvlake.llm.tokens import WordTokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -189,6 +190,14 @@ def test_word_tokenizer_equals_direct_encoding():
         assert list(encoder.encode(texts)) == direct_ids(texts, [])
 
 
+def test_word_tokenizer_equals_direct_encoding_next_to_symbols_and_accents():
+    r, encoder = random.Random(9), WordTokenizer(TOKENIZER, slots=128)
+    parts = ["the", "ing", "É", "ê", "ß", "×", "÷", "ɏ", "ɐ", "ª", "é", "#", "$$", "%", "&&&", "*", ",", "'s", "\0", " ", " ", "\n", "7"]
+    for _ in range(1500):
+        texts = ["".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(3)]
+        assert encoder.encode(texts) == direct_ids(texts, [])
+
+
 def test_token_files_round_trip(spark, table):
     docs = table("documents").repartition(4)
     path = os.path.join(tempfile.mkdtemp(prefix="kvlake-test-"), "tokens")
@@ -220,6 +229,25 @@ def test_packing_keeps_every_token_once(table):
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_packing_reads_token_ids_only_to_place_them(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(packing, "saved", lambda df, name, **options: kept.setdefault(name, saved(df, name, **options)))
+    docs = spark.createDataFrame([(1, "one two two one one"), (2, "two " * 700), (3, None)], "doc_id long, text string")
+    packing.packed(docs, TOKENIZER, end_id=1, window=512)
+    encoded = kept["packing-tokens"]
+    tails = [r for r in encoded.where("length < 512").collect()]
+    found = defaultdict(int)
+    for r in encoded.where("row IS NOT NULL").collect():
+        for token in set(np.frombuffer(r.ids, "<u4").tolist()):
+            found[token] += 1
+    assert {i: n for i, n in enumerate(packing.segment_frequencies(encoded).tolist()) if n} == found
+    for r in tails:
+        token, count = np.unique(np.frombuffer(r.ids, "<u4"), return_counts=True)
+        assert np.frombuffer(r.terms, "<i4").tolist() == token[token != 1].tolist()
+        assert np.frombuffer(r.counts, "<i4").tolist() == count[token != 1].tolist()
+    assert len(tails) == 3
+
+
 def test_packing_puts_documents_with_rare_words_in_common_together():
     terms = np.array([[100 + i % 5, 1, 2, 3, 4] for i in range(20)])  # rarest first
     index = packing.ShardIndex(np.full(20, 5), terms.ravel(), np.tile([4.0, 1, 1, 1, 1], 20))
